@@ -213,13 +213,14 @@ def land_uploads(uploads: DataFrame, log: str, store: str | None = None,
     base = 0
     if fs.data_files(spark, log):
         base = spark.read.parquet(log).agg(F.max("seq")).first()[0] or 0
-    numbered = number_within_groups(
-        uploads.select("bucket", "name", "modified", "content", order), [], [order],
-        strategy="range")
-    landed = numbered.select((F.lit(base) + F.col(POSITION)).cast("bigint").alias("seq"),
-                             "bucket", "name",
-                             F.octet_length("content").cast("bigint").alias("size"),
-                             "modified", "content")
+    # Number only the arrival keys; the bytes join back on the unique key, so
+    # the global sort and its checkpoint never carry file contents.
+    positions = number_within_groups(uploads.select(order), [], [order], strategy="range")
+    landed = (uploads.join(positions, order)
+              .select((F.lit(base) + F.col(POSITION)).cast("bigint").alias("seq"),
+                      "bucket", "name",
+                      F.octet_length("content").cast("bigint").alias("size"),
+                      "modified", "content"))
     landed.write.mode("append").option("maxRecordsPerFile", files_rows).parquet(log)
     new_rows = spark.read.parquet(log).where(F.col("seq") > base)
     if store is not None:
