@@ -1,7 +1,7 @@
 """The timestamp-tracking object listing as a restartable stream.
 
 The listing log receives each poll's listing as it happens, so files arrive
-in poll order; each micro-batch takes one file. A batch replays the
+in poll order; each micro-batch takes the next few files. A batch replays the
 tracking rule over its polls (``track_listing``) starting from the state
 saved by the previous batch, writes the emitted object versions, and saves
 the new state next to them under its own batch id. A replayed batch reads
@@ -36,9 +36,14 @@ def _state_before(spark: SparkSession, out: str, batch_id: int) -> DataFrame | N
     return spark.read.schema(STATE_SCHEMA).parquet(batch_path(f"{out}/state", earlier[-1]))
 
 
-def stream_listing(spark: SparkSession, listing_log: str, out: str, checkpoint: str) -> None:
-    """Run the listing stream until it has caught up with the listing log."""
-    stream = read_log_stream(spark, listing_log, LISTING_SCHEMA)
+def stream_listing(spark: SparkSession, listing_log: str, out: str, checkpoint: str,
+                   files_per_batch: int = 10) -> None:
+    """Run the listing stream until it has caught up with the listing log.
+
+    A batch may hold several listing files: its polls are replayed in
+    (polled_at, poll_id) order. Files must arrive in poll order.
+    """
+    stream = read_log_stream(spark, listing_log, LISTING_SCHEMA, files_per_batch)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession

@@ -24,9 +24,14 @@ def hourly_volume(uploads: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_uploads"), F.sum("size").alias("bytes"))
 
 
-def stream_hourly_volume(spark: SparkSession, log: str, out: str, checkpoint: str) -> None:
-    """Run the volume stream until caught up; ``out`` holds the current table."""
-    stream = read_log_stream(spark, log, LOG_SCHEMA).select("bucket", "modified", "size")
+def stream_hourly_volume(spark: SparkSession, log: str, out: str, checkpoint: str,
+                         files_per_batch: int = 20) -> None:
+    """Run the volume stream until caught up; ``out`` holds the current table.
+
+    A batch takes at most ``files_per_batch`` log files.
+    """
+    stream = read_log_stream(spark, log, LOG_SCHEMA, files_per_batch).select(
+        "bucket", "modified", "size")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         warehouse_replace(batch, out)
