@@ -1,5 +1,11 @@
 """CSV exports that read back unchanged.
 
+An export folder keeps numbered versions (``version-NNNNNNNNNN``); each
+export writes a new one, and the current export is the newest version with
+Spark's ``_SUCCESS`` marker. A new export therefore replaces the previous one
+at once when it commits, a failed export leaves the previous one current,
+and nothing is deleted.
+
 Spark's CSV writer escapes quotes with a backslash and strips outer spaces by
 default; standard readers expect doubled quotes. The exports here write
 RFC 4180 style CSV: a field holding a comma, quote or line break is quoted,
@@ -14,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakeshore import fs
+from lakeshore.sinks.warehouse import current_version_path, next_version_path
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -42,18 +49,30 @@ READ_OPTIONS = {
 }
 
 
-def csv_export(df: DataFrame, path: str, **options: str) -> None:
-    """Write ``df`` as a folder of CSV files with headers, replacing it.
+def csv_export(df: DataFrame, path: str, **options: str) -> str:
+    """Write ``df`` as a new version of the export ``path``; returns its folder.
 
-    Every task writes its own part file, so the export is as parallel as
-    the data. Each part file carries the header line.
+    Every task writes its own part file with the header line, so the export
+    is as parallel as the data.
     """
-    df.write.mode("overwrite").options(**{**WRITE_OPTIONS, **options}).csv(path)
+    target = next_version_path(df.sparkSession, path)
+    df.write.mode("errorifexists").options(**{**WRITE_OPTIONS, **options}).csv(target)
+    return target
+
+
+def current_export(spark: SparkSession, path: str) -> str:
+    """The folder of the current export under ``path``."""
+    current = current_version_path(spark, path)
+    if current is None:
+        raise FileNotFoundError(f"no committed export under {path}")
+    return current
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType | str,
                     **options: str) -> DataFrame:
-    """Parse an export back with the table's schema."""
+    """Parse the current export under ``path`` (or one file or folder) back."""
+    if current_version_path(spark, path) is not None:
+        path = current_version_path(spark, path)
     return spark.read.schema(schema).options(**{**READ_OPTIONS, **options}).csv(path)
 
 
@@ -61,15 +80,15 @@ def csv_compact(df: DataFrame, path: str, files: int = 1, **options: str) -> lis
     """Export to exactly ``files`` CSV files (default one) with headers.
 
     ``repartition`` (not ``coalesce``) keeps the upstream work parallel;
-    only the final write runs in ``files`` tasks. Fails when the folder
-    does not end up with the expected data files. Returns their names.
+    only the final write runs in ``files`` tasks. Fails when the new export
+    does not hold the expected data files. Returns their full paths.
     """
     if files < 1:
         raise ValueError("files must be at least 1")
-    csv_export(df.repartition(files), path, **options)
-    parts = fs.data_files(df.sparkSession, path, ".csv")
+    target = csv_export(df.repartition(files), path, **options)
+    parts = fs.data_files(df.sparkSession, target, ".csv")
     if not parts:
-        raise RuntimeError(f"CSV export to {path} produced no data file")
+        raise RuntimeError(f"CSV export to {target} produced no data file")
     if len(parts) > files:
-        raise RuntimeError(f"CSV export to {path} produced {len(parts)} files, wanted {files}")
-    return parts
+        raise RuntimeError(f"CSV export to {target} produced {len(parts)} files, wanted {files}")
+    return [f"{target}/{p}" for p in parts]

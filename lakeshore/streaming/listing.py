@@ -1,60 +1,82 @@
 """The timestamp-tracking object listing as a restartable stream.
 
 The listing log receives each poll's listing as it happens, so files arrive
-in poll order; each micro-batch takes the next few files. A batch replays the
-tracking rule over its polls (``track_listing``) starting from the state
-saved by the previous batch, writes the emitted object versions, and saves
-the new state next to them under its own batch id. A replayed batch reads
-the state of the batch before it and overwrites its own output, so a restart
-never emits twice and never loses an emission.
+in poll order; each micro-batch takes the next few files. The tracking state
+of a bucket (the latest emitted last_modified T and the names emitted at T)
+is kept by ``applyInPandasWithState``, keyed by bucket, in the checkpoint's
+state store. Within a batch a bucket's polls are replayed in (polled_at,
+poll_id) order with the same closed form as the batch job
+(``operators.ingest.track_listing``): T before a poll is the running maximum
+of earlier polls, and a row is emitted when it is the first listing of its
+version and not older than T. The work per bucket and batch is bounded by
+the batch size, whatever the size of the bucket. Emitted versions go to a
+Parquet file sink, so replays and restarts neither repeat nor lose them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
-from lakeshore.operators.ingest import track_listing
-from lakeshore.streaming.common import (
-    LISTING_SCHEMA,
-    batch_ids,
-    batch_path,
-    read_batches,
-    read_log_stream,
-    run_until_caught_up,
-    write_batch,
-)
+from lakeshore.streaming.common import LISTING_SCHEMA, read_log_stream, read_sink, run_to_files
 
-STATE_SCHEMA = "bucket string, t timestamp, name string"
 EMITTED_SCHEMA = "poll_id bigint, bucket string, name string, last_modified timestamp"
+_OUT_SCHEMA = "poll_id long, bucket string, name string, lm_us long"
+_STATE_SCHEMA = "t_us long, names array<string>"
+_NONE = np.iinfo(np.int64).min  # "no T yet": every time is at least this
+
 
+def track_bucket(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Replay one bucket's polls of a batch from its saved state."""
+    bucket = key[0]
+    pdf = pd.concat(list(batches), ignore_index=True)
+    if state.exists:
+        t0, names0 = state.get
+        names0 = set(names0 or ())
+    else:
+        t0, names0 = _NONE, set()
+    pdf = (pdf.drop_duplicates(["poll_id", "p_us", "name", "lm_us"])
+           .sort_values(["p_us", "poll_id", "name"], kind="stable").reset_index(drop=True))
+    per_poll = pdf.groupby(["p_us", "poll_id"], sort=True)["lm_us"].max()
+    earlier = per_poll.cummax().shift(1, fill_value=_NONE).rename("t_prev").reset_index()
+    pdf = pdf.merge(earlier, on=["p_us", "poll_id"], how="left")
+    t_before = np.maximum(pdf["t_prev"].to_numpy(dtype=np.int64), np.int64(t0))
+    lm = pdf["lm_us"].to_numpy(dtype=np.int64)
+    first = ~pdf.duplicated(["name", "lm_us"], keep="first").to_numpy()
+    seen_at_t0 = (lm == t0) & pdf["name"].isin(names0).to_numpy()
+    emitted = pdf[first & (lm >= t_before) & ~seen_at_t0]
+    t_new = max(int(t0), int(lm.max())) if len(lm) else int(t0)
+    at_top = set(emitted.loc[emitted["lm_us"] == t_new, "name"])
+    names_new = (names0 | at_top) if t_new == t0 else at_top
+    state.update((t_new, sorted(names_new)))
+    yield pd.DataFrame({"poll_id": emitted["poll_id"].astype("int64"), "bucket": bucket,
+                        "name": emitted["name"], "lm_us": emitted["lm_us"].astype("int64")})
 
-def _state_before(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
-    earlier = [b for b in batch_ids(spark, f"{out}/state") if b < batch_id]
-    if not earlier:
-        return None
-    return spark.read.schema(STATE_SCHEMA).parquet(batch_path(f"{out}/state", earlier[-1]))
+
+def emitted_stream(listing: DataFrame) -> DataFrame:
+    """Emitted object versions of a streaming (or batch) listing."""
+    prepared = listing.select("poll_id", F.unix_micros("polled_at").alias("p_us"), "bucket",
+                              "name", F.unix_micros("last_modified").alias("lm_us"))
+    tracked = prepared.groupBy("bucket").applyInPandasWithState(
+        track_bucket, _OUT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return tracked.select("poll_id", "bucket", "name",
+                          F.timestamp_micros("lm_us").alias("last_modified"))
 
 
 def stream_listing(spark: SparkSession, listing_log: str, out: str, checkpoint: str,
                    files_per_batch: int = 10) -> None:
     """Run the listing stream until it has caught up with the listing log.
 
-    A batch may hold several listing files: its polls are replayed in
-    (polled_at, poll_id) order. Files must arrive in poll order.
+    Files must arrive in poll order; a batch may hold several of them.
     """
-    stream = read_log_stream(spark, listing_log, LISTING_SCHEMA, files_per_batch)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        state = _state_before(session, out, batch_id)
-        marked, new_state = track_listing(batch, state)
-        write_batch(marked.where("emitted").select("poll_id", "bucket", "name", "last_modified"),
-                    f"{out}/emitted", batch_id)
-        write_batch(new_state.select("bucket", "t", "name"), f"{out}/state", batch_id)
-
-    run_until_caught_up(stream, apply, checkpoint, "listing_stream")
+    listing = read_log_stream(spark, listing_log, LISTING_SCHEMA, files_per_batch)
+    run_to_files(emitted_stream(listing), f"{out}/emitted", checkpoint, "listing_stream")
 
 
 def emitted_versions(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/emitted", EMITTED_SCHEMA)
+    return read_sink(spark, f"{out}/emitted", EMITTED_SCHEMA)

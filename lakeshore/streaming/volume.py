@@ -5,7 +5,8 @@ checkpoint's state store. There is no watermark on purpose: an upload dated
 days before the others still counts in its own hour, because no row may be
 dropped for being late. The number of groups grows with buckets times hours,
 not with uploads. Each batch writes the complete current table as a new
-version of the output (replaced atomically), so a replayed batch is harmless.
+version of the output table (the newest committed version is current), so
+a replayed batch only writes the same table again.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.time import utc_hour
 from lakeshore.sinks.warehouse import read_warehouse, warehouse_replace
-from lakeshore.streaming.common import LOG_SCHEMA, read_log_stream, run_until_caught_up
+from lakeshore.streaming.common import LOG_SCHEMA, read_log_stream, run_batches
 
 
 def hourly_volume(uploads: DataFrame) -> DataFrame:
@@ -36,8 +37,8 @@ def stream_hourly_volume(spark: SparkSession, log: str, out: str, checkpoint: st
     def apply(batch: DataFrame, batch_id: int) -> None:
         warehouse_replace(batch, out)
 
-    run_until_caught_up(hourly_volume(stream), apply, checkpoint, "upload_volume",
-                        output_mode="complete")
+    run_batches(hourly_volume(stream), apply, checkpoint, "upload_volume",
+                output_mode="complete")
 
 
 def current_volume(spark: SparkSession, out: str) -> DataFrame:

@@ -33,12 +33,18 @@ def made_up_uploads(spark, start: int, n: int):
 
 
 def drop_last_commit(checkpoint: str) -> None:
-    """Remove the newest commit marker, as a crash before the commit leaves it."""
-    commits = f"{checkpoint}/commits"
-    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
-    os.remove(f"{commits}/{last}")
-    if os.path.exists(f"{commits}/.{last}.crc"):
-        os.remove(f"{commits}/.{last}.crc")
+    """Remove the newest commit marker of every query under ``checkpoint``,
+    as a crash between writing a batch and committing it leaves them."""
+    for folder, _, files in os.walk(checkpoint):
+        if os.path.basename(folder) != "commits":
+            continue
+        done = [f for f in files if f.isdigit()]
+        if not done:
+            continue
+        last = max(done, key=int)
+        os.remove(f"{folder}/{last}")
+        if os.path.exists(f"{folder}/.{last}.crc"):
+            os.remove(f"{folder}/.{last}.crc")
 
 
 def test_landing_assigns_dense_ordered_seq(spark, tmp_dir):
@@ -56,19 +62,20 @@ def test_landing_assigns_dense_ordered_seq(spark, tmp_dir):
 def test_staging_stream_restart_and_replay(spark, tmp_dir):
     log, staging, ckpt = f"{tmp_dir}/log", f"{tmp_dir}/staging", f"{tmp_dir}/ckpt"
     land_uploads(made_up_uploads(spark, 0, 40), log, files_rows=10)
-    sync_staging(spark, log, staging, ckpt)
+    first = sync_staging(spark, log, staging, ckpt, files_root=f"{tmp_dir}/files")
     land_uploads(made_up_uploads(spark, 100, 25), log, files_rows=10)
-    sync_staging(spark, log, staging, ckpt)
+    second = sync_staging(spark, log, staging, ckpt, files_root=f"{tmp_dir}/files")
     drop_last_commit(ckpt)
-    sync_staging(spark, log, staging, ckpt)
+    sync_staging(spark, log, staging, ckpt, files_root=f"{tmp_dir}/files")
+    assert max(first + second) <= 10 and sum(first) == 42 and sum(second) == 27
     want = stage_replace(spark.read.parquet(log)).select(
         "bucket", "name", "seq", "size", "modified", "content")
     assert bag(current_staging(spark, staging).collect()) == bag(want.collect())
     audit = staging_audit(spark, staging)
     assert audit.count() == 4 * spark.read.parquet(log).count()
-    batch_sizes = [spark.read.parquet(f"{staging}/objects/{d}").count()
-                   for d in os.listdir(f"{staging}/objects") if d.startswith("batch_id=")]
-    assert max(batch_sizes) <= 10
+    with open(f"{tmp_dir}/files/intake/hr_upload.csv", "rb") as fh:
+        newest = max((r for r in want.collect() if r.name == "hr_upload.csv"), key=lambda r: r.seq)
+        assert fh.read() == bytes(newest.content)
 
 
 def test_hr_stream_lands_rows_once(spark, tmp_dir):
