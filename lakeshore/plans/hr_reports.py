@@ -17,7 +17,8 @@ from lakeshore.functions.text import parse_float, trim_spaces
 from lakeshore.operators.clean import HR_CLEAN_COLUMNS, clean_hr
 from lakeshore.operators.merge import count_copies
 from lakeshore.operators.profile import value_conflicts
-from lakeshore.operators.query import count_rows, filter_equals as filter_equals_op, preview
+from lakeshore.operators.query import chart_aggregate, count_rows, preview, sql_query
+from lakeshore.operators.query import filter_equals as filter_equals_op
 from lakeshore.plans.hr_cleaning import CLEANED_HR_RAW_SQL
 from lakeshore.sources.tables import read_table
 
@@ -125,8 +126,9 @@ def loaded_female_phd_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def warehouse_full_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every warehouse row unchanged."""
-    return _loaded(spark, tables_dir).select(*HR_CLEAN_COLUMNS)
+    """Every warehouse row unchanged: the documented ``select * from hr_data``."""
+    table = _loaded(spark, tables_dir).select(*HR_CLEAN_COLUMNS)
+    return sql_query(spark, "SELECT * FROM hr_data", views={"hr_data": table})
 
 
 def filter_equals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,11 +138,11 @@ def filter_equals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def experience_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, enrollees and share of rows per whole year of experience."""
-    grouped = _loaded(spark, tables_dir).groupBy("experience_num").agg(
+    loaded = _loaded(spark, tables_dir)
+    grouped = loaded.groupBy("experience_num").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("enrollee_id").alias("n_enrollees"))
-    # The grouped table has one row per experience value: a whole-table
-    # window over it is tiny.
-    total = F.sum("n").over(Window.partitionBy())
+    # The table's row count as a scalar subquery: computed once, no join.
+    total = loaded.select(F.count(F.lit(1))).scalar()
     return grouped.withColumn("share", F.col("n") / total)
 
 
@@ -181,11 +183,11 @@ def training_hours_quantiles(spark: SparkSession, tables_dir: str,
 
 def dashboard_chart_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, enrollees and training-hour statistics per gender and education."""
-    h = F.col("training_hours")
-    return _loaded(spark, tables_dir).groupBy("gender", "education_level").agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("enrollee_id").alias("n_enrollees"),
-        F.sum(h).cast("bigint").alias("hours_sum"), F.min(h).alias("hours_min"),
-        F.max(h).alias("hours_max"), F.avg(h).alias("hours_avg"))
+    return chart_aggregate(
+        _loaded(spark, tables_dir), ["gender", "education_level"],
+        [("count", "*", "n"), ("count_distinct", "enrollee_id", "n_enrollees"),
+         ("sum", "training_hours", "hours_sum"), ("min", "training_hours", "hours_min"),
+         ("max", "training_hours", "hours_max"), ("avg", "training_hours", "hours_avg")])
 
 
 def preview_first_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -228,6 +228,25 @@ def land_uploads(uploads: DataFrame, log: str, store: str | None = None,
     return new_rows
 
 
+def uploads_from_files(spark: SparkSession, src: str, bucket: str) -> DataFrame:
+    """The files under ``src`` as uploads into ``bucket``, in path order.
+
+    Read with Spark's ``binaryFile`` source, which skips names starting
+    with ``_`` or ``.``; uploads that must keep such files are passed to
+    ``land_uploads`` as a DataFrame instead.
+    """
+    listed = ingest.list_objects(spark, src, bucket)
+    content = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(src)
+    return (listed.join(content.select("path", "content"), "path")
+            .select("bucket", "name", "modified", "content", F.col("path").alias("arrival")))
+
+
+def land_files(spark: SparkSession, src: str, log: str, bucket: str,
+               store: str | None = None) -> DataFrame:
+    """Land every file under ``src`` into ``bucket``: log rows, and objects in ``store``."""
+    return land_uploads(uploads_from_files(spark, src, bucket), log, store)
+
+
 def fetch_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current stored object of every listed (bucket, name)."""
     listing = read_table(spark, tables_dir, "object_listings")

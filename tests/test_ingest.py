@@ -155,3 +155,37 @@ def test_object_flow_matches_emitted_keys(spark, medium_dir):
     want = landed.join(latest, ["bucket", "name", "seq"], "left_semi").select(
         "bucket", "name", "seq", "size", "content")
     assert got == bag(want.collect())
+
+
+def test_dedup_manifest_keeps_first_of_each_file(spark):
+    # Made-up upload form picks: the same file picked twice, an edited copy.
+    existing = spark.createDataFrame(
+        [(1, "a.csv", 10, 100), (2, "b.csv", 5, 50)], "seq long, name string, size long, modified long")
+    incoming = spark.createDataFrame(
+        [(1, "a.csv", 10, 100), (2, "a.csv", 11, 120), (3, "c.csv", 1, 1), (4, "c.csv", 1, 1)],
+        "seq long, name string, size long, modified long")
+    from lakeshore.operators.ingest import dedup_manifest
+
+    got = sorted(tuple(r) for r in dedup_manifest(existing, incoming).select(
+        "name", "size", "modified", "seq").collect())
+    assert got == [("a.csv", 10, 100, 1), ("a.csv", 11, 120, 2), ("b.csv", 5, 50, 2),
+                   ("c.csv", 1, 1, 3)]
+
+
+def test_list_objects_and_land_files(spark, tmp_dir):
+    import os
+
+    from lakeshore.operators.ingest import list_objects
+
+    src = f"{tmp_dir}/src"
+    os.makedirs(f"{src}/sub")
+    for name, body in [("a.csv", b"x,y\n1,2\n"), ("sub/b.txt", b"memo"), ("_skip.txt", b"z")]:
+        with open(f"{src}/{name}", "wb") as fh:
+            fh.write(body)
+    listed = {r.name: r.size for r in list_objects(spark, src, "intake").collect()}
+    assert listed == {"a.csv": 8, "sub/b.txt": 4}
+    log = objects.land_files(spark, src, f"{tmp_dir}/log", "intake", store=f"{tmp_dir}/store")
+    rows = sorted((r.seq, r.name, bytes(r.content)) for r in log.collect())
+    assert rows == [(1, "a.csv", b"x,y\n1,2\n"), (2, "sub/b.txt", b"memo")]
+    with open(f"{tmp_dir}/store/intake/sub/b.txt", "rb") as fh:
+        assert fh.read() == b"memo"

@@ -10,7 +10,7 @@ from lakeshore.operators.ingest import stage_replace, track_listing
 from lakeshore.plans.objects import land_uploads
 from lakeshore.streaming.hr_files import hr_rows_of, loaded_rows, skipped, stream_hr_files
 from lakeshore.streaming.listing import emitted_versions, stream_listing
-from lakeshore.streaming.staging import current_staging, staging_audit, sync_staging
+from lakeshore.streaming.staging import current_staging, staging_audit, stream_ingest
 from lakeshore.streaming.volume import current_volume, hourly_volume, stream_hourly_volume
 from tests.conftest import bag
 
@@ -62,11 +62,11 @@ def test_landing_assigns_dense_ordered_seq(spark, tmp_dir):
 def test_staging_stream_restart_and_replay(spark, tmp_dir):
     log, staging, ckpt = f"{tmp_dir}/log", f"{tmp_dir}/staging", f"{tmp_dir}/ckpt"
     land_uploads(made_up_uploads(spark, 0, 40), log, files_rows=10)
-    first = sync_staging(spark, log, staging, ckpt, files_root=f"{tmp_dir}/files")
+    first = stream_ingest(spark, log, staging, ckpt, files_root=f"{tmp_dir}/files")
     land_uploads(made_up_uploads(spark, 100, 25), log, files_rows=10)
-    second = sync_staging(spark, log, staging, ckpt, files_root=f"{tmp_dir}/files")
+    second = stream_ingest(spark, log, staging, ckpt, files_root=f"{tmp_dir}/files")
     drop_last_commit(ckpt)
-    sync_staging(spark, log, staging, ckpt, files_root=f"{tmp_dir}/files")
+    stream_ingest(spark, log, staging, ckpt, files_root=f"{tmp_dir}/files")
     assert max(first + second) <= 10 and sum(first) == 42 and sum(second) == 27
     want = stage_replace(spark.read.parquet(log)).select(
         "bucket", "name", "seq", "size", "modified", "content")
