@@ -71,6 +71,30 @@ FROM l FULL OUTER JOIN g ON l.bucket = g.bucket AND l.name = g.name
 """
 
 
+# The tracking rule in closed form: T before a poll is the running maximum of
+# last_modified over the bucket's earlier polls, and a row is emitted when it
+# is the first listing of its (bucket, name, last_modified) and not older.
+TRACKED_LISTING_EMISSIONS_SQL = """
+WITH d AS (SELECT DISTINCT poll_id, polled_at, bucket, name, last_modified FROM object_listings),
+p AS (SELECT bucket, poll_id, polled_at, max(last_modified) AS m FROM d GROUP BY ALL),
+t AS (SELECT bucket, poll_id,
+        max(m) OVER (PARTITION BY bucket ORDER BY polled_at, poll_id
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS t_prev FROM p),
+f AS (SELECT bucket, name, last_modified, arg_min(poll_id, (polled_at, poll_id)) AS first_poll
+      FROM d GROUP BY ALL)
+SELECT d.poll_id, d.bucket, d.name, d.last_modified,
+  d.poll_id = f.first_poll AND (t.t_prev IS NULL OR d.last_modified >= t.t_prev) AS emitted
+FROM d JOIN t USING (bucket, poll_id) JOIN f USING (bucket, name, last_modified)
+"""
+
+OBJECT_FLOW_BATCH_SQL = f"""
+WITH e AS (SELECT DISTINCT bucket, name FROM ({TRACKED_LISTING_EMISSIONS_SQL}) WHERE emitted)
+SELECT o.bucket, o.name, o.seq, o.size, o.content FROM landed_objects o
+WHERE o.seq IN (SELECT max(l.seq) FROM landed_objects l JOIN e USING (bucket, name)
+                GROUP BY l.bucket, l.name)
+"""
+
+
 def _listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "object_listings")
 

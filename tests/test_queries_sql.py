@@ -59,6 +59,8 @@ CASES = [
     (listings.current_object_catalog, listings.CURRENT_OBJECT_CATALOG_SQL),
     (listings.list_new_objects, listings.LIST_NEW_OBJECTS_SQL),
     (listings.listing_poll_stats, listings.LISTING_POLL_STATS_SQL),
+    (listings.tracked_listing_emissions, listings.TRACKED_LISTING_EMISSIONS_SQL),
+    (listings.object_flow_batch, listings.OBJECT_FLOW_BATCH_SQL),
     (listings.listing_vs_log_reconcile, listings.LISTING_VS_LOG_RECONCILE_SQL),
     (uploads.upload_selection_dedup, uploads.UPLOAD_SELECTION_DEDUP_SQL),
     (uploads.selection_dedup_stats, uploads.SELECTION_DEDUP_STATS_SQL),
