@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshore.functions.text import parse_float, trim_spaces
+from lakeshore.functions.text import parse_float, trim_blanks, trim_spaces
 from lakeshore.operators.clean import HR_CLEAN_COLUMNS, clean_hr
 from lakeshore.operators.merge import count_copies
 from lakeshore.operators.profile import value_conflicts
@@ -94,10 +94,13 @@ FROM (SELECT trim(city, ' ') AS city, count(*) AS n FROM hr_raw
 ORDER BY n DESC, city ASC LIMIT 10
 """
 
-CITY_INDEX_CONFLICTS_SQL = f"""
-WITH v AS (
-  SELECT c_city AS city, c_city_development_index AS idx, count(*) AS n
-  FROM ({CLEANED_HR_RAW_SQL}) WHERE c_city_development_index IS NOT NULL GROUP BY 1, 2)
+CITY_INDEX_CONFLICTS_SQL = r"""
+WITH p AS (
+  SELECT trim(city, ' ') AS city,
+    trim(city_development_index, ' ' || chr(9) || chr(10) || chr(13)) AS t FROM hr_raw),
+v AS (
+  SELECT city, TRY_CAST(t AS FLOAT) AS idx, count(*) AS n FROM p
+  WHERE regexp_full_match(t, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?') GROUP BY 1, 2)
 SELECT city, count(*) AS n_values, min(idx) AS min_index, max(idx) AS max_index,
        arg_max(idx, (n, -idx)) AS top_index, max(n) / sum(n) AS top_share
 FROM v GROUP BY city HAVING count(*) >= 2
@@ -239,7 +242,7 @@ def city_index_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cities whose parsed development index differs between rows."""
     raw = _raw(spark, tables_dir)
     parsed = raw.select(trim_spaces("city").alias("city"),
-                        parse_float(trim_spaces("city_development_index")).alias("idx"))
+                        parse_float(trim_blanks("city_development_index")).alias("idx"))
     out = value_conflicts(parsed, "city", "idx")
     return out.select("city", "n_values", F.col("min_value").alias("min_index"),
                       F.col("max_value").alias("max_index"), F.col("top_value").alias("top_index"),
