@@ -154,6 +154,12 @@ CSV_TYPE_INFERENCE_SQL = "\nUNION ALL\n".join(
     FROM (SELECT {c} AS v FROM hr_raw WHERE {c} IS NOT NULL AND {c} <> '')"""
     for c in HR_COLUMNS)
 
+QUARANTINE_SUMMARY_BY_FILE_SQL = f"""
+SELECT source_file, file_modified, column_name, reason, count(*) AS n_values,
+  count(DISTINCT raw_value) AS n_distinct_values
+FROM ({HR_REJECT_QUARANTINE_SQL}) GROUP BY ALL
+"""
+
 # Unicode white space as the report strips it (the White_Space property).
 _UNICODE_SPACE = r"[\s\x{0B}\x{85}\p{Z}]"
 
@@ -288,6 +294,15 @@ def hr_reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine_records(_hr_raw(spark, tables_dir))
 
 
+def quarantine_summary_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bad values per staged file version, column and reason, to send back to
+    the file's sender: how many, and how many distinct raw values."""
+    bad = quarantine_records(_hr_raw(spark, tables_dir))
+    return bad.groupBy("source_file", "file_modified", "column_name", "reason").agg(
+        F.count(F.lit(1)).alias("n_values"),
+        F.count_distinct("raw_value").alias("n_distinct_values"))
+
+
 def quarantine_records(raw: DataFrame) -> DataFrame:
     """Bad fields of raw HR rows as (meta..., column_name, reason, raw_value).
 

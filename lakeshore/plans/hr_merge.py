@@ -77,6 +77,15 @@ SELECT enrollee_id, CAST(version_no AS INTEGER) AS version_no, source_file, file
 FROM v
 """
 
+ENROLLEE_FIELD_DRIFT_SQL = f"""
+WITH h AS ({ENROLLEE_CHANGE_HISTORY_SQL}),
+t AS (SELECT count(*) AS n FROM h WHERE version_no > 1),
+c AS (SELECT enrollee_id, unnest(changed_columns) AS column_name FROM h)
+SELECT column_name, count(*) AS n_changes, count(DISTINCT enrollee_id) AS n_enrollees,
+  count(*) / (SELECT n FROM t) AS change_rate
+FROM c GROUP BY column_name
+"""
+
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "hr_raw")
@@ -156,6 +165,22 @@ def enrollee_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return change_history(_raw(spark, tables_dir))
 
 
+def enrollee_field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each cleaned field changes between an enrollee's versions.
+
+    Per column that ever changed: the number of version-to-version changes,
+    the enrollees affected, and the changes as a share of all re-sent
+    versions. Unstable source fields show up at the top.
+    """
+    history = change_history(_raw(spark, tables_dir))
+    resent = history.where(F.col("version_no") > 1).select(F.count(F.lit(1))).scalar()
+    changes = history.select("enrollee_id", F.explode("changed_columns").alias("column_name"))
+    return changes.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n_changes"),
+        F.count_distinct("enrollee_id").alias("n_enrollees"),
+        (F.count(F.lit(1)) / resent).alias("change_rate"))
+
+
 def staged_latest_enrollees(objects: DataFrame) -> DataFrame:
     """Latest cleaned record per enrollee from the staged HR files.
 
@@ -184,5 +209,6 @@ def hr_warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = ["HR_CLEAN_SCHEMA", "batch_change_report", "change_history", "enrollee_change_history",
+           "enrollee_field_drift",
            "hr_latest_per_enrollee", "hr_warehouse_refresh", "latest_enrollees",
            "merge_into_warehouse", "staged_latest_enrollees", "warehouse_upsert_enrollees"]

@@ -94,6 +94,18 @@ WHERE o.seq IN (SELECT max(l.seq) FROM landed_objects l JOIN e USING (bucket, na
                 GROUP BY l.bucket, l.name)
 """
 
+LISTING_DELIVERY_LAG_SQL = f"""
+WITH e AS (
+  SELECT d.bucket, epoch_us(l.polled_at) - epoch_us(d.last_modified) AS lag_us
+  FROM ({TRACKED_LISTING_EMISSIONS_SQL}) d
+  JOIN (SELECT DISTINCT poll_id, bucket, name, polled_at FROM object_listings) l
+    USING (poll_id, bucket, name)
+  WHERE d.emitted)
+SELECT bucket, count(*) AS n_emitted, min(lag_us) / 1e6 AS min_lag_seconds,
+  avg(lag_us) / 1e6 AS avg_lag_seconds, max(lag_us) / 1e6 AS max_lag_seconds
+FROM e GROUP BY bucket
+"""
+
 
 def _listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "object_listings")
@@ -126,6 +138,16 @@ def tracked_listing_emissions(spark: SparkSession, tables_dir: str) -> DataFrame
     return marked.select("poll_id", "bucket", "name", "last_modified", "emitted")
 
 
+def listing_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bucket: how long emitted object versions waited for the poll that
+    delivered them (seconds from last_modified to polled_at)."""
+    marked, _ = ingest.track_listing(_listings(spark, tables_dir))
+    lag = (F.unix_micros("polled_at") - F.unix_micros("last_modified")) / 1e6
+    return (marked.where("emitted").groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("n_emitted"), F.min(lag).alias("min_lag_seconds"),
+        F.avg(lag).alias("avg_lag_seconds"), F.max(lag).alias("max_lag_seconds")))
+
+
 def listing_poll_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per poll: distinct keys, repeated rows, bytes and late objects."""
     listing = _listings(spark, tables_dir)

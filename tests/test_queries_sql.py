@@ -65,6 +65,9 @@ CASES = [
     (uploads.upload_selection_dedup, uploads.UPLOAD_SELECTION_DEDUP_SQL),
     (uploads.selection_dedup_stats, uploads.SELECTION_DEDUP_STATS_SQL),
     (tabular.tabular_dedup, tabular.TABULAR_DEDUP_SQL),
+    (hr_cleaning.quarantine_summary_by_file, hr_cleaning.QUARANTINE_SUMMARY_BY_FILE_SQL),
+    (hr_merge.enrollee_field_drift, hr_merge.ENROLLEE_FIELD_DRIFT_SQL),
+    (listings.listing_delivery_lag, listings.LISTING_DELIVERY_LAG_SQL),
     (tabular.tabular_class_summary, tabular.TABULAR_CLASS_SUMMARY_SQL),
 ]
 
