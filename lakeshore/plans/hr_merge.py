@@ -21,7 +21,6 @@ from lakeshore.session import run_dir
 from lakeshore.sinks.warehouse import (
     read_version,
     read_warehouse,
-    warehouse_append,
     warehouse_replace,
 )
 from lakeshore.operators.ingest import stage_replace
@@ -109,32 +108,37 @@ def hr_latest_per_enrollee(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_enrollees(_raw(spark, tables_dir))
 
 
-def merge_into_warehouse(source: DataFrame, warehouse: str, key: str = "enrollee_id") -> DataFrame:
-    """Merge ``source`` rows into the path table ``warehouse``; returns the new contents.
+def merge_into(target: DataFrame, source: DataFrame, table: str,
+               key: str = "enrollee_id") -> DataFrame:
+    """Write ``target`` with ``source`` merged in as a new version of the path
+    table ``table``; returns the new contents.
 
-    Replaces every row of a re-sent key, keeps all other rows, and writes
-    the result as a new table version: readers switch to it only when the
-    write has committed, and a failure leaves the table as it was.
+    Replaces every row of a re-sent key, keeps all other rows. Readers of
+    ``table`` switch to the new version only when the write has committed;
+    a failure leaves the table as it was. The merge rewrites the table
+    (copy on write), in parallel and without a full sort.
     """
     spark = source.sparkSession
-    current = read_warehouse(spark, warehouse)
-    merged = upsert(current, source.select(*current.columns), key)
-    path = warehouse_replace(merged, warehouse)
-    return read_version(spark, path, current.schema, order=current.columns)
+    merged = upsert(target, source.select(*target.columns), key)
+    path = warehouse_replace(merged, table)
+    return read_version(spark, path, target.schema, order=target.columns)
+
+
+def merge_into_warehouse(source: DataFrame, warehouse: str, key: str = "enrollee_id") -> DataFrame:
+    """Merge ``source`` rows into the current version of the path table ``warehouse``."""
+    return merge_into(read_warehouse(source.sparkSession, warehouse), source, warehouse, key)
 
 
-def _seed_warehouse(spark: SparkSession, tables_dir: str, job: str) -> str:
-    """A warehouse table in a fresh run folder, starting as ``hr_loaded``."""
-    warehouse = f"{run_dir(spark, job)}/warehouse"
-    warehouse_append(read_table(spark, tables_dir, "hr_loaded").select(*HR_CLEAN_COLUMNS), warehouse)
-    return warehouse
+def _hr_loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "hr_loaded").select(*HR_CLEAN_COLUMNS)
 
 
 def warehouse_upsert_enrollees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """hr_loaded with every re-sent enrollee replaced by its latest raw record."""
-    warehouse = _seed_warehouse(spark, tables_dir, "warehouse_upsert_enrollees")
+    """hr_loaded with every re-sent enrollee replaced by its latest raw record,
+    written as a new warehouse table version."""
+    table = f"{run_dir(spark, 'warehouse_upsert_enrollees')}/warehouse"
     source = latest_enrollees(_raw(spark, tables_dir)).select(*HR_CLEAN_COLUMNS)
-    return merge_into_warehouse(source, warehouse)
+    return merge_into(_hr_loaded(spark, tables_dir), source, table)
 
 
 def batch_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,16 +200,17 @@ def staged_latest_enrollees(objects: DataFrame) -> DataFrame:
 
 
 def hr_warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the latest staged enrollee records into a copy of hr_loaded.
+    """Merge the latest staged enrollee records into hr_loaded, as a new
+    warehouse table version.
 
     Staged files lacking an HR column are skipped and recorded in the run
     folder's ``rejected_files``.
     """
+    run = run_dir(spark, "hr_warehouse_refresh")
     objects = read_table(spark, tables_dir, "landed_objects")
-    warehouse = _seed_warehouse(spark, tables_dir, "hr_warehouse_refresh")
-    rejected_hr_files(stage_replace(objects)).write.parquet(
-        warehouse.rsplit("/", 1)[0] + "/rejected_files")
-    return merge_into_warehouse(staged_latest_enrollees(objects), warehouse)
+    rejected_hr_files(stage_replace(objects)).write.parquet(f"{run}/rejected_files")
+    return merge_into(_hr_loaded(spark, tables_dir), staged_latest_enrollees(objects),
+                      f"{run}/warehouse")
 
 
 __all__ = ["HR_CLEAN_SCHEMA", "batch_change_report", "change_history", "enrollee_change_history",
