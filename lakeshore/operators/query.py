@@ -99,4 +99,4 @@ def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] | None = None) ->
 
 def schema_text(df: DataFrame) -> str:
     """The schema as ``printSchema`` shows it, for reports and logs."""
-    return df.schema.treeString() if hasattr(df.schema, "treeString") else df._jdf.schema().treeString()
+    return df.schema.treeString()

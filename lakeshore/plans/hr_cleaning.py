@@ -21,6 +21,7 @@ from lakeshore.operators import clean
 from lakeshore.operators.clean import HR_CLEAN_COLUMNS, HR_COLUMNS, HR_DEFAULTS, clean_hr
 from lakeshore.operators.profile import category_variants, column_profile, infer_csv_types
 from lakeshore.operators.query import count_rows as count_rows_op
+from lakeshore.operators.query import schema_text
 from lakeshore.session import run_dir
 from lakeshore.sinks.csv import csv_compact
 from lakeshore.sinks.warehouse import read_warehouse, warehouse_append
@@ -234,7 +235,7 @@ def run_hr_load(spark: SparkSession, source: DataFrame | str, warehouse: str,
     raw = csv_scan(spark, source) if isinstance(source, str) else source
     clean.require_columns(raw, HR_COLUMNS, "HR input")
     raw = raw.select(*HR_COLUMNS)
-    log.info("HR input schema:\n%s", raw._jdf.schema().treeString())
+    log.info("HR input schema:\n%s", schema_text(raw))
     log.info("HR input, first rows: %s", raw.limit(5).collect())
     from pyspark.sql import Observation
 
@@ -244,7 +245,7 @@ def run_hr_load(spark: SparkSession, source: DataFrame | str, warehouse: str,
     cleaned.write.mode("errorifexists").parquet(batch_path)
     log.info("HR rows read: %s", seen.get.get("rows"))
     batch = spark.read.parquet(batch_path)
-    log.info("Cleaned schema:\n%s", batch._jdf.schema().treeString())
+    log.info("Cleaned schema:\n%s", schema_text(batch))
     log.info("Cleaned, first rows: %s", batch.limit(5).collect())
     warehouse_append(batch, warehouse)
     if export:
