@@ -44,6 +44,22 @@ SELECT day, count(*) AS n_selections, CAST(sum(n_picks) AS BIGINT) AS n_picks,
 FROM s GROUP BY day
 """
 
+CROSS_SELECTION_REPEATS_SQL = """
+WITH k AS (
+  SELECT selection_id, name, size, last_modified_ms, min(pick_no) AS pick_no,
+    min(picked_at) AS picked_at
+  FROM upload_picks GROUP BY selection_id, name, size, last_modified_ms),
+f AS (
+  SELECT name, size, last_modified_ms,
+    arg_min(selection_id, (picked_at, selection_id, pick_no)) AS first_selection
+  FROM k GROUP BY ALL)
+SELECT CAST(k.picked_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_kept,
+  count(*) FILTER (WHERE k.selection_id <> f.first_selection) AS n_repeats,
+  CAST(coalesce(sum(k.size) FILTER (WHERE k.selection_id <> f.first_selection), 0) AS BIGINT)
+    AS repeat_bytes
+FROM k JOIN f USING (name, size, last_modified_ms) GROUP BY 1
+"""
+
 
 def _picks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "upload_picks")
@@ -77,3 +93,25 @@ def selection_dedup_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("_kept").cast("bigint").alias("n_kept"),
         (F.sum("_picks") - F.sum("_kept")).cast("bigint").alias("n_dropped"),
         F.sum("_hot").cast("bigint").alias("n_hot_picks"))
+
+
+def cross_selection_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: kept picks, and how many of them repeat a file already kept
+    in an earlier selection (and their bytes).
+
+    The batch de-duplication works within one selection; a file picked again
+    in a later session is uploaded again. A kept pick is a repeat when its
+    (name, size, last-modified) was first kept by another selection, earlier
+    by (picked_at, selection_id, pick_no).
+    """
+    picks = _picks(spark, tables_dir)
+    kept = picks.groupBy("selection_id", *PICK_IDENTITY).agg(
+        F.min("pick_no").alias("pick_no"), F.min("picked_at").alias("picked_at"))
+    first = kept.groupBy(*PICK_IDENTITY).agg(
+        F.min(F.struct("picked_at", "selection_id", "pick_no")).alias("_f"))
+    repeat = F.col("selection_id") != F.col("_f.selection_id")
+    return (kept.join(first, list(PICK_IDENTITY))
+            .groupBy(utc_date("picked_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n_kept"), F.count_if(repeat).alias("n_repeats"),
+                 F.coalesce(F.sum(F.when(repeat, F.col("size"))), F.lit(0)).cast("bigint")
+                 .alias("repeat_bytes")))

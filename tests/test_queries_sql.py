@@ -68,6 +68,7 @@ CASES = [
     (hr_cleaning.quarantine_summary_by_file, hr_cleaning.QUARANTINE_SUMMARY_BY_FILE_SQL),
     (hr_merge.enrollee_field_drift, hr_merge.ENROLLEE_FIELD_DRIFT_SQL),
     (listings.listing_delivery_lag, listings.LISTING_DELIVERY_LAG_SQL),
+    (uploads.cross_selection_repeats, uploads.CROSS_SELECTION_REPEATS_SQL),
     (tabular.tabular_class_summary, tabular.TABULAR_CLASS_SUMMARY_SQL),
 ]
 
