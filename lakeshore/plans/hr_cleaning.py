@@ -24,7 +24,7 @@ from lakeshore.operators.query import count_rows as count_rows_op
 from lakeshore.operators.query import schema_text
 from lakeshore.session import run_dir
 from lakeshore.sinks.csv import csv_compact
-from lakeshore.sinks.warehouse import read_warehouse, warehouse_append
+from lakeshore.sinks.warehouse import current_version_path, read_warehouse, warehouse_append
 from lakeshore.sources.csv import csv_scan
 from lakeshore.sources.tables import read_table
 
@@ -265,23 +265,52 @@ def hr_csv_etl_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hr_load_idempotent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One cleaned record per (source_file, file_modified, source_line).
+    """Load the staged HR rows keyed by (file, modification time, line), twice.
 
-    A file version staged or replayed twice gives identical rows, collapsed
-    by a distinct aggregate. The loader keeps the set of loaded file
-    versions and skips those on a rerun (``load_new_file_versions``).
+    The second run finds every file version already loaded and adds
+    nothing. Returns the loaded table.
     """
+    table = f"{run_dir(spark, 'hr_load_idempotent')}/records"
     raw = _hr_raw(spark, tables_dir)
-    return clean_hr(raw, keep=META).distinct()
+    load_file_versions(raw, table)
+    load_file_versions(raw, table)
+    return read_warehouse(spark, table)
+
+
+def loaded_file_versions(spark: SparkSession, table: str) -> DataFrame | None:
+    """(source_file, file_modified) of every file version in a records table."""
+    if current_version_path(spark, table) is None:
+        return None
+    return read_warehouse(spark, table).select("source_file", "file_modified").distinct()
+
+
+def load_file_versions(raw: DataFrame, table: str) -> DataFrame:
+    """Append the cleaned records of file versions not yet in ``table``.
+
+    The records table itself says which versions are loaded, so a version is
+    either fully in it (its append committed) or not at all, and a rerun or
+    a replayed staging of the same version adds nothing. Copies of one
+    (file, time, line) collapse to one record. The loaded versions are also
+    appended to ``<table>_versions`` for reporting. Returns the new records.
+    """
+    spark = raw.sparkSession
+    records, versions = load_new_file_versions(raw, loaded_file_versions(spark, table))
+    staged = f"{run_dir(spark, 'load_file_versions')}/records"
+    records.write.parquet(staged)
+    new = spark.read.parquet(staged)
+    if new.take(1):
+        warehouse_append(new, table)
+        warehouse_append(versions.withColumn("loaded_at", F.current_timestamp()),
+                         f"{table}_versions")
+    return new
 
 
 def load_new_file_versions(raw: DataFrame, loaded_versions: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """Rows of file versions not loaded before, cleaned and de-duplicated.
 
     ``loaded_versions`` holds (source_file, file_modified) of earlier loads.
-    Returns the new records and the new file versions to record. An
-    anti-join on the small version table (broadcast by AQE) keeps reruns
-    from loading a version twice.
+    Returns the new records and the new file versions. The anti-join is on
+    the small version table (broadcast by AQE).
     """
     versions = raw.select("source_file", "file_modified").distinct()
     if loaded_versions is not None:
@@ -291,8 +320,11 @@ def load_new_file_versions(raw: DataFrame, loaded_versions: DataFrame | None) ->
 
 
 def hr_reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One record per raw value that cannot be converted, with the reason."""
-    return quarantine_records(_hr_raw(spark, tables_dir))
+    """One record per raw value that cannot be converted, with the reason,
+    written to its own quarantine table and read back."""
+    table = f"{run_dir(spark, 'hr_reject_quarantine')}/quarantine"
+    warehouse_append(quarantine_records(_hr_raw(spark, tables_dir)), table)
+    return read_warehouse(spark, table)
 
 
 def quarantine_summary_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -95,3 +95,23 @@ def test_reports_do_not_read_content(spark, small_dir):
     plan = objects.bucket_usage_daily(spark, small_dir)._jdf.queryExecution() \
         .executedPlan().toString()
     assert "content" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_idempotent_load_skips_loaded_versions(spark, small_dir, tmp_dir):
+    from lakeshore.plans.hr_cleaning import load_file_versions
+
+    raw = spark.read.parquet(f"{small_dir}/hr_raw.parquet")
+    versions = raw.select("source_file", "file_modified").distinct().orderBy(
+        "file_modified", "source_file").collect()
+    first_half = versions[: len(versions) // 2]
+    keys = spark.createDataFrame(first_half, raw.select("source_file", "file_modified").schema)
+    part = raw.join(keys, ["source_file", "file_modified"], "left_semi")
+    table = f"{tmp_dir}/records"
+    n1 = load_file_versions(part, table).count()
+    n2 = load_file_versions(raw, table).count()
+    n3 = load_file_versions(raw, table).count()
+    total = read_warehouse(spark, table).count()
+    assert n3 == 0 and n1 > 0 and n2 > 0 and total == n1 + n2
+    assert total == raw.select("source_file", "file_modified", "source_line").distinct().count()
+    logged = read_warehouse(spark, f"{table}_versions").count()
+    assert logged == len(versions)
