@@ -32,7 +32,7 @@ log = logging.getLogger(__name__)
 
 META = ("source_file", "source_line", "file_modified")
 
-# -- reference SQL (DuckDB) ---------------------------------------------------
+# -- the same results in DuckDB SQL ---------------------------------------------------
 
 # hr_raw with the thirteen cleaned columns (prefixed c_) next to the raw ones.
 CLEANED_HR_RAW_SQL = r"""

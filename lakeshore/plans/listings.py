@@ -187,13 +187,13 @@ def listing_vs_log_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def listing_audit_lines(listing: DataFrame) -> DataFrame:
     """One line per attribute of each listed object version; no payload."""
     attributes = {
-        "s3.bucket": F.col("bucket"),
-        "filename": F.col("name"),
-        "s3.length": F.col("size").cast("string"),
-        "s3.lastModified": epoch_millis_text("last_modified"),
-        "s3.etag": F.col("etag"),
-        "s3.storeClass": F.col("storage_class"),
-        "s3.owner": F.col("owner"),
+        "bucket": F.col("bucket"),
+        "name": F.col("name"),
+        "size": F.col("size").cast("string"),
+        "last_modified": epoch_millis_text("last_modified"),
+        "etag": F.col("etag"),
+        "storage_class": F.col("storage_class"),
+        "owner": F.col("owner"),
     }
     return ingest.audit_attributes(listing, ids=("poll_id", "bucket", "name"),
                                    attributes=attributes)

@@ -1,4 +1,4 @@
-"""Each query with reference SQL gives the same bag of rows as DuckDB running it.
+"""Each query with DuckDB SQL gives the same bag of rows as DuckDB running it.
 
 Run on the smallest tables and on the odd tables (nulls, repeated rows,
 repeated keys).
