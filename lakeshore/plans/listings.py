@@ -185,10 +185,9 @@ def listing_vs_log_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def listing_audit_lines(listing: DataFrame) -> DataFrame:
-    """One line per attribute of each listed object version; no payload."""
+    """One line per attribute of each listed object version, keyed by (poll_id,
+    bucket, name); no payload."""
     attributes = {
-        "bucket": F.col("bucket"),
-        "name": F.col("name"),
         "size": F.col("size").cast("string"),
         "last_modified": epoch_millis_text("last_modified"),
         "etag": F.col("etag"),
