@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.time import epoch_millis_text
 from lakeshore.operators import ingest
+from lakeshore.operators.ordered import number_within_groups
 from lakeshore.session import run_dir
 from lakeshore.sinks.files import put_files
 from lakeshore.sinks.warehouse import current_version_path, read_warehouse, warehouse_replace
@@ -151,9 +152,12 @@ def listing_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def listing_poll_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per poll: distinct keys, repeated rows, bytes and late objects."""
     listing = _listings(spark, tables_dir)
-    # One row per poll: small, so the ordering window over all polls is cheap.
-    polls = (listing.groupBy("poll_id", "polled_at").agg(F.count(F.lit(1)).alias("_rows"))
-             .withColumn("_prev", F.lag("polled_at").over(Window.orderBy("polled_at", "poll_id"))))
+    # One row per poll; the preceding poll comes from numbering the polls in
+    # (polled_at, poll_id) order (a window while the table is small).
+    polls = number_within_groups(
+        listing.groupBy("poll_id", "polled_at").agg(F.count(F.lit(1)).alias("_rows")),
+        [], ["polled_at", "poll_id"], previous=["polled_at"]).withColumnRenamed(
+            "prev_polled_at", "_prev")
     distinct_rows = listing.distinct()
     stats = (distinct_rows.join(polls.select("poll_id", "_prev"), "poll_id")
              .groupBy("poll_id").agg(

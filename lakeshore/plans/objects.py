@@ -199,9 +199,9 @@ def land_uploads(uploads: DataFrame, log: str, store: str | None = None,
 
     ``uploads`` has ``bucket, name, modified, content`` and an ``order``
     column giving the arrival order (unique). Uploads get the next ``seq``
-    values after the log's current maximum, densely, in arrival order; the
-    numbering is the skew-proof global one of ``number_within_groups`` (a
-    range-partitioned sort, no single-task window). Nothing is parsed or
+    values after the log's current maximum, densely, in arrival order, by
+    ``number_within_groups`` over the arrival keys alone (a window for a
+    small drop, a range-partitioned global numbering for a large one). Nothing is parsed or
     validated; zero-byte files and names starting with ``_`` or ``.`` are
     stored like any other. The log is written in files of at most
     ``files_rows`` rows, the batch size of the staging stream. When
@@ -215,7 +215,7 @@ def land_uploads(uploads: DataFrame, log: str, store: str | None = None,
         base = spark.read.parquet(log).agg(F.max("seq")).first()[0] or 0
     # Number only the arrival keys; the bytes join back on the unique key, so
     # the global sort and its checkpoint never carry file contents.
-    positions = number_within_groups(uploads.select(order), [], [order], strategy="range")
+    positions = number_within_groups(uploads.select(order), [], [order])
     landed = (uploads.join(positions, order)
               .select((F.lit(base) + F.col(POSITION)).cast("bigint").alias("seq"),
                       "bucket", "name",
