@@ -41,9 +41,14 @@ def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     All target rows of a re-sent key are removed, however many there were.
     Running it again with the same source gives the same rows. Columns are
     matched by name; the result has the target's column order.
+
+    The anti join needs no distinct keys (repeats cannot change it). With a
+    materialized source both join inputs are plain shuffles, so AQE can
+    broadcast a small source or split a target partition that a hot key
+    makes large.
     """
     columns = target.columns
-    kept = target.join(source.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
+    kept = target.join(source.select(key).where(F.col(key).isNotNull()), key, "left_anti")
     return kept.select(*columns).unionByName(source.select(*columns))
 
 

@@ -119,7 +119,11 @@ def merge_into(target: DataFrame, source: DataFrame, table: str,
     (copy on write), in parallel and without a full sort.
     """
     spark = source.sparkSession
-    merged = upsert(target, source.select(*target.columns), key)
+    # Materialize the source once: it is read twice (keys and rows), and the
+    # lineage stops here if an executor is lost during the rewrite.
+    staged = f"{run_dir(spark, 'merge_source')}/source"
+    source.select(*target.columns).write.parquet(staged)
+    merged = upsert(target, spark.read.parquet(staged), key)
     path = warehouse_replace(merged, table)
     return read_version(spark, path, target.schema, order=target.columns)
 
