@@ -172,10 +172,14 @@ def track_listing(listing: DataFrame, state: DataFrame | None = None) -> tuple[D
 
     Returns ``(marked, new_state)``: ``marked`` has one row per distinct
     (poll_id, bucket, name) with ``polled_at``, ``last_modified`` and
-    ``emitted``; ``new_state`` has rows (bucket, t, name) for the names
-    emitted at each bucket's new T (a bucket with an emission but ... always
-    has at least one row). ``state`` is the state saved by an earlier call;
-    polls in ``listing`` must all come after the polls it covered.
+    ``emitted``; ``new_state`` has one row (bucket, t, name) per name emitted
+    at each bucket's latest T, carrying over buckets without new emissions.
+    ``state`` is the state saved by an earlier call; polls in ``listing``
+    must all come after the polls it covered.
+
+    The running maximum is a window per bucket over the per-poll maxima,
+    one row per poll, so its size follows the number of polls, not of
+    listed objects.
     """
     rows = listing.select("poll_id", "polled_at", "bucket", "name", "last_modified").distinct()
     per_poll = rows.groupBy("bucket", "poll_id", "polled_at").agg(F.max("last_modified").alias("_pmax"))
