@@ -7,6 +7,11 @@ double). Inference stays available for exploration. Quotes inside quoted
 fields are doubled, as standard CSV writers do, and a file whose header
 names the columns in another order than the schema fails instead of
 silently swapping columns.
+
+Quoted fields may hold line breaks, so files are read whole (``multiLine``);
+each file is one task and many files are read in parallel. Pass
+``multiLine="false"`` for very large files known to have none, which lets
+Spark split them.
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ DEFAULT_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "false",
+    "multiLine": "true",
     "encoding": "UTF-8",
 }
 
