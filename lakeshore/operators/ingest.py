@@ -124,16 +124,42 @@ def latest_seq_per_key(log: DataFrame, key: Sequence[str] = OBJECT_KEY) -> DataF
     return log.groupBy(*key).agg(F.max("seq").alias("seq"))
 
 
+def broadcast_rows(spark: SparkSession) -> int:
+    """How many ``seq`` values fit the session's broadcast threshold."""
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return max(int(threshold), 0) // 32
+
+
+def keep_by_seq(log: DataFrame, keep: DataFrame) -> DataFrame:
+    """Rows of ``log`` whose unique ``seq`` is in ``keep``, without moving
+    the log's heavy columns through a shuffle when that can be avoided.
+
+    Broadcasts whichever is smaller and fits the broadcast threshold: the
+    seqs to keep (semi join) or the seqs to drop (anti join; usually few,
+    as most uploads are not superseded). Both sizes are counted first, on
+    the seq column alone. Beyond the threshold it is a shuffle join.
+    """
+    limit = broadcast_rows(log.sparkSession)
+    keep = keep.select("seq")
+    if keep.count() <= limit:
+        return log.join(F.broadcast(keep), "seq", "left_semi")
+    drop = log.select("seq").join(keep, "seq", "left_anti")
+    if drop.count() <= limit:
+        return log.join(F.broadcast(drop), "seq", "left_anti")
+    return log.join(keep, "seq", "left_semi")
+
+
 def stage_replace(log: DataFrame, key: Sequence[str] = OBJECT_KEY) -> DataFrame:
     """The staging view: for each (bucket, name) the upload with the highest seq.
 
     Size and time play no part: a re-upload of identical bytes still wins.
     Winners are found on (bucket, name, seq) only; the full rows, content
-    included, are then picked by a semi-join on the unique ``seq`` (AQE
-    broadcasts the winners when they are small).
+    included, are then picked by ``seq`` with ``keep_by_seq``.
     """
-    winners = latest_seq_per_key(log.select(*key, "seq"), key).select("seq")
-    return log.join(winners, "seq", "left_semi")
+    if log.isStreaming:
+        raise ValueError("stage_replace needs a batch DataFrame")
+    winners = latest_seq_per_key(log.select(*key, "seq"), key)
+    return keep_by_seq(log, winners)
 
 
 def fetch_objects(listed: DataFrame, store: DataFrame, key: Sequence[str] = OBJECT_KEY) -> DataFrame:
@@ -144,7 +170,7 @@ def fetch_objects(listed: DataFrame, store: DataFrame, key: Sequence[str] = OBJE
     """
     keys = listed.select(*key).distinct()
     current = latest_seq_per_key(store.select(*key, "seq").join(keys, list(key), "left_semi"), key)
-    return store.join(current.select("seq"), "seq", "left_semi")
+    return keep_by_seq(store, current)
 
 
 # -- timestamp-tracking listing ------------------------------------------------
