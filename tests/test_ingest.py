@@ -189,3 +189,22 @@ def test_list_objects_and_land_files(spark, tmp_dir):
     assert rows == [(1, "a.csv", b"x,y\n1,2\n"), (2, "sub/b.txt", b"memo")]
     with open(f"{tmp_dir}/store/intake/sub/b.txt", "rb") as fh:
         assert fh.read() == b"memo"
+
+
+@pytest.mark.parametrize("threshold,join", [("10MB", "BroadcastHashJoin [seq"),
+                                            ("320", "LeftAnti"), ("-1", "SortMergeJoin")])
+def test_stage_replace_same_rows_whatever_is_broadcast(spark, small_dir, threshold, join):
+    from lakeshore.operators.ingest import stage_replace
+
+    log = spark.read.parquet(f"{small_dir}/landed_objects.parquet")
+    want = bag(stage_replace(log).collect())
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", threshold)
+        got = stage_replace(log)
+        assert bag(got.collect()) == want
+        assert join in got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
