@@ -1 +1,28 @@
-"""plans"""
+"""The named jobs and reports. Each is ``job(spark, tables_dir) -> DataFrame``."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every job of the package by name, for the command line."""
+    from lakeshore.plans import (
+        exports,
+        hr_cleaning,
+        hr_merge,
+        hr_reports,
+        listings,
+        objects,
+        tabular,
+        uploads,
+    )
+
+    found: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
+    for module in (hr_cleaning, hr_reports, hr_merge, exports, objects, listings, uploads,
+                   tabular):
+        for name in getattr(module, "JOBS", ()):
+            found[name] = getattr(module, name)
+    return found

@@ -412,3 +412,23 @@ def category_variant_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_type_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The type a CSV reader's inference would give each raw column."""
     return infer_csv_types(_hr_raw(spark, tables_dir), HR_COLUMNS)
+
+
+# Jobs of this module that take (spark, tables_dir).
+JOBS = (
+    "hr_csv_etl_load",
+    "count_rows",
+    "trim_all_columns",
+    "fill_defaults",
+    "extract_first_int",
+    "cast_int_columns",
+    "cast_float_columns",
+    "csv_type_inference",
+    "hr_column_profile",
+    "category_variant_report",
+    "raw_vs_clean_predicate_counts",
+    "load_reconciliation",
+    "hr_reject_quarantine",
+    "hr_load_idempotent",
+    "quarantine_summary_by_file",
+)

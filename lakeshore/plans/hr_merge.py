@@ -215,3 +215,14 @@ def hr_warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejected_hr_files(stage_replace(objects)).write.parquet(f"{run}/rejected_files")
     return merge_into(_hr_loaded(spark, tables_dir), staged_latest_enrollees(objects),
                       f"{run}/warehouse")
+
+
+# Jobs of this module that take (spark, tables_dir).
+JOBS = (
+    "hr_latest_per_enrollee",
+    "warehouse_upsert_enrollees",
+    "batch_change_report",
+    "enrollee_change_history",
+    "hr_warehouse_refresh",
+    "enrollee_field_drift",
+)

@@ -247,3 +247,23 @@ def city_index_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("city", "n_values", F.col("min_value").alias("min_index"),
                       F.col("max_value").alias("max_index"), F.col("top_value").alias("top_index"),
                       "top_share")
+
+
+# Jobs of this module that take (spark, tables_dir).
+JOBS = (
+    "female_phd_count",
+    "warehouse_full_scan",
+    "filter_equals",
+    "enrollees_by_city",
+    "approx_distinct_enrollees_by_city",
+    "top_cities",
+    "city_index_conflicts",
+    "experience_distribution",
+    "gender_education_crosstab",
+    "training_hours_stats_by_group",
+    "training_hours_quantiles",
+    "dashboard_chart_counts",
+    "preview_first_rows",
+    "warehouse_dedup",
+    "loaded_female_phd_count",
+)

@@ -250,3 +250,15 @@ def object_flow_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     listing = _listings(spark, tables_dir)
     store = read_table(spark, tables_dir, "landed_objects")
     return run_object_flow(listing, store, f"{work}/flow", f"{work}/staging")
+
+
+# Jobs of this module that take (spark, tables_dir).
+JOBS = (
+    "current_object_catalog",
+    "list_new_objects",
+    "tracked_listing_emissions",
+    "listing_poll_stats",
+    "listing_vs_log_reconcile",
+    "object_flow_batch",
+    "listing_delivery_lag",
+)

@@ -252,3 +252,19 @@ def fetch_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     listing = read_table(spark, tables_dir, "object_listings")
     fetched = ingest.fetch_objects(listing, _landed(spark, tables_dir))
     return fetched.select("bucket", "name", "seq", "size", "content")
+
+
+# Jobs of this module that take (spark, tables_dir).
+JOBS = (
+    "audit_attributes",
+    "stage_replace",
+    "dedup_landed_uploads",
+    "duplicate_content_groups",
+    "bucket_usage_daily",
+    "object_type_summary",
+    "fixed_input_versions",
+    "landed_csv_header_check",
+    "landed_hr_rows_parse",
+    "tabular_csv_scan",
+    "fetch_objects",
+)

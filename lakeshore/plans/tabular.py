@@ -42,3 +42,10 @@ def tabular_class_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("n_distinct"),
         *[(F.sum(F.col(c) * F.col("_n")) / F.sum("_n")).cast("double").alias(f"avg_{c.lower()}")
           for c in ("V1", "V2", "V3", "V4")])
+
+
+# Jobs of this module that take (spark, tables_dir).
+JOBS = (
+    "tabular_dedup",
+    "tabular_class_summary",
+)

@@ -115,3 +115,11 @@ def cross_selection_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_kept"), F.count_if(repeat).alias("n_repeats"),
                  F.coalesce(F.sum(F.when(repeat, F.col("size"))), F.lit(0)).cast("bigint")
                  .alias("repeat_bytes")))
+
+
+# Jobs of this module that take (spark, tables_dir).
+JOBS = (
+    "upload_selection_dedup",
+    "selection_dedup_stats",
+    "cross_selection_repeats",
+)

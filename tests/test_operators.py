@@ -161,3 +161,13 @@ def test_hr_load_job_from_csv_files(spark, tmp_dir):
     with pytest.raises(Exception):
         run_hr_load(spark, f"{tmp_dir}/missing_folder", f"{tmp_dir}/wh3", None, f"{tmp_dir}/work3")
 
+
+
+def test_job_registry_and_command_line(capsys):
+    from lakeshore.__main__ import main
+    from lakeshore.plans import jobs
+
+    registry = jobs()
+    assert "female_phd_count" in registry and all(callable(f) for f in registry.values())
+    assert main(["--list"]) == 0
+    assert "enrollee_change_history" in capsys.readouterr().out
