@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.text import (
@@ -56,11 +56,11 @@ def category_variants(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     per_variant = (melt(df, columns, value="variant").where(F.col("variant").isNotNull())
                    .groupBy("column_name", "variant").agg(F.count(F.lit(1)).alias("n"))
                    .withColumn("canonical", unicode_strip_lower("variant")))
-    multi = (per_variant.groupBy("column_name", "canonical")
-             .agg(F.count(F.lit(1)).alias("_variants")).where(F.col("_variants") >= 2)
-             .drop("_variants"))
-    return per_variant.join(multi, ["column_name", "canonical"], "left_semi").select(
-        "column_name", "variant", "canonical", "n")
+    # One row per distinct raw value remains, so a window over the variants
+    # of each canonical value is small.
+    variants = F.count(F.lit(1)).over(Window.partitionBy("column_name", "canonical"))
+    return (per_variant.withColumn("_variants", variants).where(F.col("_variants") >= 2)
+            .select("column_name", "variant", "canonical", "n"))
 
 
 def infer_csv_types(df: DataFrame, columns: Sequence[str]) -> DataFrame:
