@@ -231,14 +231,16 @@ def land_uploads(uploads: DataFrame, log: str, store: str | None = None,
 def uploads_from_files(spark: SparkSession, src: str, bucket: str) -> DataFrame:
     """The files under ``src`` as uploads into ``bucket``, in path order.
 
-    Read with Spark's ``binaryFile`` source, which skips names starting
-    with ``_`` or ``.``; uploads that must keep such files are passed to
-    ``land_uploads`` as a DataFrame instead.
+    One ``binaryFile`` scan gives names, times and bytes. Spark's file index
+    skips names starting with ``_`` or ``.``; uploads that must keep such
+    files are passed to ``land_uploads`` as a DataFrame instead.
     """
-    listed = ingest.list_objects(spark, src, bucket)
-    content = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(src)
-    return (listed.join(content.select("path", "content"), "path")
-            .select("bucket", "name", "modified", "content", F.col("path").alias("arrival")))
+    root = fs.qualify(spark, src).rstrip("/") + "/"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(src)
+    return files.select(F.lit(bucket).alias("bucket"),
+                        F.expr(f"substring(path, {len(root) + 1})").alias("name"),
+                        F.col("modificationTime").alias("modified"), "content",
+                        F.col("path").alias("arrival"))
 
 
 def land_files(spark: SparkSession, src: str, log: str, bucket: str,
