@@ -1 +1 @@
-"""operators"""
+"""DataFrame -> DataFrame building blocks: cleaning, ingest, merges, profiles, queries."""

@@ -1 +1 @@
-"""sinks"""
+"""Writers: CSV exports, warehouse tables (append, atomic replace), JDBC, object files."""
