@@ -86,6 +86,12 @@ WHERE o.seq IN (SELECT max(l.seq) FROM landed_objects l JOIN k USING (bucket, na
                 GROUP BY l.bucket, l.name)
 """
 
+# Shape rules of the five-integer files: (rule, operands, condition that holds).
+TABULAR_RULES = (
+    ("v1_not_above_v4", ("V1", "V4"), "V1 <= V4"),
+    ("v3_is_250_times_v2", ("V2", "V3"), "V3 = 250 * V2"),
+    ("class_is_1_or_2", ("Class",), "Class IN (1, 2)"),
+)
 
 def _landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "landed_objects")
@@ -228,6 +234,31 @@ def land_uploads(uploads: DataFrame, log: str, store: str | None = None,
     return new_rows
 
 
+def tabular_shape_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check the parsed five-integer uploads against their known shape.
+
+    Per rule: rows whose operands all parsed (``n_checked``), rows breaking
+    the rule (``n_violations``) and rows where an operand is NULL because
+    its field was not an integer (``n_unparsed``). One aggregate pass.
+    """
+    rows = tabular_csv_scan(spark, tables_dir)
+    aggs = []
+    for rule, operands, holds in TABULAR_RULES:
+        parsed = F.lit(True)
+        for c in operands:
+            parsed = parsed & F.col(c).isNotNull()
+        aggs += [F.count_if(parsed).alias(f"{rule}__checked"),
+                 F.count_if(parsed & ~F.expr(holds)).alias(f"{rule}__violations"),
+                 F.count_if(~parsed).alias(f"{rule}__unparsed")]
+    wide = rows.agg(*aggs)
+    return wide.select(F.inline(F.array(*[
+        F.struct(F.lit(rule).alias("rule"),
+                 F.col(f"{rule}__checked").alias("n_checked"),
+                 F.col(f"{rule}__violations").alias("n_violations"),
+                 F.col(f"{rule}__unparsed").alias("n_unparsed"))
+        for rule, _, _ in TABULAR_RULES])))
+
+
 def uploads_from_files(spark: SparkSession, src: str, bucket: str) -> DataFrame:
     """The files under ``src`` as uploads into ``bucket``, in path order.
 
@@ -269,4 +300,5 @@ JOBS = (
     "landed_hr_rows_parse",
     "tabular_csv_scan",
     "fetch_objects",
+    "tabular_shape_checks",
 )

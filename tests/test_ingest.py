@@ -208,3 +208,19 @@ def test_stage_replace_same_rows_whatever_is_broadcast(spark, small_dir, thresho
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_tabular_shape_checks_match_python(spark, small_dir):
+    got = {r.rule: (r.n_checked, r.n_violations, r.n_unparsed)
+           for r in objects.tabular_shape_checks(spark, small_dir).collect()}
+    rows = objects.tabular_csv_scan(spark, small_dir).collect()
+    rules = {
+        "v1_not_above_v4": (("V1", "V4"), lambda r: r.V1 <= r.V4),
+        "v3_is_250_times_v2": (("V2", "V3"), lambda r: r.V3 == 250 * r.V2),
+        "class_is_1_or_2": (("Class",), lambda r: r.Class in (1, 2)),
+    }
+    want = {}
+    for rule, (ops, holds) in rules.items():
+        ok = [r for r in rows if all(r[c] is not None for c in ops)]
+        want[rule] = (len(ok), sum(1 for r in ok if not holds(r)), len(rows) - len(ok))
+    assert got == want
