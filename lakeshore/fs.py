@@ -40,3 +40,9 @@ def data_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     """Names of the data files of a Spark output folder (no ``_``/``.`` files)."""
     return sorted(name for name, is_dir in list_dir(spark, path)
                   if not is_dir and not name.startswith(("_", ".")) and name.endswith(suffix))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file (fails if it exists: markers are never rewritten)."""
+    fs, p = _fs_and_path(spark, path)
+    fs.create(p, False).close()

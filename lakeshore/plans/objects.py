@@ -8,6 +8,9 @@ that need bytes attach them last, by ``seq``.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -216,9 +219,7 @@ def land_uploads(uploads: DataFrame, log: str, store: str | None = None,
     buckets are created when absent. Returns the new log rows.
     """
     spark = uploads.sparkSession
-    base = 0
-    if fs.data_files(spark, log):
-        base = spark.read.parquet(log).agg(F.max("seq")).first()[0] or 0
+    base = log_high_water(spark, log)
     # Number only the arrival keys; the bytes join back on the unique key, so
     # the global sort and its checkpoint never carry file contents.
     positions = number_within_groups(uploads.select(order), [], [order])
@@ -229,6 +230,7 @@ def land_uploads(uploads: DataFrame, log: str, store: str | None = None,
                       "modified", "content"))
     landed.write.mode("append").option("maxRecordsPerFile", files_rows).parquet(log)
     new_rows = spark.read.parquet(log).where(F.col("seq") > base)
+    _mark_high_water(spark, log, new_rows)
     if store is not None:
         put_files(ingest.stage_replace(new_rows), store)
     return new_rows
@@ -280,6 +282,43 @@ def land_files(spark: SparkSession, src: str, log: str, bucket: str,
     return land_uploads(uploads_from_files(spark, src, bucket), log, store)
 
 
+_MARKS = "_seq_marks"  # hidden from Parquet and stream readers by its leading "_"
+
+
+def log_high_water(spark: SparkSession, log: str) -> int:
+    """The largest ``seq`` in the landing log (0 when empty).
+
+    Each landing leaves an empty marker named ``<max seq>-<newest file time
+    in ms>``. The largest marker covers every file up to that time, so only
+    files modified after it (less a margin for clock granularity) are
+    scanned. Without markers the whole seq column is scanned once.
+    """
+    if not fs.data_files(spark, log):
+        return 0
+    marks = [name.split("-") for name, is_dir in fs.list_dir(spark, f"{log}/{_MARKS}")
+             if not is_dir and name.count("-") == 1 and name.replace("-", "").isdigit()]
+    if not marks:
+        return int(spark.read.parquet(log).agg(F.max("seq")).first()[0] or 0)
+    seq, millis = max((int(a), int(b)) for a, b in marks)
+    # The reader takes the time in the session's zone.
+    zone = ZoneInfo(spark.conf.get("spark.sql.session.timeZone"))
+    after = datetime.fromtimestamp(max(millis - 2000, 0) / 1000, tz=timezone.utc).astimezone(zone)
+    newer = (spark.read.option("modifiedAfter", after.strftime("%Y-%m-%dT%H:%M:%S"))
+             .parquet(log).agg(F.max("seq")).first()[0])
+    return max(seq, int(newer or 0))
+
+
+def _mark_high_water(spark: SparkSession, log: str, new_rows: DataFrame) -> None:
+    top = new_rows.agg(F.max("seq").alias("s"),
+                       F.max("_metadata.file_modification_time").alias("t")).first()
+    if top["s"] is None:
+        return
+    millis = int(top["t"].timestamp() * 1000)
+    path = f"{log}/{_MARKS}/{int(top['s'])}-{millis}"
+    if not fs.exists(spark, path):
+        fs.touch(spark, path)
+
+
 def fetch_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current stored object of every listed (bucket, name)."""
     listing = read_table(spark, tables_dir, "object_listings")

@@ -143,3 +143,28 @@ def test_listing_stream_matches_batch_tracking(spark, tmp_dir):
     marked, _ = track_listing(first.unionByName(second))
     want = marked.where("emitted").select("poll_id", "bucket", "name", "last_modified")
     assert bag(emitted_versions(spark, out).collect()) == bag(want.collect())
+
+
+def test_landing_continues_seq_from_markers(spark, tmp_dir):
+    from lakeshore import fs
+    from lakeshore.plans.objects import log_high_water
+
+    log = f"{tmp_dir}/log"
+    assert log_high_water(spark, log) == 0
+    land_uploads(made_up_uploads(spark, 0, 10), log, files_rows=4)
+    assert log_high_water(spark, log) == 12
+    marks = [m for m in os.listdir(f"{log}/_seq_marks") if not m.startswith(".")]
+    assert len(marks) == 1 and marks[0].startswith("12-")
+    land_uploads(made_up_uploads(spark, 50, 5), log, files_rows=4)
+    # A landing that crashed before its marker: its files are still counted.
+    land_uploads(made_up_uploads(spark, 80, 3), log, files_rows=4)
+    newest = max((m for m in os.listdir(f"{log}/_seq_marks") if not m.startswith(".")),
+                 key=lambda m: int(m.split("-")[0]))
+    os.remove(f"{log}/_seq_marks/{newest}")
+    crc = f"{log}/_seq_marks/.{newest}.crc"
+    if os.path.exists(crc):
+        os.remove(crc)
+    assert log_high_water(spark, log) == 12 + 7 + 5
+    seqs = sorted(r.seq for r in spark.read.parquet(log).collect())
+    assert seqs == list(range(1, 25))
+    assert fs.exists(spark, f"{log}/_seq_marks")
