@@ -58,9 +58,12 @@ def parse_int(c: str | Column, type_name: str = "int") -> Column:
 
 
 def parse_float(c: str | Column, type_name: str = "float") -> Column:
-    """Strict text -> float (nearest 32-bit value by default); NULL otherwise."""
+    """Strict text -> float (nearest 32-bit value by default); NULL otherwise,
+    including numbers beyond the type's range (which would be infinite)."""
     c = col_of(c)
-    return F.when(is_decimal_text(c), c.try_cast(type_name))
+    value = c.try_cast(type_name)
+    finite = F.abs(value) < F.lit(float("inf")).cast(type_name)
+    return F.when(is_decimal_text(c) & finite, value)
 
 
 def first_int(c: str | Column) -> Column:
