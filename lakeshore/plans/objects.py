@@ -19,6 +19,7 @@ from lakeshore.functions.time import utc_date
 from lakeshore.operators import ingest
 from lakeshore.operators.ordered import POSITION, number_within_groups
 from lakeshore.sinks.files import put_files
+from lakeshore.operators.clean import HR_COLUMNS
 from lakeshore.sources.landed import check_headers, parse_hr_rows, parse_integer_rows
 from lakeshore.sources.tables import read_table
 
@@ -82,6 +83,30 @@ FROM v
 """
 
 
+_HR_NAMES_SQL = "[" + ", ".join(f"'{c}'" for c in HR_COLUMNS) + "]"
+
+LANDED_CSV_HEADER_CHECK_SQL = rf"""
+WITH h AS (
+  SELECT seq, bucket, name, size,
+    regexp_replace(regexp_replace(split_part(decode(content), chr(10), 1), chr(13) || '$', ''),
+                   '^' || chr(65279), '') AS line
+  FROM landed_objects WHERE lower(name) LIKE '%.csv'),
+n AS (
+  SELECT *, CASE WHEN line = '' THEN []::VARCHAR[] ELSE list_transform(
+    string_split(line, ','), lambda x: regexp_replace(x, '^"(.*)"$', '\1')) END AS names
+  FROM h),
+m AS (
+  SELECT *, list_filter({_HR_NAMES_SQL}, lambda c: NOT list_contains(names, c)) AS missing,
+    list_filter(names, lambda x: NOT list_contains({_HR_NAMES_SQL}, x)) AS extra
+  FROM n)
+SELECT seq, bucket, name,
+  CASE WHEN size = 0 THEN 'empty' WHEN names = {_HR_NAMES_SQL} THEN 'ok'
+       WHEN len(missing) = 12 THEN 'other' WHEN len(missing) > 0 THEN 'missing'
+       WHEN len(extra) > 0 THEN 'extra' ELSE 'reordered' END AS status,
+  missing, extra
+FROM m
+"""
+
 FETCH_OBJECTS_SQL = """
 WITH k AS (SELECT DISTINCT bucket, name FROM object_listings)
 SELECT o.bucket, o.name, o.seq, o.size, o.content FROM landed_objects o

@@ -56,6 +56,7 @@ CASES = [
     (objects.object_type_summary, objects.OBJECT_TYPE_SUMMARY_SQL),
     (objects.fixed_input_versions, objects.FIXED_INPUT_VERSIONS_SQL),
     (objects.fetch_objects, objects.FETCH_OBJECTS_SQL),
+    (objects.landed_csv_header_check, objects.LANDED_CSV_HEADER_CHECK_SQL),
     (listings.current_object_catalog, listings.CURRENT_OBJECT_CATALOG_SQL),
     (listings.list_new_objects, listings.LIST_NEW_OBJECTS_SQL),
     (listings.listing_poll_stats, listings.LISTING_POLL_STATS_SQL),
