@@ -107,6 +107,31 @@ SELECT seq, bucket, name,
 FROM m
 """
 
+_INT_FIELD_SQL = (
+    "CASE WHEN regexp_full_match({v}, '[+-]?[0-9]+') THEN TRY_CAST({v} AS INTEGER) END")
+
+TABULAR_CSV_SCAN_SQL = rf"""
+WITH d AS (SELECT seq, try(decode(content)) AS text FROM landed_objects),
+h AS (
+  SELECT seq, string_split(text, chr(10)) AS lines FROM d
+  WHERE text IS NOT NULL AND list_transform(string_split(
+    regexp_replace(regexp_replace(split_part(text, chr(10), 1), chr(13) || '$', ''),
+                   '^' || chr(65279), ''), ','),
+    lambda x: regexp_replace(x, '^"(.*)"$', '\1')) = ['V1', 'V2', 'V3', 'V4', 'Class']),
+l AS (
+  SELECT seq, regexp_replace(unnest(lines), chr(13) || '$', '') AS line,
+    generate_subscripts(lines, 1) AS line_no FROM h),
+f AS (
+  SELECT seq, line_no, list_transform(string_split(line, ','), lambda x: trim(
+    regexp_replace(trim(x, ' ' || chr(9) || chr(10) || chr(13)), '^"(.*)"$', '\1'),
+    ' ' || chr(9) || chr(10) || chr(13))) AS fs
+  FROM l WHERE line_no > 1 AND trim(line) <> '')
+SELECT seq, CAST(line_no AS BIGINT) AS line_no,
+  {", ".join(_INT_FIELD_SQL.format(v=f"fs[{i + 1}]") + f" AS {c}"
+             for i, c in enumerate(("V1", "V2", "V3", "V4", "Class")))}
+FROM f
+"""
+
 FETCH_OBJECTS_SQL = """
 WITH k AS (SELECT DISTINCT bucket, name FROM object_listings)
 SELECT o.bucket, o.name, o.seq, o.size, o.content FROM landed_objects o
