@@ -132,6 +132,24 @@ SELECT seq, CAST(line_no AS BIGINT) AS line_no,
 FROM f
 """
 
+TABULAR_SHAPE_CHECKS_SQL = f"""
+WITH t AS ({TABULAR_CSV_SCAN_SQL})
+SELECT 'v1_not_above_v4' AS rule,
+  count(*) FILTER (WHERE V1 IS NOT NULL AND V4 IS NOT NULL) AS n_checked,
+  count(*) FILTER (WHERE V1 IS NOT NULL AND V4 IS NOT NULL AND NOT V1 <= V4) AS n_violations,
+  count(*) FILTER (WHERE V1 IS NULL OR V4 IS NULL) AS n_unparsed FROM t
+UNION ALL
+SELECT 'v3_is_250_times_v2',
+  count(*) FILTER (WHERE V2 IS NOT NULL AND V3 IS NOT NULL),
+  count(*) FILTER (WHERE V2 IS NOT NULL AND V3 IS NOT NULL AND NOT V3 = 250 * V2),
+  count(*) FILTER (WHERE V2 IS NULL OR V3 IS NULL) FROM t
+UNION ALL
+SELECT 'class_is_1_or_2',
+  count(*) FILTER (WHERE Class IS NOT NULL),
+  count(*) FILTER (WHERE Class IS NOT NULL AND Class NOT IN (1, 2)),
+  count(*) FILTER (WHERE Class IS NULL) FROM t
+"""
+
 FETCH_OBJECTS_SQL = """
 WITH k AS (SELECT DISTINCT bucket, name FROM object_listings)
 SELECT o.bucket, o.name, o.seq, o.size, o.content FROM landed_objects o
