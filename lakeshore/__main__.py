@@ -10,6 +10,7 @@ lakeshore --list`` prints the job names.
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 
 from lakeshore.plans import jobs
@@ -30,6 +31,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry or not args.tables_dir:
         parser.error(f"unknown job {args.job!r} or missing tables_dir; see --list")
+    logging.basicConfig(level=logging.WARNING, format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("lakeshore").setLevel(logging.INFO)
     from lakeshore.session import build_session
 
     spark = build_session(f"lakeshore-{args.job}", master=args.master)
