@@ -70,7 +70,7 @@ def test_staging_stream_restart_and_replay(spark, tmp_dir):
     assert max(first + second) <= 10 and sum(first) == 42 and sum(second) == 27
     want = stage_replace(spark.read.parquet(log)).select(
         "bucket", "name", "seq", "size", "modified", "content")
-    assert bag(current_staging(spark, staging).collect()) == bag(want.collect())
+    assert bag(current_staging(spark, staging, log).collect()) == bag(want.collect())
     audit = staging_audit(spark, staging)
     assert audit.count() == 4 * spark.read.parquet(log).count()
     with open(f"{tmp_dir}/files/intake/hr_upload.csv", "rb") as fh:
