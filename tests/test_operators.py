@@ -171,3 +171,50 @@ def test_job_registry_and_command_line(capsys):
     assert "female_phd_count" in registry and all(callable(f) for f in registry.values())
     assert main(["--list"]) == 0
     assert "enrollee_change_history" in capsys.readouterr().out
+
+
+def test_infer_csv_types_boundaries(spark):
+    from lakeshore.operators.profile import infer_csv_types
+
+    # Made-up columns: each probes one boundary of the inference rule.
+    cols = {
+        "ints": ["1", "-2", "+3", "", None],
+        "longs": ["1", "2147483648"],
+        "doubles": ["1", "2.5", "1e3"],
+        "padded": [" 12", "3"],
+        "comma": ["0,92"],
+        "huge": ["99999999999999999999"],
+        "empty": ["", None],
+    }
+    width = max(len(v) for v in cols.values())
+    rows = [tuple(cols[c][i] if i < len(cols[c]) else None for c in cols) for i in range(width)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols))
+    got = {r.column_name: r.inferred_type for r in infer_csv_types(df, list(cols)).collect()}
+    assert got == {"ints": "int", "longs": "bigint", "doubles": "double", "padded": "string",
+                   "comma": "string", "huge": "double", "empty": "string"}
+
+
+def test_column_profile_blank_null_distinct(spark):
+    from lakeshore.operators.profile import column_profile
+
+    df = spark.createDataFrame([(" a",), ("a",), ("a ",), ("  ",), (None,), ("Ö\t",)], "c string")
+    r = column_profile(df, ["c"]).first()
+    assert (r.n_rows, r.n_null, r.n_blank, r.n_distinct, r.max_length) == (6, 1, 1, 3, 2)
+
+
+def test_value_conflicts_prevailing_value_ties_to_smaller(spark):
+    from lakeshore.operators.profile import value_conflicts
+
+    df = spark.createDataFrame([("x", 0.5), ("x", 0.7), ("x", 0.7), ("x", 0.5), ("x", None),
+                                ("y", 0.1), ("y", 0.1)], "k string, v float")
+    got = [tuple(r) for r in value_conflicts(df, "k", "v").collect()]
+    assert got == [("x", 2, 0.5, pytest.approx(0.7), 0.5, 0.5)]
+
+
+def test_audit_attributes_pattern(spark):
+    from lakeshore.operators.ingest import audit_attributes
+
+    df = spark.createDataFrame([(1, "b", "n", 3, dt.datetime(2025, 1, 1, tzinfo=UTC))],
+                               "seq long, bucket string, name string, size long, modified timestamp")
+    got = sorted(tuple(r) for r in audit_attributes(df, pattern="s.*|modified").collect())
+    assert got == [(1, "modified", "1735689600000"), (1, "size", "3")]
