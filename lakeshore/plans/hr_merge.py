@@ -196,7 +196,12 @@ def staged_latest_enrollees(objects: DataFrame) -> DataFrame:
     parsed, cleaned, and reduced to the row with the greatest (seq, line_no)
     per enrollee id.
     """
-    rows = parse_hr_rows(stage_replace(objects))
+    return latest_from_staged(stage_replace(objects))
+
+
+def latest_from_staged(staged: DataFrame) -> DataFrame:
+    """As ``staged_latest_enrollees``, for objects already staged."""
+    rows = parse_hr_rows(staged)
     cleaned = clean_hr(rows, keep=("seq", "line_no")).where(F.col("enrollee_id").isNotNull())
     latest = latest_per_key(cleaned, ["enrollee_id"], ["seq", "line_no"],
                             columns=[*VALUE_COLUMNS, "seq", "line_no"])
@@ -211,9 +216,9 @@ def hr_warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder's ``rejected_files``.
     """
     run = run_dir(spark, "hr_warehouse_refresh")
-    objects = read_table(spark, tables_dir, "landed_objects")
-    rejected_hr_files(stage_replace(objects)).write.parquet(f"{run}/rejected_files")
-    return merge_into(_hr_loaded(spark, tables_dir), staged_latest_enrollees(objects),
+    staged = stage_replace(read_table(spark, tables_dir, "landed_objects"))
+    rejected_hr_files(staged).write.parquet(f"{run}/rejected_files")
+    return merge_into(_hr_loaded(spark, tables_dir), latest_from_staged(staged),
                       f"{run}/warehouse")
 
 
