@@ -9,7 +9,6 @@ that need bytes attach them last, by ``seq``.
 from __future__ import annotations
 
 from datetime import datetime, timezone
-from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -368,10 +367,12 @@ def log_high_water(spark: SparkSession, log: str) -> int:
     if not marks:
         return int(spark.read.parquet(log).agg(F.max("seq")).first()[0] or 0)
     seq, millis = max((int(a), int(b)) for a, b in marks)
-    # The reader takes the time in the session's zone.
-    zone = ZoneInfo(spark.conf.get("spark.sql.session.timeZone"))
-    after = datetime.fromtimestamp(max(millis - 2000, 0) / 1000, tz=timezone.utc).astimezone(zone)
-    newer = (spark.read.option("modifiedAfter", after.strftime("%Y-%m-%dT%H:%M:%S"))
+    # Time and zone are both given in UTC: the file filter compares file
+    # times in the zone it is told, whatever the session's zone is. With a
+    # schema, no newer file simply means no rows.
+    after = datetime.fromtimestamp(max(millis - 2000, 0) / 1000, tz=timezone.utc)
+    newer = (spark.read.schema("seq bigint").option("timeZone", "UTC")
+             .option("modifiedAfter", after.strftime("%Y-%m-%dT%H:%M:%S"))
              .parquet(log).agg(F.max("seq")).first()[0])
     return max(seq, int(newer or 0))
 

@@ -168,3 +168,26 @@ def test_landing_continues_seq_from_markers(spark, tmp_dir):
     seqs = sorted(r.seq for r in spark.read.parquet(log).collect())
     assert seqs == list(range(1, 25))
     assert fs.exists(spark, f"{log}/_seq_marks")
+
+
+def test_landing_and_days_do_not_depend_on_session_zone(spark, tmp_dir):
+    from pyspark.sql import functions as F
+
+    from lakeshore.functions.time import utc_date, utc_hour
+    from lakeshore.plans.objects import log_high_water
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        log = f"{tmp_dir}/log"
+        land_uploads(made_up_uploads(spark, 0, 6), log)
+        land_uploads(made_up_uploads(spark, 40, 6), log)
+        assert log_high_water(spark, log) == 16
+        ts = spark.createDataFrame([(dt.datetime(2025, 3, 1, 2, 30, tzinfo=dt.timezone.utc),)],
+                                   "t timestamp")
+        row = ts.select(utc_date("t").alias("d"),
+                        F.unix_micros(utc_hour("t")).alias("h")).first()
+        assert row.d == dt.date(2025, 3, 1)
+        assert row.h == int(dt.datetime(2025, 3, 1, 2, tzinfo=dt.timezone.utc).timestamp() * 1e6)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
