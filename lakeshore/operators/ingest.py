@@ -16,7 +16,7 @@ aggregated.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -85,10 +85,10 @@ def list_new_objects(listing: DataFrame, since: datetime, as_of: datetime,
     ``seen`` (bucket, name, last_modified) are left out. The range filters
     reach the Parquet scan as pushed filters.
     """
-    upper = F.lit(as_of) - F.expr(f"INTERVAL {int(min_age_seconds)} SECONDS")
+    upper = as_of - timedelta(seconds=int(min_age_seconds))  # a literal, so it is pushed
     rows = listing.where((F.col("polled_at") <= F.lit(as_of))
                          & (F.col("last_modified") >= F.lit(since))
-                         & (F.col("last_modified") <= upper))
+                         & (F.col("last_modified") <= F.lit(upper)))
     key = ["bucket", "name", "last_modified"]
     if seen is not None:
         rows = rows.join(seen.select(*key), key, "left_anti")
