@@ -149,6 +149,53 @@ SELECT 'class_is_1_or_2',
   count(*) FILTER (WHERE Class IS NULL) FROM t
 """
 
+def parsed_hr_rows_sql(staged: bool) -> str:
+    """DuckDB SQL: raw HR rows of the .csv uploads (newest per key when ``staged``).
+
+    Records are grouped from lines by quote parity (a line starts a record
+    when the quotes before it are balanced); fields are split by a
+    quoted-or-plain pattern and matched to the header by name.
+    """
+    source = ("SELECT seq, bucket, name, content FROM landed_objects WHERE seq IN "
+              "(SELECT max(seq) FROM landed_objects GROUP BY bucket, name)") if staged else \
+             "SELECT seq, bucket, name, content FROM landed_objects"
+    return rf"""
+WITH t AS (
+  SELECT seq, bucket, name, regexp_replace(try(decode(content)), '^' || chr(65279), '') AS text
+  FROM ({source}) WHERE lower(name) LIKE '%.csv'),
+h AS (
+  SELECT *, CASE WHEN first_line = '' THEN []::VARCHAR[] ELSE list_transform(
+    string_split(first_line, ','), lambda x: regexp_replace(x, '^"(.*)"$', '\1')) END AS hdr
+  FROM (SELECT *, regexp_replace(split_part(text, chr(10), 1), chr(13) || '$', '') AS first_line
+        FROM t WHERE text IS NOT NULL)),
+ok AS (SELECT seq, bucket, name, hdr, string_split(text, chr(10)) AS lines FROM h
+       WHERE list_has_all(hdr, {_HR_NAMES_SQL})),
+l AS (SELECT seq, bucket, name, hdr, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
+      FROM ok),
+c AS (SELECT *, coalesce(sum(length(line) - length(replace(line, '"', ''))) OVER (
+        PARTITION BY seq ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+        AS quotes_before FROM l),
+r AS (SELECT *, sum(CASE WHEN quotes_before % 2 = 0 THEN 1 ELSE 0 END) OVER (
+        PARTITION BY seq ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS rec
+      FROM c),
+recs AS (
+  SELECT seq, bucket, name, hdr, rec, min(line_no) AS start,
+    regexp_replace(string_agg(line, chr(10) ORDER BY line_no), chr(13) || '$', '') AS body
+  FROM r GROUP BY seq, bucket, name, hdr, rec),
+f AS (
+  SELECT seq, bucket, name, hdr, start, list_transform(
+      regexp_extract_all(',' || body, ',("(?:[^"]|"")*"|[^,]*)', 1),
+      lambda v: CASE WHEN v LIKE '"%' AND v LIKE '%"' AND length(v) >= 2
+                     THEN replace(v[2:length(v) - 1], '""', '"') ELSE v END) AS fields
+  FROM recs WHERE start > 1 AND NOT regexp_full_match(body, '\s*'))
+SELECT seq, bucket, name, CAST(start AS BIGINT) AS line_no,
+  {", ".join(f"nullif(fields[list_position(hdr, '{c}')], '') AS {c}" for c in HR_COLUMNS)}
+FROM f
+"""
+
+
+LANDED_HR_ROWS_PARSE_SQL = parsed_hr_rows_sql(staged=True)
+
 FETCH_OBJECTS_SQL = """
 WITH k AS (SELECT DISTINCT bucket, name FROM object_listings)
 SELECT o.bucket, o.name, o.seq, o.size, o.content FROM landed_objects o

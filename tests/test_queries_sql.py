@@ -58,6 +58,8 @@ CASES = [
     (objects.fetch_objects, objects.FETCH_OBJECTS_SQL),
     (objects.landed_csv_header_check, objects.LANDED_CSV_HEADER_CHECK_SQL),
     (objects.tabular_csv_scan, objects.TABULAR_CSV_SCAN_SQL),
+    (objects.landed_hr_rows_parse, objects.LANDED_HR_ROWS_PARSE_SQL),
+    (hr_merge.hr_warehouse_refresh, hr_merge.HR_WAREHOUSE_REFRESH_SQL),
     (objects.tabular_shape_checks, objects.TABULAR_SHAPE_CHECKS_SQL),
     (listings.current_object_catalog, listings.CURRENT_OBJECT_CATALOG_SQL),
     (listings.list_new_objects, listings.LIST_NEW_OBJECTS_SQL),
