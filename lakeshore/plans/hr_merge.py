@@ -16,7 +16,7 @@ from lakeshore.operators.clean import HR_CLEAN_COLUMNS, clean_hr
 from lakeshore.operators.merge import classify_changes, latest_per_key, upsert
 from lakeshore.operators.ordered import POSITION, number_within_groups
 from lakeshore.plans.hr_cleaning import CLEAN_SELECT_SQL, CLEANED_HR_RAW_SQL
-from lakeshore.plans.objects import parsed_hr_rows_sql, rejected_hr_files
+from lakeshore.plans.objects import LANDED_HR_ROWS_PARSE_SQL, rejected_hr_files
 from lakeshore.session import run_dir
 from lakeshore.sinks.warehouse import (
     read_version,
@@ -87,7 +87,7 @@ FROM c GROUP BY column_name
 
 # Staged HR rows, cleaned, latest per enrollee by (seq, line_no), merged into hr_loaded.
 HR_WAREHOUSE_REFRESH_SQL = f"""
-WITH hr_raw AS ({parsed_hr_rows_sql(staged=True)}),
+WITH hr_raw AS ({LANDED_HR_ROWS_PARSE_SQL}),
 c AS ({CLEANED_HR_RAW_SQL}),
 s AS (
   SELECT {CLEAN_SELECT_SQL} FROM c WHERE c_enrollee_id IS NOT NULL

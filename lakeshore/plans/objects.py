@@ -149,7 +149,7 @@ SELECT 'class_is_1_or_2',
   count(*) FILTER (WHERE Class IS NULL) FROM t
 """
 
-def parsed_hr_rows_sql(staged: bool) -> str:
+def _parsed_hr_rows_sql(staged: bool) -> str:
     """DuckDB SQL: raw HR rows of the .csv uploads (newest per key when ``staged``).
 
     Records are grouped from lines by quote parity (a line starts a record
@@ -194,7 +194,11 @@ FROM f
 """
 
 
-LANDED_HR_ROWS_PARSE_SQL = parsed_hr_rows_sql(staged=True)
+# Raw HR rows of the staged .csv uploads (newest per bucket and name).
+LANDED_HR_ROWS_PARSE_SQL = _parsed_hr_rows_sql(staged=True)
+
+# Raw HR rows of every .csv upload in the landing log.
+ALL_LANDED_HR_ROWS_SQL = _parsed_hr_rows_sql(staged=False)
 
 FETCH_OBJECTS_SQL = """
 WITH k AS (SELECT DISTINCT bucket, name FROM object_listings)
