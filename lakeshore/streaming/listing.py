@@ -37,7 +37,7 @@ def track_bucket(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator
     pdf = pd.concat(list(batches), ignore_index=True)
     if state.exists:
         t0, names0 = state.get
-        names0 = set(names0 or ())
+        names0 = set(names0) if names0 is not None else set()
     else:
         t0, names0 = _NONE, set()
     pdf = (pdf.drop_duplicates(["poll_id", "p_us", "name", "lm_us"])
