@@ -10,6 +10,8 @@ Parquet scan.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,11 +19,13 @@ from lakeshore.functions.text import parse_float, trim_blanks, trim_spaces
 from lakeshore.operators.clean import HR_CLEAN_COLUMNS, clean_hr
 from lakeshore.operators.merge import count_copies
 from lakeshore.operators.profile import value_conflicts
-from lakeshore.operators.query import chart_aggregate, count_rows, preview, sql_query
+from lakeshore.operators.query import chart_aggregate, count_rows, preview, schema_text, sql_query
 from lakeshore.operators.query import filter_equals as filter_equals_op
 from lakeshore.plans.hr_cleaning import CLEANED_HR_RAW_SQL
 from lakeshore.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # The documented analytical question: women holding a PhD.
 FEMALE_PHD = {"gender": "Female", "education_level": "Phd"}
 
@@ -194,8 +198,10 @@ def dashboard_chart_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def preview_first_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first five warehouse rows in a repeatable order (a top-k, no full sort)."""
+    """The first five warehouse rows in a repeatable order (a top-k, no full
+    sort); the table's schema is reported to the log."""
     df = _loaded(spark, tables_dir).select(*HR_CLEAN_COLUMNS)
+    log.info("Warehouse schema:\n%s", schema_text(df))
     return preview(df, 5, order_by=list(HR_CLEAN_COLUMNS))
 
 

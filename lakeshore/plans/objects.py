@@ -17,6 +17,7 @@ from lakeshore import fs
 from lakeshore.functions.time import utc_date
 from lakeshore.operators import ingest
 from lakeshore.operators.ordered import POSITION, number_within_groups
+from lakeshore.session import run_dir
 from lakeshore.sinks.files import put_files
 from lakeshore.operators.clean import HR_COLUMNS
 from lakeshore.sources.landed import check_headers, parse_hr_rows, parse_integer_rows
@@ -300,8 +301,14 @@ def landed_csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landed_hr_rows_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw HR rows of the staged CSV files (newest upload per bucket and name)."""
+    """Raw HR rows of the staged CSV files (newest upload per bucket and name).
+
+    Staged ``.csv`` files that cannot be parsed as HR files are recorded,
+    with the reason, in the run folder's ``rejected_files`` table.
+    """
     staged = ingest.stage_replace(_landed(spark, tables_dir))
+    rejected = f"{run_dir(spark, 'landed_hr_rows_parse')}/rejected_files"
+    rejected_hr_files(staged).write.parquet(rejected)
     return parse_hr_rows(staged)
 
 
