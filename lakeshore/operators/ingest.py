@@ -58,9 +58,9 @@ def list_objects(spark: SparkSession, src: str, bucket: str,
                  recursive: bool = True) -> DataFrame:
     """One metadata record per file under ``src``; content is never read.
 
-    ``name`` is the path relative to ``src``. Spark's file index skips names
-    starting with ``_`` or ``.``; the landing log keeps a complete record of
-    uploads.
+    ``name`` is the path relative to ``src``. Spark's ``binaryFile`` source
+    skips zero-byte files and names starting with ``_`` or ``.``; the
+    landing log keeps a complete record of uploads.
     """
     from lakeshore import fs
 

@@ -389,9 +389,9 @@ def tabular_shape_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def uploads_from_files(spark: SparkSession, src: str, bucket: str) -> DataFrame:
     """The files under ``src`` as uploads into ``bucket``, in path order.
 
-    One ``binaryFile`` scan gives names, times and bytes. Spark's file index
-    skips names starting with ``_`` or ``.``; uploads that must keep such
-    files are passed to ``land_uploads`` as a DataFrame instead.
+    One ``binaryFile`` scan gives names, times and bytes. That source skips
+    zero-byte files and names starting with ``_`` or ``.``; uploads that
+    must keep such files are passed to ``land_uploads`` as a DataFrame.
     """
     root = fs.qualify(spark, src).rstrip("/") + "/"
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(src)

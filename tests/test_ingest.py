@@ -179,7 +179,8 @@ def test_list_objects_and_land_files(spark, tmp_dir):
 
     src = f"{tmp_dir}/src"
     os.makedirs(f"{src}/sub")
-    for name, body in [("a.csv", b"x,y\n1,2\n"), ("sub/b.txt", b"memo"), ("_skip.txt", b"z")]:
+    for name, body in [("a.csv", b"x,y\n1,2\n"), ("sub/b.txt", b"memo"), ("_skip.txt", b"z"),
+                       ("empty.txt", b"")]:
         with open(f"{src}/{name}", "wb") as fh:
             fh.write(body)
     listed = {r.name: r.size for r in list_objects(spark, src, "intake").collect()}
