@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.time import epoch_millis_text
+from lakeshore.session import checkpoint_root
 
 OBJECT_KEY = ("bucket", "name")
 LOG_COLUMNS = ("seq", "bucket", "name", "size", "modified", "content")
@@ -139,11 +140,15 @@ def keep_by_seq(log: DataFrame, keep: DataFrame) -> DataFrame:
     as most uploads are not superseded). Both sizes are counted first, on
     the seq column alone. Beyond the threshold it is a shuffle join.
     """
-    limit = broadcast_rows(log.sparkSession)
-    keep = keep.select("seq")
+    spark = log.sparkSession
+    checkpoint_root(spark)  # make sure a checkpoint folder is set
+    limit = broadcast_rows(spark)
+    # Each seq set is computed once: checkpointed (one bigint column), then
+    # counted and joined from the checkpoint.
+    keep = keep.select("seq").checkpoint(eager=True)
     if keep.count() <= limit:
         return log.join(F.broadcast(keep), "seq", "left_semi")
-    drop = log.select("seq").join(keep, "seq", "left_anti")
+    drop = log.select("seq").join(keep, "seq", "left_anti").checkpoint(eager=True)
     if drop.count() <= limit:
         return log.join(F.broadcast(drop), "seq", "left_anti")
     return log.join(keep, "seq", "left_semi")
