@@ -43,8 +43,10 @@ SPLIT = regex.compile(
 LATIN = re.compile("[^\x1c-\x1f\x85²³¹¼½¾\u0250-\U0010ffff]*")
 SPLIT_LATIN = re.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
-# Encoded words that a Python worker keeps for its next texts.
-KEPT_WORDS = 400_000
+# Encoded words that a Python worker keeps for its next texts, and the bytes of
+# text that it splits at once.
+KEPT_WORDS = 150_000
+SPLIT_BYTES = 1 << 20
 NEVER = 1 << 62
 
 
@@ -196,7 +198,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(content.value)
         for batch in batches:
-            for rows in text_slices(batch, "text"):
+            for rows in text_slices(batch, "text", SPLIT_BYTES):
                 packed = encoder.encode(rows.column("text").to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), pa.array([len(p) // 4 for p in packed], pa.int64()),

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshore.llm.tasks import free_name, saved
+from lakeshore.llm.tasks import free_name, saved, sent_if_small
 from lakeshore.sources.tables import read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -82,7 +82,7 @@ def mix_sources(docs: DataFrame, size_col: str, id_col: str = "doc_id",
                  .withColumn("chance", F.greatest(copies - F.col("certain"), F.lit(0.0)))
                  .withColumn("wanted", F.col("chance") * F.col("source_size")))
     same = rows["source"].eqNullSafe(plan["source"])
-    ranked = (rows.join(plan.where("chance > 0"), same).drop(rows["source"])
+    ranked = (rows.join(sent_if_small(plan.where("chance > 0")), same).drop(rows["source"])
               .withColumn("rank", _rank(F.col("chance"), "id", seed))
               .withColumn("cell", F.floor(F.col("rank") * CELLS)).where("size > 0"))
     # The cut lies in one cell of ranks for each source; only its rows are ordered.
@@ -106,7 +106,7 @@ def mix_sources(docs: DataFrame, size_col: str, id_col: str = "doc_id",
     cut = saved(cut.select(F.col("source").alias("cut_source"), "cut",
                            (F.col("cut_wanted") - F.col("taken")).alias("missing")))
     # What is still missing is less than the next document; the one nearest to it ends the sample.
-    rest = ranked.join(cut, ranked["source"].eqNullSafe(cut["cut_source"])).where(
+    rest = ranked.join(sent_if_small(cut), ranked["source"].eqNullSafe(cut["cut_source"])).where(
         "rank > cut and abs(size - missing) < missing")
     last = rest.groupBy("source").agg(F.min(F.struct(
         F.abs(F.col("size") - F.col("missing")), "rank"))["rank"].alias("last"))
@@ -118,7 +118,7 @@ def mix_sources(docs: DataFrame, size_col: str, id_col: str = "doc_id",
     source, certain, chance, edge_rank, last_rank = (F.col(n) for n in names.values())
     rank = _rank(chance, id_col, seed)
     extra = (chance > 0) & ((rank <= edge_rank) | rank.eqNullSafe(last_rank))
-    return (docs.join(final, docs[source_col].eqNullSafe(source), "left")
+    return (docs.join(sent_if_small(final), docs[source_col].eqNullSafe(source), "left")
             .withColumn("copies", certain + F.when(extra, 1).otherwise(0))
             .drop(*names.values()))
 

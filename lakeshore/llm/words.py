@@ -57,11 +57,15 @@ def mix(x: np.ndarray) -> np.ndarray:
 @dataclass
 class Words:
     """Words of several texts in order: ``hashes[bounds[i]:bounds[i + 1]]`` are
-    those of text ``i``; ``prefixes`` has, for each asked length, the hashes of
-    the words' first bytes (shorter words: 0)."""
+    those of text ``i``, at ``starts`` to ``ends`` of the bytes ``raw``;
+    ``prefixes`` has, for each asked length, the hashes of the words' first
+    bytes (shorter words: 0)."""
 
     hashes: np.ndarray
     bounds: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    raw: np.ndarray
     prefixes: list[np.ndarray]
 
 
@@ -95,6 +99,7 @@ def split_words(texts: pa.Array, separators: np.ndarray = SPACED_WORDS,
     starts_text[offsets] = True
     hashes: list[np.ndarray] = []
     begins: list[np.ndarray] = []
+    stops: list[np.ndarray] = []
     heads: list[list[np.ndarray]] = [[] for _ in prefixes]
     at = 0
     while at < len(raw):
@@ -115,6 +120,7 @@ def split_words(texts: pa.Array, separators: np.ndarray = SPACED_WORDS,
                 whole, begin = _long_word(raw[at:stop], prefixes)
                 hashes.append(np.array([whole], dtype=np.uint64))
                 begins.append(np.array([at]))
+                stops.append(np.array([stop]))
                 for head, value in zip(heads, begin, strict=True):
                     head.append(np.array([value], dtype=np.uint64))
                 at = stop
@@ -125,16 +131,17 @@ def split_words(texts: pa.Array, separators: np.ndarray = SPACED_WORDS,
         np.cumsum((part.astype(np.uint64) + np.uint64(1)) * _POW[:len(part)], out=total[1:])
         hashes.append(mix((total[ends] - total[starts]) * _INV[starts]))
         begins.append(starts + at)
+        stops.append(ends + at)
         for head, n in zip(heads, prefixes, strict=True):
             cut = np.minimum(starts + n, len(part))
             value = mix((total[cut] - total[starts]) * _INV[starts])
             head.append(np.where(ends - starts >= n, value, np.uint64(0)))
         at = stop
-    empty = np.zeros(0, dtype=np.uint64)
-    where = np.concatenate(begins) if begins else np.zeros(0, dtype=np.int64)
-    return Words(np.concatenate(hashes) if hashes else empty,
-                 np.searchsorted(where, offsets),
-                 [np.concatenate(h) if h else empty for h in heads])
+    none, nowhere = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+    starts = np.concatenate([nowhere, *begins])
+    return Words(np.concatenate([none, *hashes]), np.searchsorted(starts, offsets), starts,
+                 np.concatenate([nowhere, *stops]), raw,
+                 [np.concatenate([none, *h]) for h in heads])
 
 
 def _word_end(raw: np.ndarray, at: int, starts_text: np.ndarray, separators: np.ndarray) -> int:
