@@ -129,7 +129,7 @@ def _dealt_in_order(docs: DataFrame) -> DataFrame:
     ids = docs.select(place.alias("place"))
     cuts = ids.where("place > double('-infinity')").approxQuantile(
         "place", [i / runs for i in range(1, runs)], 0.1 / runs)
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    splits = sorted({float("-inf"), 0.0, *cuts, float("inf")})
     bucket = Bucketizer(splits=splits, inputCol="place", outputCol="run")
     # One row for each run: a list as long as the number of runs.
     firsts = sorted(tuple(r) for r in bucket.transform(ids).groupBy("run").agg(

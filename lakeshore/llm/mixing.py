@@ -48,10 +48,10 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS,
     left = F.sum("source_size").over(everything) - F.coalesce(F.sum("limit").over(before), F.lit(0.0))
     weights_left = F.sum("weight").over(everything) - F.coalesce(
         F.sum("weight").over(before), F.lit(0.0))
-    level = limited.withColumn("level", left / weights_left)
+    level = limited.withColumns({"level": left / weights_left, "place": F.row_number().over(order)})
     # Below the limit from the first source on whose limit the level doesn't reach.
     first = F.min(F.when(F.col("level") * F.col("weight") <= F.col("limit"),
-                         F.struct(F.col("limit") / F.col("weight"), "level"))).over(everything)
+                         F.struct("place", "level"))).over(everything)
     share = F.coalesce(first["level"] * F.col("weight"), F.col("limit"))
     return level.select("source", "source_size", F.least(share, F.col("limit")).alias("target"))
 
@@ -123,6 +123,16 @@ def mix_sources(docs: DataFrame, size_col: str, id_col: str = "doc_id",
             .drop(*names.values()))
 
 
+def repeat_to_targets(docs: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS,
+                      max_repeats: int = MAX_REPEATS, seed: int = 7) -> DataFrame:
+    """The mixture itself: every row of ``docs`` (with ``doc_id``, ``text`` and
+    ``source``) as often as it is taken, which may be never."""
+    packed = docs.select(F.struct("*").alias("row"), "doc_id", "source",
+                         word_count("text").alias("size"))
+    return (mix_sources(packed, "size", weights=weights, max_repeats=max_repeats, seed=seed)
+            .select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*"))
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words to take from every document so that sources weigh 5, 2, 1 in turn."""
     docs = read_table(spark, tables_dir, "documents")

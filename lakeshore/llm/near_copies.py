@@ -22,10 +22,10 @@ from math import exp, lgamma, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshore.llm.tasks import id_and_text, runs, saved
+from lakeshore.llm.tasks import free_name, id_and_text, runs, saved
 from lakeshore.llm.words import ngrams, per_text, split_words, text_slices
 from lakeshore.sources.tables import read_table
 
@@ -205,19 +205,10 @@ def components(edges: DataFrame) -> DataFrame:
             return roots
 
 
-def near_copies(docs: DataFrame, similar: float = SIMILAR, id_col: str = "doc_id",
-                text_col: str = "text") -> DataFrame:
-    """The group of every row: ``doc_id``, ``group_id`` (smallest id in it),
-    ``links`` (other texts at least ``similar`` to the row's) and ``copies`` (rows
-    with exactly its text, itself included).
-
-    Groups are tied by links, so two texts of one group may be less alike.
-    Texts of fewer than five words are alike only if they have the same words.
-    Null texts count as empty; texts without words have no links, but equal ones
-    are copies. Texts are told apart by a 64-bit hash. A row without id counts
-    only if its whole group has none.
-    """
-    rows = id_and_text(docs, id_col, text_col).withColumn("same", F.xxhash64("text"))
+def grouped_texts(rows: DataFrame, similar: float = SIMILAR) -> DataFrame:
+    """Every distinct text of ``rows`` (``doc_id``, ``text``, and ``same``, the
+    text's hash): ``same``, ``first_id`` (smallest id with it), ``copies``, ``links``,
+    ``group_id``, and ``kept``, true for one text of each group."""
 
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = _FACTORS[:BAND_HASHES, None]
@@ -249,13 +240,45 @@ def near_copies(docs: DataFrame, similar: float = SIMILAR, id_col: str = "doc_id
                  .join(groups.withColumnRenamed("node", "same"), "same", "left")
                  .join(counted, "same", "left")
                  .withColumn("root", F.coalesce("root", "same")))
-    lowest = tied.groupBy("root").agg(F.min("first_id").alias("group_id"))
-    of_text = tied.join(lowest, "root").select(
-        "same", "group_id", F.coalesce("links", F.lit(0)).cast("long").alias("links"), "copies")
-    return rows.select("doc_id", "same").join(of_text, "same").select(
+    first = F.struct(F.isnull("first_id"), "first_id", "same")
+    lowest = tied.groupBy("root").agg(F.min(first).alias("first"))
+    return tied.join(lowest, "root").select(
+        "same", "first_id", "copies", F.coalesce("links", F.lit(0)).cast("long").alias("links"),
+        F.col("first.first_id").alias("group_id"), (F.col("first.same") == F.col("same")).alias("kept"))
+
+
+def near_copies(docs: DataFrame, similar: float = SIMILAR, id_col: str = "doc_id",
+                text_col: str = "text") -> DataFrame:
+    """The group of every row: ``doc_id``, ``group_id`` (smallest id in it),
+    ``links`` (other texts at least ``similar`` to the row's) and ``copies`` (rows
+    with exactly its text, itself included).
+
+    Groups are tied by links, so two texts of one group may be less alike.
+    Texts of fewer than five words are alike only if they have the same words.
+    Null texts count as empty; texts without words have no links, but equal ones
+    are copies. Texts are told apart by a 64-bit hash. A group is named by a null
+    id only if it has no other.
+    """
+    rows = id_and_text(docs, id_col, text_col).withColumn("same", F.xxhash64("text"))
+    return rows.select("doc_id", "same").join(grouped_texts(rows, similar), "same").select(
         "doc_id", "group_id", "links", "copies")
 
 
+def one_of_each_group(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
+    """``docs`` (with ``doc_id`` and ``text``) without near copies: of each group the
+    row with the smallest id stays. Rows that repeat an id and its text are copies."""
+    rows = id_and_text(docs, "doc_id", "text").withColumn("same", F.xxhash64("text"))
+    kept = grouped_texts(rows, similar).where("kept").select(
+        F.xxhash64("same", "first_id").alias("kept_row"))
+    row, nth = free_name(docs, "kept_row"), free_name(docs, "nth")
+    own = docs.withColumn(row, F.xxhash64(
+        F.xxhash64(F.coalesce("text", F.lit(""))), F.col("doc_id").cast("long")))
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    order = Window.partitionBy(row).orderBy(F.xxhash64(*others, F.lit(0)))
+    return (own.join(kept.withColumnRenamed("kept_row", row), row)
+            .withColumn(nth, F.row_number().over(order)).where(F.col(nth) == 1).drop(row, nth))
+
+
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near copies among all documents."""
     return near_copies(read_table(spark, tables_dir, "documents"))
