@@ -1,6 +1,12 @@
-"""Run one job from the command line.
+"""Run one job, or load HR CSV files, from the command line.
 
     python -m lakeshore <job> <tables_dir> [--out PATH] [--show N] [--master URL]
+    python -m lakeshore load FILE... --table PATH --export DIR --quarantine PATH
+
+``load`` cleans the files, writes bad values to the quarantine table and the
+cleaned rows to one CSV file, appends them to the warehouse table and prints a
+line per file. Any failed step ends it with an error, before anything is
+appended.
 
 Without ``--out`` the first rows are shown; with it the result is written as
 Parquet to a new folder ``PATH`` (which must not exist). ``python -m
@@ -16,7 +22,32 @@ import sys
 from lakeshore.plans import jobs
 
 
+def load(argv: list[str]) -> int:
+    """Load CSV files into a warehouse table; see the module's description."""
+    parser = argparse.ArgumentParser(prog="lakeshore load", description=load.__doc__)
+    parser.add_argument("files", nargs="+")
+    parser.add_argument("--table", required=True)
+    parser.add_argument("--export", required=True)
+    parser.add_argument("--quarantine", required=True)
+    parser.add_argument("--master")
+    args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.WARNING, format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger("lakeshore").setLevel(logging.INFO)
+    from lakeshore.plans.hr_cleaning import hr_file_objects, load_hr_files
+    from lakeshore.session import build_session, run_dir
+
+    spark = build_session("lakeshore-load", master=args.master)
+    report = load_hr_files(hr_file_objects(spark, args.files), args.table, args.export,
+                           args.quarantine, run_dir(spark, "load"))
+    for row in report.orderBy("name").toLocalIterator():
+        print(f"{row.name}\t{row.status}\t{row.n_rows} rows\t{row.n_bad} bad values")
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["load"]:
+        return load(argv[1:])
     parser = argparse.ArgumentParser(prog="lakeshore", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")

@@ -7,6 +7,8 @@ code works for local folders, HDFS and object stores.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -46,3 +48,37 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file (fails if it exists: markers are never rewritten)."""
     fs, p = _fs_and_path(spark, path)
     fs.create(p, False).close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, replacing one of that name."""
+    fs, p = _fs_and_path(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def replace_file(spark: SparkSession, new: str, target: str) -> None:
+    """Move the file ``new`` to ``target`` in one step, over a file already there."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        jvm.org.apache.hadoop.fs.Path(qualify(spark, new)).toUri(), conf)
+    option = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    context.rename(jvm.org.apache.hadoop.fs.Path(qualify(spark, new)),
+                   jvm.org.apache.hadoop.fs.Path(qualify(spark, target)), options)
+
+
+class OwnFolder:
+    """A new folder under ``parent`` for one step of a job, gone after the ``with`` block."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.spark, self.path = spark, f"{parent}/_made-{uuid.uuid4().hex}"
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_: object) -> None:
+        fs, p = _fs_and_path(self.spark, self.path)
+        fs.delete(p, True)

@@ -21,8 +21,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# ``\z`` is the very end; ``$`` would also match before a final line break.
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 FIRST_DIGITS_PATTERN = r"([0-9]+)"
 # Space, tab, carriage return and line feed: what a lenient reader strips.
 LOOSE_BLANKS = " \t\r\n"

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.time import epoch_millis_text
 from lakeshore.session import checkpoint_root
+from lakeshore.sinks.files import list_files
 
 OBJECT_KEY = ("bucket", "name")
 LOG_COLUMNS = ("seq", "bucket", "name", "size", "modified", "content")
@@ -55,26 +56,17 @@ def dedup_manifest(existing: DataFrame, incoming: DataFrame,
             .select("_w.*").drop("_side"))
 
 
-def list_objects(spark: SparkSession, src: str, bucket: str,
-                 recursive: bool = True) -> DataFrame:
+def list_objects(spark: SparkSession, src: str, bucket: str) -> DataFrame:
     """One metadata record per file under ``src``; content is never read.
 
-    ``name`` is the path relative to ``src``. Spark's ``binaryFile`` source
-    skips zero-byte files and names starting with ``_`` or ``.``; the
-    landing log keeps a complete record of uploads.
+    ``name`` is the path relative to ``src``. Empty files and names starting
+    with ``_`` or ``.`` are objects like any other.
     """
-    from lakeshore import fs
-
-    root = fs.qualify(spark, src).rstrip("/") + "/"
-    df = (spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
-          .load(src))
-    return df.select(
-        F.lit(bucket).alias("bucket"),
-        F.expr(f"substring(path, {len(root) + 1})").alias("name"),
-        F.col("length").alias("size"),
-        F.col("modificationTime").alias("modified"),
-        F.col("path"),
-    )
+    root = src.rstrip("/")
+    name = F.concat_ws("/", F.nullif("folder", F.lit("")), "path")
+    return list_files(spark, root).select(
+        F.lit(bucket).alias("bucket"), name.alias("name"), "size", "modified",
+        F.concat(F.lit(root + "/"), name).alias("path"))
 
 
 def list_new_objects(listing: DataFrame, since: datetime, as_of: datetime,

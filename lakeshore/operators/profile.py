@@ -39,12 +39,17 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     per_value = long.groupBy("column_name", "_t").agg(
         F.count(F.lit(1)).alias("_n"),
         F.max(F.char_length("value")).alias("_len"))
-    return per_value.groupBy("column_name").agg(
+    found = per_value.groupBy("column_name").agg(
         F.sum("_n").cast("bigint").alias("n_rows"),
         F.sum(F.when(F.col("_t").isNull(), F.col("_n")).otherwise(0)).cast("bigint").alias("n_null"),
         F.sum(F.when(F.col("_t") == "", F.col("_n")).otherwise(0)).cast("bigint").alias("n_blank"),
         F.count("_t").cast("bigint").alias("n_distinct"),
         F.max("_len").cast("int").alias("max_length"))
+    # Start from the names: an empty table has columns too.
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    counts = ("n_rows", "n_null", "n_blank", "n_distinct")
+    return names.join(found, "column_name", "left").select(
+        "column_name", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts], "max_length")
 
 
 def category_variants(df: DataFrame, columns: Sequence[str]) -> DataFrame:

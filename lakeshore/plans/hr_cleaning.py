@@ -12,10 +12,12 @@ like the tables; the tests compare both engines.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore import fs
 from lakeshore.functions.text import parse_float, parse_int, trim_blanks, trim_spaces
 from lakeshore.operators import clean
 from lakeshore.operators.clean import HR_CLEAN_COLUMNS, HR_COLUMNS, HR_DEFAULTS, clean_hr
@@ -24,8 +26,10 @@ from lakeshore.operators.query import count_rows as count_rows_op
 from lakeshore.operators.query import schema_text
 from lakeshore.session import run_dir
 from lakeshore.sinks.csv import csv_compact
-from lakeshore.sinks.warehouse import current_version_path, read_warehouse, warehouse_append
+from lakeshore.sinks.files import with_content
+from lakeshore.sinks.warehouse import read_warehouse, warehouse_append
 from lakeshore.sources.csv import csv_scan
+from lakeshore.sources.landed import has_all_columns, parse_hr_rows, with_header
 from lakeshore.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -220,9 +224,9 @@ def count_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- the load ------------------------------------------------------------------
 
 
-def run_hr_load(spark: SparkSession, source: DataFrame | str, warehouse: str,
+def run_hr_load(spark: SparkSession, source: DataFrame | str, warehouse: str | None,
                 export: str | None, work: str) -> DataFrame:
-    """Read, clean, append to the warehouse, export one CSV file.
+    """Read, clean, export one CSV file, append to the warehouse.
 
     ``source`` is a folder of staged CSV files (read with headers, all text)
     or a DataFrame already read. An input lacking one of the twelve HR
@@ -230,7 +234,8 @@ def run_hr_load(spark: SparkSession, source: DataFrame | str, warehouse: str,
     written once to ``work`` (one pass over the input, which also cuts the
     lineage); the warehouse append and the export both read that batch.
     Any read, write or export error propagates: a failed load is never
-    reported as a success. Returns the cleaned batch.
+    reported as a success. Without ``warehouse`` nothing is appended. Returns the
+    cleaned batch.
     """
     raw = csv_scan(spark, source) if isinstance(source, str) else source
     clean.require_columns(raw, HR_COLUMNS, "HR input")
@@ -247,12 +252,50 @@ def run_hr_load(spark: SparkSession, source: DataFrame | str, warehouse: str,
     batch = spark.read.parquet(batch_path)
     log.info("Cleaned schema:\n%s", schema_text(batch))
     log.info("Cleaned, first rows: %s", batch.limit(5).collect())
-    warehouse_append(batch, warehouse)
     if export:
         csv_compact(batch, export, files=1)
+    # Last, so that a run that fails before can be started again as it is.
+    if warehouse:
+        warehouse_append(batch, warehouse)
     return batch
 
 
+def hr_file_objects(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """CSV files at ``paths`` as objects for ``load_hr_files``; tasks read them."""
+    files = spark.createDataFrame([(i, "", p) for i, p in enumerate(paths)],
+                                  "seq bigint, bucket string, name string")
+    return with_content(files.repartition("seq"), "name")
+
+
+def load_hr_files(objects: DataFrame, warehouse: str, export: str | None, quarantine: str,
+                  work: str) -> DataFrame:
+    """Load HR CSV files into a warehouse table and report on each file.
+
+    ``objects`` has ``seq, bucket, name, content``, a row for each file.
+    Files are parsed by their own headers; one that lacks a column is rejected
+    and doesn't stop the others. Rows are written once to ``work``. Bad values
+    go to the table ``quarantine``, then the cleaned rows are exported as one CSV
+    file, and appended last: if anything fails before, the warehouse is as it
+    was. Returns ``bucket, name, status, n_rows, n_bad``.
+    """
+    spark = objects.sparkSession
+    file = ("seq", "bucket", "name")
+    objects = objects.select("seq", "bucket", "name", "content")
+    parse_hr_rows(objects).write.mode("errorifexists").parquet(f"{work}/parsed")
+    raw = spark.read.parquet(f"{work}/parsed")
+    batch = run_hr_load(spark, raw, None, export, work)
+    warehouse_append(quarantine_records(raw, keep=(*file, "line_no")), quarantine)
+    warehouse_append(batch, warehouse)
+    rows = raw.groupBy(*file).agg(F.count(F.lit(1)).alias("n_rows"))
+    bad = quarantine_records(raw, keep=file).groupBy(*file).agg(F.count(F.lit(1)).alias("n_bad"))
+    named = with_header(objects.select(*file, "content"))
+    loaded = F.when(has_all_columns(), "loaded").otherwise("rejected")
+    return (named.select(*file, loaded.alias("status"))
+            .join(rows, list(file), "left").join(bad, list(file), "left")
+            .select("bucket", "name", "status", *[F.coalesce(c, F.lit(0)).alias(c)
+                                                  for c in ("n_rows", "n_bad")]))
+
+
 def hr_csv_etl_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the staged HR rows and append them to a new warehouse table.
 
@@ -274,35 +317,38 @@ def hr_load_idempotent(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _hr_raw(spark, tables_dir)
     load_file_versions(raw, table)
     load_file_versions(raw, table)
-    return read_warehouse(spark, table)
+    return read_loads(spark, table)
+
+
+_LOAD, _DONE = "load-", "_LOADED"
 
 
-def loaded_file_versions(spark: SparkSession, table: str) -> DataFrame | None:
-    """(source_file, file_modified) of every file version in a records table."""
-    if current_version_path(spark, table) is None:
-        return None
-    return read_warehouse(spark, table).select("source_file", "file_modified").distinct()
+def read_loads(spark: SparkSession, table: str, part: str = "records") -> DataFrame | None:
+    """The ``records`` of all finished loads of ``table``, or the file ``versions``
+    they loaded; None before the first."""
+    done = [f"{table}/{name}/{part}" for name, is_dir in fs.list_dir(spark, table)
+            if is_dir and name.startswith(_LOAD) and fs.exists(spark, f"{table}/{name}/{_DONE}")]
+    return spark.read.parquet(*sorted(done)) if done else None
 
 
 def load_file_versions(raw: DataFrame, table: str) -> DataFrame:
-    """Append the cleaned records of file versions not yet in ``table``.
+    """Add the cleaned records of file versions not yet in ``table``.
 
-    The records table itself says which versions are loaded, so a version is
-    either fully in it (its append committed) or not at all, and a rerun or
-    a replayed staging of the same version adds nothing. Copies of one
-    (file, time, line) collapse to one record. The loaded versions are also
-    appended to ``<table>_versions`` for reporting. Returns the new records.
+    A load writes its records and its file versions to a folder of its own
+    and marks it when both are complete. Only marked loads are read, so one
+    that broke off counts for nothing and its rerun loads everything again.
+    Copies of one (file, time, line) collapse to one record. Returns the new
+    records.
     """
     spark = raw.sparkSession
-    records, versions = load_new_file_versions(raw, loaded_file_versions(spark, table))
-    staged = f"{run_dir(spark, 'load_file_versions')}/records"
-    records.write.parquet(staged)
-    new = spark.read.parquet(staged)
-    if new.take(1):
-        warehouse_append(new, table)
-        warehouse_append(versions.withColumn("loaded_at", F.current_timestamp()),
-                         f"{table}_versions")
-    return new
+    records, versions = load_new_file_versions(raw, read_loads(spark, table, "versions"))
+    numbers = [int(name[len(_LOAD):]) for name, _ in fs.list_dir(spark, table)
+               if name.startswith(_LOAD)]
+    folder = f"{table}/{_LOAD}{max(numbers, default=0) + 1:06d}"
+    records.write.parquet(f"{folder}/records")
+    versions.withColumn("loaded_at", F.current_timestamp()).write.parquet(f"{folder}/versions")
+    fs.touch(spark, f"{folder}/{_DONE}")
+    return spark.read.parquet(f"{folder}/records")
 
 
 def load_new_file_versions(raw: DataFrame, loaded_versions: DataFrame | None) -> tuple[DataFrame, DataFrame]:
@@ -314,6 +360,7 @@ def load_new_file_versions(raw: DataFrame, loaded_versions: DataFrame | None) ->
     """
     versions = raw.select("source_file", "file_modified").distinct()
     if loaded_versions is not None:
+        loaded_versions = loaded_versions.select("source_file", "file_modified")
         raw = raw.join(loaded_versions, ["source_file", "file_modified"], "left_anti")
         versions = versions.join(loaded_versions, ["source_file", "file_modified"], "left_anti")
     return clean_hr(raw, keep=META).distinct(), versions
@@ -336,8 +383,8 @@ def quarantine_summary_by_file(spark: SparkSession, tables_dir: str) -> DataFram
         F.count_distinct("raw_value").alias("n_distinct_values"))
 
 
-def quarantine_records(raw: DataFrame) -> DataFrame:
-    """Bad fields of raw HR rows as (meta..., column_name, reason, raw_value).
+def quarantine_records(raw: DataFrame, keep: Sequence[str] = META) -> DataFrame:
+    """Bad fields of raw HR rows as (keep..., column_name, reason, raw_value).
 
     Built as an array of candidate records per row and exploded, so it is a
     single pass; the good fields of the same rows still load (they convert
@@ -360,9 +407,9 @@ def quarantine_records(raw: DataFrame) -> DataFrame:
     ]
     records = F.array(*[F.struct(F.lit(name).alias("column_name"), reason.alias("reason"),
                                  F.col(name).alias("raw_value")) for name, reason in checks])
-    return (raw.select(*META, F.explode(records).alias("r"))
+    return (raw.select(*keep, F.explode(records).alias("r"))
             .where(F.col("r.reason").isNotNull())
-            .select(*META, "r.column_name", "r.reason", "r.raw_value"))
+            .select(*keep, "r.column_name", "r.reason", "r.raw_value"))
 
 
 # -- input checks ----------------------------------------------------------------

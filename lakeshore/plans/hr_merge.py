@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators.clean import HR_CLEAN_COLUMNS, clean_hr
 from lakeshore.operators.merge import classify_changes, latest_per_key, upsert
+from lakeshore.operators.profile import melt
 from lakeshore.operators.ordered import POSITION, number_within_groups
 from lakeshore.plans.hr_cleaning import CLEAN_SELECT_SQL, CLEANED_HR_RAW_SQL
 from lakeshore.plans.objects import LANDED_HR_ROWS_PARSE_SQL, rejected_hr_files
 from lakeshore.session import run_dir
 from lakeshore.sinks.warehouse import (
+    load_history,
     read_version,
     read_warehouse,
+    record_write,
+    warehouse_append,
     warehouse_replace,
 )
 from lakeshore.operators.ingest import stage_replace
@@ -158,6 +162,53 @@ def warehouse_upsert_enrollees(spark: SparkSession, tables_dir: str) -> DataFram
     return merge_into(_hr_loaded(spark, tables_dir), source, table)
 
 
+# Versions one to three of the table that warehouse_load_history writes.
+WAREHOUSE_LOAD_HISTORY_SQL = f"""
+WITH c AS ({CLEANED_HR_RAW_SQL}),
+ids AS (SELECT DISTINCT c_enrollee_id AS id FROM c WHERE c_enrollee_id IS NOT NULL),
+n AS (SELECT (SELECT count(*) FROM hr_loaded) AS loaded, (SELECT count(*) FROM hr_raw) AS raw,
+  (SELECT count(*) FROM ids) AS added,
+  (SELECT count(*) FROM hr_loaded WHERE enrollee_id IN (SELECT id FROM ids))
+    + (SELECT count(*) FROM c WHERE c_enrollee_id IS NOT NULL) AS removed)
+SELECT CAST(1 AS BIGINT) AS version_no, 'load' AS operation, loaded AS rows_added,
+  CAST(0 AS BIGINT) AS rows_removed, loaded AS n_rows FROM n
+UNION ALL SELECT 2, 'load', raw, 0, loaded + raw FROM n
+UNION ALL SELECT 3, 'merge', added, removed, loaded + raw + added - removed FROM n
+"""
+
+
+def warehouse_load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each version of a warehouse table was written and what it changed:
+    the loaded rows, the cleaned raw rows, then a merge of the latest records."""
+    table = f"{run_dir(spark, 'warehouse_load_history')}/warehouse"
+    for rows in (_hr_loaded(spark, tables_dir), clean_hr(_raw(spark, tables_dir))):
+        warehouse_append(rows, table)
+        record_write(spark, table, "load")
+    source = latest_enrollees(_raw(spark, tables_dir)).select(*HR_CLEAN_COLUMNS)
+    merge_into_warehouse(source, table)
+    record_write(spark, table, "merge", rows_added=source.count())
+    return load_history(spark, table)
+
+
+NEW_CATEGORY_COLUMNS = ("city", "gender", "enrolled_university", "education_level", "major_discipline",
+                        "experience", "company_size", "company_type", "last_new_job")
+
+NEW_CATEGORY_VALUES_SQL = (
+    f"WITH c AS ({CLEANED_HR_RAW_SQL}) SELECT * FROM (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, c_{c} AS value, count(*) AS n_rows FROM c "
+        f"WHERE c_{c} IS NOT NULL AND c_{c} NOT IN (SELECT {c} FROM hr_loaded WHERE {c} IS NOT NULL) "
+        "GROUP BY 2" for c in NEW_CATEGORY_COLUMNS) + ")")
+
+
+def new_category_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category values of the cleaned batch that the warehouse doesn't have yet
+    in the same column, with their rows in the batch."""
+    batch = melt(clean_hr(_raw(spark, tables_dir)), NEW_CATEGORY_COLUMNS).where("value is not null")
+    known = melt(_hr_loaded(spark, tables_dir), NEW_CATEGORY_COLUMNS).distinct()
+    found = batch.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_rows"))
+    return found.join(known, ["column_name", "value"], "left_anti")
+
+
 def batch_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """new / unchanged / changed for every enrollee of the batch, against hr_loaded."""
     batch = latest_enrollees(_raw(spark, tables_dir)).select(*HR_CLEAN_COLUMNS)
@@ -243,4 +294,6 @@ JOBS = (
     "enrollee_change_history",
     "hr_warehouse_refresh",
     "enrollee_field_drift",
+    "warehouse_load_history",
+    "new_category_values",
 )

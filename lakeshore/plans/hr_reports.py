@@ -220,16 +220,17 @@ def enrollees_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_enrollees_by_city(spark: SparkSession, tables_dir: str,
-                                      rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct enrollees per city (HyperLogLog++), exact row counts.
+                                      log2_cells: int = 13) -> DataFrame:
+    """Estimated distinct enrollees per city (HyperLogLog), exact row counts.
 
-    The sketch is a fixed-size register array merged across tasks, so the
-    cost does not grow with the number of enrollees; ``rsd`` = 1 % keeps the
-    estimate well inside 5 %.
+    One small binary sketch per city and task is merged, so the cost does not
+    grow with the number of enrollees. 2**13 cells have a standard error of
+    about 1 %, well inside 5 %, and count small cities exactly.
     """
     cleaned = clean_hr(_raw(spark, tables_dir))
+    sketch = F.hll_sketch_agg("enrollee_id", F.lit(log2_cells))
     return cleaned.groupBy("city").agg(
-        F.approx_count_distinct("enrollee_id", rsd).alias("approx_enrollees"),
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).alias("approx_enrollees"),
         F.count(F.lit(1)).alias("n_rows"))
 
 

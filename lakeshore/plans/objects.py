@@ -18,7 +18,7 @@ from lakeshore.functions.time import utc_date
 from lakeshore.operators import ingest
 from lakeshore.operators.ordered import POSITION, number_within_groups
 from lakeshore.session import run_dir
-from lakeshore.sinks.files import put_files
+from lakeshore.sinks.files import put_files, with_content
 from lakeshore.operators.clean import HR_COLUMNS
 from lakeshore.sources.landed import check_headers, parse_hr_rows, parse_integer_rows
 from lakeshore.sources.tables import read_table
@@ -284,7 +284,8 @@ def fixed_input_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     versions = (_landed(spark, tables_dir).where(F.col("name") == FIXED_INPUT_NAME)
                 .select("seq", "bucket", "size", "modified",
                         F.sha2("content", 256).alias("digest")))
-    numbered = number_within_groups(versions, ["bucket"], ["seq"], previous=["digest", "size"])
+    numbered = number_within_groups(versions, ["bucket"], ["seq"], previous=["digest", "size"],
+                                    by="range")
     current = ingest.latest_seq_per_key(versions.select("bucket", "seq"), ["bucket"])
     changed = ((F.col(POSITION) == 1) | ~F.col("digest").eqNullSafe(F.col("prev_digest"))
                | ~F.col("size").eqNullSafe(F.col("prev_size")))
@@ -331,31 +332,31 @@ def land_uploads(uploads: DataFrame, log: str, store: str | None = None,
                  order: str = "arrival", files_rows: int = 100) -> DataFrame:
     """Store uploads unchanged and append one landing-log row per upload.
 
-    ``uploads`` has ``bucket, name, modified, content`` and an ``order``
-    column giving the arrival order (unique). Uploads get the next ``seq``
-    values after the log's current maximum, densely, in arrival order, by
-    ``number_within_groups`` over the arrival keys alone (a window for a
-    small drop, a range-partitioned global numbering for a large one). Nothing is parsed or
-    validated; zero-byte files and names starting with ``_`` or ``.`` are
-    stored like any other. The log is written in files of at most
-    ``files_rows`` rows, the batch size of the staging stream. When
-    ``store`` is given, the newest upload of each (bucket, name) in the
-    drop is written to ``store/bucket/name``, replacing an older object;
-    buckets are created when absent. Returns the new log rows.
+    ``uploads`` has ``bucket, name, modified, content``. A ``seq`` given with
+    them is kept; it must be unique and above those in the log. Without one,
+    uploads get the next values after the log's largest, densely, in the order
+    of the unique column ``order``. Nothing is parsed or validated; zero-byte
+    files and names starting with ``_`` or ``.`` are stored like any other. The
+    log is written in order of ``seq``, in files of at most ``files_rows`` rows,
+    the batch size of the staging stream. When ``store`` is given, the newest
+    upload of each (bucket, name) in the drop is stored there, replacing an
+    older object; buckets are created when absent. Returns the new log rows.
     """
     spark = uploads.sparkSession
     base = log_high_water(spark, log)
-    # Number only the arrival keys; the bytes join back on the unique key, so
-    # the global sort and its checkpoint never carry file contents.
-    positions = number_within_groups(uploads.select(order), [], [order])
-    landed = (uploads.join(positions, order)
-              .select((F.lit(base) + F.col(POSITION)).cast("bigint").alias("seq"),
-                      "bucket", "name",
-                      F.octet_length("content").cast("bigint").alias("size"),
-                      "modified", "content"))
-    landed.write.mode("append").option("maxRecordsPerFile", files_rows).parquet(log)
+    if "seq" in uploads.columns:
+        landed = uploads
+    else:
+        # Number only the arrival keys; the bytes join back on the unique key, so
+        # the global sort and its checkpoint never carry file contents.
+        positions = number_within_groups(uploads.select(order), [], [order], by="range")
+        landed = uploads.join(positions, order).withColumn("seq", F.lit(base) + F.col(POSITION))
+    landed = landed.select(F.col("seq").cast("bigint").alias("seq"), "bucket", "name",
+                           F.octet_length("content").cast("bigint").alias("size"),
+                           "modified", "content")
+    (landed.repartitionByRange("seq").sortWithinPartitions("seq")
+     .write.mode("append").option("maxRecordsPerFile", files_rows).parquet(log))
     new_rows = spark.read.parquet(log).where(F.col("seq") > base)
-    _mark_high_water(spark, log, new_rows)
     if store is not None:
         put_files(ingest.stage_replace(new_rows), store)
     return new_rows
@@ -386,19 +387,39 @@ def tabular_shape_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
         for rule, _, _ in TABULAR_RULES])))
 
 
-def uploads_from_files(spark: SparkSession, src: str, bucket: str) -> DataFrame:
-    """The files under ``src`` as uploads into ``bucket``, in path order.
+STAGING_BACKLOG_BY_BUCKET_SQL = """
+WITH w AS (
+  SELECT l.* FROM landed_objects l WHERE NOT EXISTS (
+    SELECT 1 FROM staging_copies s
+    WHERE s.bucket = l.bucket AND s.name = l.name AND s.seq >= l.seq))
+SELECT b.bucket, count(w.seq) AS n_waiting, min(w.seq) AS oldest_seq,
+  arg_min(w.name, w.seq) AS oldest_name, arg_min(w.modified, w.seq) AS oldest_modified
+FROM (SELECT DISTINCT bucket FROM landed_objects) b LEFT JOIN w ON w.bucket = b.bucket GROUP BY b.bucket
+"""
+
 
-    One ``binaryFile`` scan gives names, times and bytes. That source skips
-    zero-byte files and names starting with ``_`` or ``.``; uploads that
-    must keep such files are passed to ``land_uploads`` as a DataFrame.
+def staging_backlog_by_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bucket, the uploads that staging has not caught up with, and the oldest.
+
+    An upload waits until it or a newer one of its name has been copied.
     """
-    root = fs.qualify(spark, src).rstrip("/") + "/"
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(src)
-    return files.select(F.lit(bucket).alias("bucket"),
-                        F.expr(f"substring(path, {len(root) + 1})").alias("name"),
-                        F.col("modificationTime").alias("modified"), "content",
-                        F.col("path").alias("arrival"))
+    copied = ingest.latest_seq_per_key(read_table(spark, tables_dir, "staging_copies")).withColumnRenamed(
+        "seq", "copied_seq")
+    uploads = _landed(spark, tables_dir).select("seq", "bucket", "name", "modified")
+    waits = F.col("copied_seq").isNull() | (F.col("copied_seq") < F.col("seq"))
+    oldest = F.min(F.when(waits, F.struct("seq", "name", "modified")))
+    return (uploads.join(copied, ["bucket", "name"], "left").groupBy("bucket")
+            .agg(F.count_if(waits).alias("n_waiting"), oldest.alias("_o"))
+            .select("bucket", "n_waiting", F.col("_o.seq").alias("oldest_seq"),
+                    F.col("_o.name").alias("oldest_name"), F.col("_o.modified").alias("oldest_modified")))
+
+
+def uploads_from_files(spark: SparkSession, src: str, bucket: str) -> DataFrame:
+    """All files under ``src`` as uploads into ``bucket``, in path order; the
+    tasks read their bytes."""
+    files = ingest.list_objects(spark, src, bucket)
+    return with_content(files).select("bucket", "name", "modified", "content",
+                                      F.col("path").alias("arrival"))
 
 
 def land_files(spark: SparkSession, src: str, log: str, bucket: str,
@@ -407,43 +428,11 @@ def land_files(spark: SparkSession, src: str, log: str, bucket: str,
     return land_uploads(uploads_from_files(spark, src, bucket), log, store)
 
 
-_MARKS = "_seq_marks"  # hidden from Parquet and stream readers by its leading "_"
-
-
 def log_high_water(spark: SparkSession, log: str) -> int:
-    """The largest ``seq`` in the landing log (0 when empty).
-
-    Each landing leaves an empty marker named ``<max seq>-<newest file time
-    in ms>``. The largest marker covers every file up to that time, so only
-    files modified after it (less a margin for clock granularity) are
-    scanned. Without markers the whole seq column is scanned once.
-    """
+    """The largest ``seq`` in the landing log (0 when empty); reads only that column."""
     if not fs.data_files(spark, log):
         return 0
-    marks = [name.split("-") for name, is_dir in fs.list_dir(spark, f"{log}/{_MARKS}")
-             if not is_dir and name.count("-") == 1 and name.replace("-", "").isdigit()]
-    if not marks:
-        return int(spark.read.parquet(log).agg(F.max("seq")).first()[0] or 0)
-    seq, millis = max((int(a), int(b)) for a, b in marks)
-    # Time and zone are both given in UTC: the file filter compares file
-    # times in the zone it is told, whatever the session's zone is. With a
-    # schema, no newer file simply means no rows.
-    after = datetime.fromtimestamp(max(millis - 2000, 0) / 1000, tz=timezone.utc)
-    newer = (spark.read.schema("seq bigint").option("timeZone", "UTC")
-             .option("modifiedAfter", after.strftime("%Y-%m-%dT%H:%M:%S"))
-             .parquet(log).agg(F.max("seq")).first()[0])
-    return max(seq, int(newer or 0))
-
-
-def _mark_high_water(spark: SparkSession, log: str, new_rows: DataFrame) -> None:
-    top = new_rows.agg(F.max("seq").alias("s"),
-                       F.max("_metadata.file_modification_time").alias("t")).first()
-    if top["s"] is None:
-        return
-    millis = int(top["t"].timestamp() * 1000)
-    path = f"{log}/{_MARKS}/{int(top['s'])}-{millis}"
-    if not fs.exists(spark, path):
-        fs.touch(spark, path)
+    return int(spark.read.schema("seq bigint").parquet(log).agg(F.max("seq")).first()[0] or 0)
 
 
 def fetch_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -467,4 +456,5 @@ JOBS = (
     "tabular_csv_scan",
     "fetch_objects",
     "tabular_shape_checks",
+    "staging_backlog_by_bucket",
 )

@@ -117,9 +117,42 @@ def cross_selection_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
                  .alias("repeat_bytes")))
 
 
+UPLOAD_BATCH_DELIVERY_SQL = """
+SELECT b.file_id, b.batch_id, b.bucket, b.name, CASE
+  WHEN o.size = b.size THEN 'stored'
+  WHEN EXISTS (SELECT 1 FROM landed_objects f WHERE f.bucket = b.bucket AND f.name = b.name
+    AND f.size = b.size AND epoch_us(f.modified) = b.last_modified_ms * 1000) THEN 'found'
+  WHEN o.seq IS NOT NULL THEN 'altered'
+  WHEN b.sent_at IS NOT NULL THEN 'missing' ELSE 'unsent' END AS status
+FROM batch_files b LEFT JOIN landed_objects o ON o.seq = b.seq AND o.bucket = b.bucket AND o.name = b.name
+"""
+
+
+def upload_batch_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each file of each upload batch reached the object store.
+
+    ``stored``: as answered; ``found``: no such answer, but an equal upload is
+    there; ``altered``: stored with another size; ``missing``: sent and not there;
+    ``unsent``. The last three must be sent again.
+    """
+    files = read_table(spark, tables_dir, "batch_files")
+    landed = read_table(spark, tables_dir, "landed_objects").select(
+        "seq", "bucket", "name", "size", F.unix_micros("modified").alias("micros"))
+    own = landed.select("seq", "bucket", "name", F.col("size").alias("own_size"))
+    equal = landed.select("bucket", "name", "size", "micros").distinct().withColumn("equal", F.lit(True))
+    status = (F.when(F.col("own_size") == F.col("size"), "stored").when(F.col("equal"), "found")
+              .when(F.col("own_size").isNotNull(), "altered")
+              .when(F.col("sent_at").isNotNull(), "missing").otherwise("unsent"))
+    return (files.withColumn("micros", F.col("last_modified_ms") * 1000)
+            .join(own, ["seq", "bucket", "name"], "left")
+            .join(equal, ["bucket", "name", "size", "micros"], "left")
+            .select("file_id", "batch_id", "bucket", "name", status.alias("status")))
+
+
 # Jobs of this module that take (spark, tables_dir).
 JOBS = (
     "upload_selection_dedup",
     "selection_dedup_stats",
     "cross_selection_repeats",
+    "upload_batch_delivery",
 )

@@ -1,10 +1,10 @@
 """CSV exports that read back unchanged.
 
-An export folder keeps numbered versions (``version-NNNNNNNNNN``); each
-export writes a new one, and the current export is the newest version with
-Spark's ``_SUCCESS`` marker. A new export therefore replaces the previous one
-at once when it commits, a failed export leaves the previous one current,
-and nothing is deleted.
+An export folder holds its files directly (``part-00000.csv`` and so on), for
+loaders that look for them there. A new export is written aside first; then
+each file moves over the one of the last export, so a failed export leaves the
+last one as it is. If there were more files before, the others keep only their
+header line. The export of one file is replaced in one step.
 
 Spark's CSV writer escapes quotes with a backslash and strips outer spaces by
 default; standard readers expect doubled quotes. The exports here write
@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakeshore import fs
-from lakeshore.sinks.warehouse import current_version_path, next_version_path
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -49,30 +48,36 @@ READ_OPTIONS = {
 }
 
 
-def csv_export(df: DataFrame, path: str, **options: str) -> str:
-    """Write ``df`` as a new version of the export ``path``; returns its folder.
+def _header_line(columns: list[str], sep: str) -> str:
+    quoted = ['"' + c.replace('"', '""') + '"' if set(c) & {sep, '"', "\n"} else c for c in columns]
+    return sep.join(quoted) + "\n"
+
+
+def csv_export(df: DataFrame, path: str, **options: str) -> list[str]:
+    """Write ``df`` to the folder ``path``, in place of the last export there;
+    returns the files with its rows.
 
     Every task writes its own part file with the header line, so the export
     is as parallel as the data.
     """
-    target = next_version_path(df.sparkSession, path)
-    df.write.mode("errorifexists").options(**{**WRITE_OPTIONS, **options}).csv(target)
-    return target
-
-
-def current_export(spark: SparkSession, path: str) -> str:
-    """The folder of the current export under ``path``."""
-    current = current_version_path(spark, path)
-    if current is None:
-        raise FileNotFoundError(f"no committed export under {path}")
-    return current
+    spark = df.sparkSession
+    with fs.OwnFolder(spark, path) as made:
+        df.write.mode("errorifexists").options(**{**WRITE_OPTIONS, **options}).csv(made)
+        new, old = fs.data_files(spark, made, ".csv"), fs.data_files(spark, path, ".csv")
+        files = [f"{path}/part-{i:05d}.csv" for i in range(len(new))]
+        for part, target in zip(new, files, strict=True):
+            fs.replace_file(spark, f"{made}/{part}", target)
+        header = _header_line(df.columns, options.get("sep", ","))
+        for name in old:
+            if f"{path}/{name}" not in files:
+                fs.write_text(spark, f"{made}/{name}", header)
+                fs.replace_file(spark, f"{made}/{name}", f"{path}/{name}")
+    return files
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType | str,
                     **options: str) -> DataFrame:
-    """Parse the current export under ``path`` (or one file or folder) back."""
-    if current_version_path(spark, path) is not None:
-        path = current_version_path(spark, path)
+    """Parse the export in the folder ``path``, or one file of it, back."""
     return spark.read.schema(schema).options(**{**READ_OPTIONS, **options}).csv(path)
 
 
@@ -80,15 +85,16 @@ def csv_compact(df: DataFrame, path: str, files: int = 1, **options: str) -> lis
     """Export to exactly ``files`` CSV files (default one) with headers.
 
     ``repartition`` (not ``coalesce``) keeps the upstream work parallel;
-    only the final write runs in ``files`` tasks. Fails when the new export
-    does not hold the expected data files. Returns their full paths.
+    only the final write runs in ``files`` tasks. Fails when there is no data
+    file, or when the folder holds an export of more files. Returns their full
+    paths.
     """
     if files < 1:
         raise ValueError("files must be at least 1")
-    target = csv_export(df.repartition(files), path, **options)
-    parts = fs.data_files(df.sparkSession, target, ".csv")
+    before = len(fs.data_files(df.sparkSession, path, ".csv"))
+    if before > files:
+        raise ValueError(f"{path} holds an export of {before} files: give this one its own folder")
+    parts = csv_export(df.repartition(files), path, **options)
     if not parts:
-        raise RuntimeError(f"CSV export to {target} produced no data file")
-    if len(parts) > files:
-        raise RuntimeError(f"CSV export to {target} produced {len(parts)} files, wanted {files}")
-    return [f"{target}/{p}" for p in parts]
+        raise RuntimeError(f"CSV export to {path} produced no data file")
+    return parts

@@ -12,6 +12,7 @@ from lakeshore.plans import listings, objects
 from lakeshore.sources.landed import parse_hr_rows
 from tests import brute
 from tests.conftest import bag
+from lakeshore.sinks.files import read_stored
 
 
 @pytest.mark.parametrize("which", ["small_dir", "medium_dir", "odd_dir"])
@@ -184,12 +185,31 @@ def test_list_objects_and_land_files(spark, tmp_dir):
         with open(f"{src}/{name}", "wb") as fh:
             fh.write(body)
     listed = {r.name: r.size for r in list_objects(spark, src, "intake").collect()}
-    assert listed == {"a.csv": 8, "sub/b.txt": 4}
+    assert listed == {"a.csv": 8, "sub/b.txt": 4, "_skip.txt": 1, "empty.txt": 0}
     log = objects.land_files(spark, src, f"{tmp_dir}/log", "intake", store=f"{tmp_dir}/store")
     rows = sorted((r.seq, r.name, bytes(r.content)) for r in log.collect())
-    assert rows == [(1, "a.csv", b"x,y\n1,2\n"), (2, "sub/b.txt", b"memo")]
-    with open(f"{tmp_dir}/store/intake/sub/b.txt", "rb") as fh:
-        assert fh.read() == b"memo"
+    assert rows == [(1, "_skip.txt", b"z"), (2, "a.csv", b"x,y\n1,2\n"), (3, "empty.txt", b""),
+                    (4, "sub/b.txt", b"memo")]
+    stored = {r.name: bytes(r.content) for r in read_stored(spark, f"{tmp_dir}/store").collect()}
+    assert stored == {name: content for _, name, content in rows}
+
+
+def test_hr_records_with_long_fields_and_lone_carriage_returns():
+    from lakeshore.sources.landed import csv_records
+
+    # Made-up broken files: an unclosed quote, and carriage returns that end no line.
+    long = "x" * 200_000
+    assert list(csv_records(f'h\n1,"{long}\n2,3\n')) == [(2, ["1", f"{long}\n2,3\n"])]
+    assert list(csv_records('h\n"a\rb",c\nd\re,"f\r\ng"\r\nlast')) == [
+        (2, ["a\rb", "c"]), (3, ["d\re", "f\r\ng"]), (5, ["last"])]
+
+
+def test_numbers_before_a_line_break_are_no_numbers(spark):
+    from lakeshore.functions.text import parse_float, parse_int
+
+    table = spark.createDataFrame([("123",), ("123\n",), ("1.5\n",), ("1.5",)], "t string")
+    assert [tuple(r) for r in table.select(parse_int("t"), parse_float("t")).collect()] == [
+        (123, 123.0), (None, None), (None, None), (None, 1.5)]
 
 
 @pytest.mark.parametrize("threshold,join", [("10MB", "BroadcastHashJoin [seq"),

@@ -218,3 +218,29 @@ def test_audit_attributes_pattern(spark):
                                "seq long, bucket string, name string, size long, modified timestamp")
     got = sorted(tuple(r) for r in audit_attributes(df, pattern="s.*|modified").collect())
     assert got == [(1, "modified", "1735689600000"), (1, "size", "3")]
+
+
+def test_load_command(spark, tmp_dir, capsys):
+    from lakeshore.__main__ import main
+
+    # Made-up files: another column order with a bad number, a missing column, an empty file.
+    names = list(reversed(HR_COLUMNS))
+    values = {"enrollee_id": "7", "city": "c", "training_hours": "12.0", "experience": ">20"}
+    row = ",".join(values.get(c, "") for c in names)
+    files = {"a.csv": ",".join(names) + f"\n{row}\n{row}\n", "b.csv": "enrollee_id,city\n1,c\n", "c.csv": ""}
+    for name, text in files.items():
+        with open(f"{tmp_dir}/{name}", "w", encoding="utf-8") as fh:
+            fh.write(text)
+    args = ["load", *(f"{tmp_dir}/{n}" for n in files), "--table", f"{tmp_dir}/wh", "--export",
+            f"{tmp_dir}/export", "--quarantine", f"{tmp_dir}/bad"]
+    for run in (1, 2):
+        assert main(args) == 0
+        lines = [line.split("\t")[1:] for line in capsys.readouterr().out.splitlines() if ".csv" in line]
+        assert lines == [["loaded", "2 rows", "2 bad values"], ["rejected", "0 rows", "0 bad values"],
+                         ["rejected", "0 rows", "0 bad values"]]
+        loaded = read_warehouse(spark, f"{tmp_dir}/wh").collect()
+        assert len(loaded) == 2 * run and {(r.enrollee_id, r.experience_num) for r in loaded} == {(7, 20)}
+    assert {r.raw_value for r in read_warehouse(spark, f"{tmp_dir}/bad").collect()} == {"12.0"}
+    with pytest.raises(Exception):
+        main([*args[:1], f"{tmp_dir}/absent.csv", *args[2:]])
+    assert read_warehouse(spark, f"{tmp_dir}/wh").count() == 4

@@ -74,6 +74,9 @@ CASES = [
     (hr_merge.enrollee_field_drift, hr_merge.ENROLLEE_FIELD_DRIFT_SQL),
     (listings.listing_delivery_lag, listings.LISTING_DELIVERY_LAG_SQL),
     (uploads.cross_selection_repeats, uploads.CROSS_SELECTION_REPEATS_SQL),
+    (uploads.upload_batch_delivery, uploads.UPLOAD_BATCH_DELIVERY_SQL),
+    (objects.staging_backlog_by_bucket, objects.STAGING_BACKLOG_BY_BUCKET_SQL),
+    (hr_merge.new_category_values, hr_merge.NEW_CATEGORY_VALUES_SQL),
     (tabular.tabular_class_summary, tabular.TABULAR_CLASS_SUMMARY_SQL),
 ]
 
@@ -86,3 +89,10 @@ def test_matches_sql_on_small_tables(spark, small_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_tables(spark, odd_dir, job, sql):
     assert_same_bag(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_history_of_warehouse_writes(spark, small_dir):
+    history = hr_merge.warehouse_load_history(spark, small_dir)
+    assert_same_bag(history.drop("written_at"), hr_merge.WAREHOUSE_LOAD_HISTORY_SQL, small_dir)
+    times = [r.written_at for r in history.orderBy("version_no").collect()]
+    assert times == sorted(times) and None not in times

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,7 +99,7 @@ def test_reports_do_not_read_content(spark, small_dir):
 
 
 def test_idempotent_load_skips_loaded_versions(spark, small_dir, tmp_dir):
-    from lakeshore.plans.hr_cleaning import load_file_versions
+    from lakeshore.plans.hr_cleaning import load_file_versions, read_loads
 
     raw = spark.read.parquet(f"{small_dir}/hr_raw.parquet")
     versions = raw.select("source_file", "file_modified").distinct().orderBy(
@@ -110,8 +111,26 @@ def test_idempotent_load_skips_loaded_versions(spark, small_dir, tmp_dir):
     n1 = load_file_versions(part, table).count()
     n2 = load_file_versions(raw, table).count()
     n3 = load_file_versions(raw, table).count()
-    total = read_warehouse(spark, table).count()
+    total = read_loads(spark, table).count()
     assert n3 == 0 and n1 > 0 and n2 > 0 and total == n1 + n2
     assert total == raw.select("source_file", "file_modified", "source_line").distinct().count()
-    logged = read_warehouse(spark, f"{table}_versions").count()
-    assert logged == len(versions)
+    assert read_loads(spark, table, "versions").count() == len(versions)
+
+
+def test_broken_off_load_is_done_again(spark, small_dir, tmp_dir):
+    from lakeshore.plans.hr_cleaning import load_file_versions, read_loads
+
+    raw = spark.read.parquet(f"{small_dir}/hr_raw.parquet")
+    table = f"{tmp_dir}/records"
+    assert load_file_versions(raw.limit(0), table).count() == 0 == read_loads(spark, table).count()
+    n = load_file_versions(raw, table).count()
+    os.remove(f"{table}/load-000002/_LOADED")  # as if it had broken off before its end
+    assert read_loads(spark, table).count() == 0
+    assert load_file_versions(raw, table).count() == n == read_loads(spark, table).count()
+
+
+def test_profile_of_an_empty_table(spark):
+    from lakeshore.operators.profile import column_profile
+
+    rows = column_profile(spark.createDataFrame([], "a string, b string"), ["a", "b"]).collect()
+    assert sorted(tuple(r) for r in rows) == [("a", 0, 0, 0, 0, None), ("b", 0, 0, 0, 0, None)]

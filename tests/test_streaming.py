@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from lakeshore.operators.clean import HR_COLUMNS
 from lakeshore.operators.ingest import stage_replace, track_listing
 from lakeshore.plans.objects import land_uploads
+from lakeshore.sinks.files import read_stored
 from lakeshore.streaming.hr_files import hr_rows_of, loaded_rows, skipped, stream_hr_files
 from lakeshore.streaming.listing import emitted_versions, stream_listing
 from lakeshore.streaming.staging import current_staging, staging_audit, stream_ingest
@@ -145,29 +148,20 @@ def test_listing_stream_matches_batch_tracking(spark, tmp_dir):
     assert bag(emitted_versions(spark, out).collect()) == bag(want.collect())
 
 
-def test_landing_continues_seq_from_markers(spark, tmp_dir):
-    from lakeshore import fs
+def test_landing_continues_seq_whatever_the_file_times(spark, tmp_dir):
     from lakeshore.plans.objects import log_high_water
 
     log = f"{tmp_dir}/log"
     assert log_high_water(spark, log) == 0
     land_uploads(made_up_uploads(spark, 0, 10), log, files_rows=4)
     assert log_high_water(spark, log) == 12
-    marks = [m for m in os.listdir(f"{log}/_seq_marks") if not m.startswith(".")]
-    assert len(marks) == 1 and marks[0].startswith("12-")
     land_uploads(made_up_uploads(spark, 50, 5), log, files_rows=4)
-    # A landing that crashed before its marker: its files are still counted.
+    for name in os.listdir(log):  # as left by writers whose clocks are years behind
+        os.utime(f"{log}/{name}", (1_000_000_000, 1_000_000_000))
+    assert log_high_water(spark, log) == 19
     land_uploads(made_up_uploads(spark, 80, 3), log, files_rows=4)
-    newest = max((m for m in os.listdir(f"{log}/_seq_marks") if not m.startswith(".")),
-                 key=lambda m: int(m.split("-")[0]))
-    os.remove(f"{log}/_seq_marks/{newest}")
-    crc = f"{log}/_seq_marks/.{newest}.crc"
-    if os.path.exists(crc):
-        os.remove(crc)
-    assert log_high_water(spark, log) == 12 + 7 + 5
-    seqs = sorted(r.seq for r in spark.read.parquet(log).collect())
-    assert seqs == list(range(1, 25))
-    assert fs.exists(spark, f"{log}/_seq_marks")
+    seqs = [r.seq for r in spark.read.parquet(log).collect()]
+    assert sorted(seqs) == list(range(1, 25))
 
 
 def test_landing_and_days_do_not_depend_on_session_zone(spark, tmp_dir):
@@ -191,3 +185,27 @@ def test_landing_and_days_do_not_depend_on_session_zone(spark, tmp_dir):
         assert row.h == int(dt.datetime(2025, 3, 1, 2, tzinfo=dt.timezone.utc).timestamp() * 1e6)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_staged_file_is_the_newest_upload_whatever_the_log_order(spark, tmp_dir):
+    log = f"{tmp_dir}/log"
+    rows = [(i, "intake", "a.csv", T0, str(i).encode()) for i in range(400, 0, -1)]
+    schema = "seq long, bucket string, name string, modified timestamp, content binary"
+    for part in range(4):  # newest uploads first, one log file after another
+        drop = spark.createDataFrame(rows[100 * part:100 * part + 100], schema)
+        drop.withColumn("size", F.octet_length("content").cast("long")).select(
+            "seq", "bucket", "name", "size", "modified", "content").coalesce(1).write.mode("append").parquet(log)
+    stream_ingest(spark, log, f"{tmp_dir}/staging", f"{tmp_dir}/ckpt", files_root=f"{tmp_dir}/files")
+    assert [bytes(r.content) for r in read_stored(spark, f"{tmp_dir}/files").collect()] == [b"400"]
+
+
+def test_given_numbers_of_uploads_are_kept(spark, small_dir, tmp_dir):
+    log = f"{tmp_dir}/log"
+    landed = spark.read.parquet(f"{small_dir}/landed_objects.parquet").withColumn("seq", F.col("seq") * 7 + 3)
+    land_uploads(landed, log)
+    assert bag(spark.read.parquet(log).select(landed.columns).collect()) == bag(landed.collect())
+    stream_ingest(spark, log, f"{tmp_dir}/staging", f"{tmp_dir}/ckpt")
+    want = stage_replace(landed).select("bucket", "name", "seq", "size", "modified", "content")
+    assert bag(current_staging(spark, f"{tmp_dir}/staging", log).collect()) == bag(want.collect())
+    stream_hr_files(spark, log, f"{tmp_dir}/out", f"{tmp_dir}/hr")
+    assert bag(loaded_rows(spark, f"{tmp_dir}/out").collect()) == bag(hr_rows_of(landed).collect())
