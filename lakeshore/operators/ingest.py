@@ -209,12 +209,11 @@ def track_listing(listing: DataFrame, state: DataFrame | None = None) -> tuple[D
     w = Window.partitionBy("bucket").orderBy("polled_at", "poll_id").rowsBetween(
         Window.unboundedPreceding, -1)
     per_poll = per_poll.withColumn("_tprev", F.max("_pmax").over(w)).drop("_pmax")
-    first_seen = (rows.groupBy("bucket", "name", "last_modified")
-                  .agg(F.min(F.struct("polled_at", "poll_id")).alias("_first")))
-    marked = (rows.join(per_poll, ["bucket", "poll_id", "polled_at"])
-              .join(first_seen, ["bucket", "name", "last_modified"]))
-    is_first = ((F.col("_first.polled_at") == F.col("polled_at"))
-                & (F.col("_first.poll_id") == F.col("poll_id")))
+    # A version is listed once per poll at most, so its group is small.
+    polls = Window.partitionBy("bucket", "name", "last_modified").orderBy("polled_at", "poll_id")
+    marked = (rows.withColumn("_nth", F.row_number().over(polls))
+              .join(per_poll, ["bucket", "poll_id", "polled_at"]))
+    is_first = F.col("_nth") == 1
     if state is not None:
         t0 = state.groupBy("bucket").agg(F.max("t").alias("_t0"))
         names0 = state.where(F.col("name").isNotNull()).select(
@@ -232,12 +231,12 @@ def track_listing(listing: DataFrame, state: DataFrame | None = None) -> tuple[D
     emitted = is_first & (t_before.isNull() | (F.col("last_modified") >= t_before)) & ~seen_at_t0
     marked = marked.select("poll_id", "polled_at", "bucket", "name", "last_modified",
                            emitted.alias("emitted"))
-    new_state = _next_state(marked, state)
-    return marked, new_state
+    return marked, next_state(marked.where("emitted"), state)
 
 
-def _next_state(marked: DataFrame, state: DataFrame | None) -> DataFrame:
-    emitted = marked.where("emitted").select("bucket", F.col("last_modified").alias("t"), "name")
+def next_state(emitted: DataFrame, state: DataFrame | None) -> DataFrame:
+    """The tracking state after ``emitted`` (bucket, name, last_modified)."""
+    emitted = emitted.select("bucket", F.col("last_modified").alias("t"), "name")
     if state is not None:
         emitted = emitted.unionByName(state.select(*STATE_COLUMNS))
     top = emitted.groupBy("bucket").agg(F.max("t").alias("_top"))

@@ -72,16 +72,13 @@ def classify_changes(batch: DataFrame, target: DataFrame, key: str,
     columns = list(columns)
     distinct_rows = target.select(*columns).groupBy(*columns).agg(
         F.count(F.lit(1)).alias("_copies"))
-    existing = distinct_rows.groupBy(key).agg(F.sum("_copies").alias("n_existing"))
-    b, t = batch.select(*columns).alias("b"), distinct_rows.alias("t")
-    cond = F.lit(True)
+    same = F.lit(True)
     for c in columns:
-        cond = cond & F.col(f"b.{c}").eqNullSafe(F.col(f"t.{c}"))
-    same = b.join(t, cond, "left_semi").select(key).withColumn("_same", F.lit(True))
-    out = (batch.select(key).join(existing, key, "left").join(same, key, "left")
-           .select(key,
-                   F.when(F.col("n_existing").isNull(), F.lit("new"))
-                   .when(F.col("_same"), F.lit("unchanged"))
-                   .otherwise(F.lit("changed")).alias("status"),
-                   F.coalesce(F.col("n_existing"), F.lit(0)).cast("bigint").alias("n_existing")))
-    return out
+        same = same & F.col(f"b.{c}").eqNullSafe(F.col(f"t.{c}"))
+    found = (batch.select(*columns).alias("b")
+             .join(distinct_rows.alias("t"), F.col(f"b.{key}") == F.col(f"t.{key}"), "left")
+             .select(F.col(f"b.{key}").alias(key), "_copies", same.alias("_same")))
+    n_existing = F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint")
+    return found.groupBy(key).agg(
+        F.when(n_existing == 0, "new").when(F.max("_same"), "unchanged").otherwise("changed").alias("status"),
+        n_existing.alias("n_existing"))

@@ -9,7 +9,7 @@ as a new table version, so readers switch atomically.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.operators.clean import HR_CLEAN_COLUMNS, clean_hr
@@ -245,12 +245,13 @@ def enrollee_field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     versions. Unstable source fields show up at the top.
     """
     history = change_history(_raw(spark, tables_dir))
-    resent = history.where(F.col("version_no") > 1).select(F.count(F.lit(1))).scalar()
-    changes = history.select("enrollee_id", F.explode("changed_columns").alias("column_name"))
-    return changes.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n_changes"),
-        F.count_distinct("enrollee_id").alias("n_enrollees"),
-        (F.count(F.lit(1)) / resent).alias("change_rate"))
+    # Every re-sent version also counts under an empty name, for the rate.
+    names = F.when(F.col("version_no") > 1, F.array_append("changed_columns", F.lit("")))
+    changes = history.select("enrollee_id", F.explode(names).alias("column_name"))
+    counted = changes.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n_changes"), F.count_distinct("enrollee_id").alias("n_enrollees"))
+    resent = F.max(F.when(F.col("column_name") == "", F.col("n_changes"))).over(Window.partitionBy())
+    return counted.withColumn("change_rate", F.col("n_changes") / resent).where("column_name != ''")
 
 
 def staged_latest_enrollees(objects: DataFrame) -> DataFrame:

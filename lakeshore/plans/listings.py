@@ -230,20 +230,10 @@ def run_object_flow(listing: DataFrame, store: DataFrame, flow_dir: str,
     staged = spark.read.parquet(fetched_path)
     put_files(staged, staging_dir)
     if state is not None or emitted.take(1):
-        warehouse_replace(_state_from(state, emitted), state_table)
+        warehouse_replace(ingest.next_state(emitted, state), state_table)
     return staged
 
 
-def _state_from(state: DataFrame | None, emitted: DataFrame) -> DataFrame:
-    """The next tracking state, from the saved emissions and the old state."""
-    rows = emitted.select("bucket", F.col("last_modified").alias("t"), "name")
-    if state is not None:
-        rows = rows.unionByName(state.select(*ingest.STATE_COLUMNS))
-    top = rows.groupBy("bucket").agg(F.max("t").alias("_top"))
-    return (rows.join(top, "bucket").where(F.col("t") == F.col("_top"))
-            .select(*ingest.STATE_COLUMNS).distinct())
-
-
 def object_flow_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One run of the flow over all listings and the landing log."""
     work = run_dir(spark, "object_flow_batch")

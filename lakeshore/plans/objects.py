@@ -277,23 +277,23 @@ def fixed_input_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every upload of the fixed-name input file, numbered per bucket by seq.
 
     Bytes are compared through their SHA-256 digest (with the size), so the
-    numbering step moves 64-character digests, not file contents. Uploads of
-    one name in one bucket are numbered by the skew-proof path when that
-    group is large.
+    numbering step moves 64-character digests, not file contents. A bucket may
+    hold any share of them, so they are numbered by ranges.
     """
     versions = (_landed(spark, tables_dir).where(F.col("name") == FIXED_INPUT_NAME)
                 .select("seq", "bucket", "size", "modified",
                         F.sha2("content", 256).alias("digest")))
     numbered = number_within_groups(versions, ["bucket"], ["seq"], previous=["digest", "size"],
                                     by="range")
-    current = ingest.latest_seq_per_key(versions.select("bucket", "seq"), ["bucket"])
+    current = ingest.latest_seq_per_key(versions.select("bucket", "seq"), ["bucket"]).select(
+        "seq", F.lit(True).alias("_current"))
     changed = ((F.col(POSITION) == 1) | ~F.col("digest").eqNullSafe(F.col("prev_digest"))
                | ~F.col("size").eqNullSafe(F.col("prev_size")))
-    return (numbered.join(current.withColumnRenamed("seq", "_last"), "bucket")
+    return (numbered.join(current, "seq", "left")
             .select("seq", "bucket", "size", "modified",
                     F.col(POSITION).cast("int").alias("version_no"),
                     changed.alias("content_changed"),
-                    (F.col("seq") == F.col("_last")).alias("is_current")))
+                    F.coalesce("_current", F.lit(False)).alias("is_current")))
 
 
 def landed_csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,82 +1,57 @@
 """The timestamp-tracking object listing as a restartable stream.
 
-The listing log receives each poll's listing as it happens, so files arrive
-in poll order; each micro-batch takes the next few files. The tracking state
-of a bucket (the latest emitted last_modified T and the names emitted at T)
-is kept by ``applyInPandasWithState``, keyed by bucket, in the checkpoint's
-state store. Within a batch a bucket's polls are replayed in (polled_at,
-poll_id) order with the same closed form as the batch job
-(``operators.ingest.track_listing``): T before a poll is the running maximum
-of earlier polls, and a row is emitted when it is the first listing of its
-version and not older than T. The work per bucket and batch is bounded by
-the batch size, whatever the size of the bucket. Emitted versions go to a
-Parquet file sink, so replays and restarts neither repeat nor lose them.
+Each micro-batch hands the new polls of the listing log to the batch job's
+``track_listing``, together with the tracking state that the batch before it
+left. Emitted versions and the new state go to a folder of the batch, which is
+marked when both are complete. A batch that is replayed finds its mark and
+writes nothing; one that broke off has no mark and is done anew. So restarts
+neither repeat nor lose emissions, and no task gathers a bucket's listing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from lakeshore.streaming.common import LISTING_SCHEMA, read_log_stream, read_sink, run_to_files
+from lakeshore import fs
+from lakeshore.operators.ingest import next_state, track_listing
+from lakeshore.streaming.common import LISTING_SCHEMA, read_log_stream, run_batches
 
 EMITTED_SCHEMA = "poll_id bigint, bucket string, name string, last_modified timestamp"
-_OUT_SCHEMA = "poll_id long, bucket string, name string, lm_us long"
-_STATE_SCHEMA = "t_us long, names array<string>"
-_NONE = np.iinfo(np.int64).min  # "no T yet": every time is at least this
+STATE_SCHEMA = "bucket string, t timestamp, name string"
+_DONE = "_BATCH_DONE"
 
 
-def track_bucket(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Replay one bucket's polls of a batch from its saved state."""
-    bucket = key[0]
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
-        t0, names0 = state.get
-        names0 = set(names0) if names0 is not None else set()
-    else:
-        t0, names0 = _NONE, set()
-    pdf = (pdf.drop_duplicates(["poll_id", "p_us", "name", "lm_us"])
-           .sort_values(["p_us", "poll_id", "name"], kind="stable").reset_index(drop=True))
-    per_poll = pdf.groupby(["p_us", "poll_id"], sort=True)["lm_us"].max()
-    earlier = per_poll.cummax().shift(1, fill_value=_NONE).rename("t_prev").reset_index()
-    pdf = pdf.merge(earlier, on=["p_us", "poll_id"], how="left")
-    t_before = np.maximum(pdf["t_prev"].to_numpy(dtype=np.int64), np.int64(t0))
-    lm = pdf["lm_us"].to_numpy(dtype=np.int64)
-    first = ~pdf.duplicated(["name", "lm_us"], keep="first").to_numpy()
-    seen_at_t0 = (lm == t0) & pdf["name"].isin(names0).to_numpy()
-    emitted = pdf[first & (lm >= t_before) & ~seen_at_t0]
-    t_new = max(int(t0), int(lm.max())) if len(lm) else int(t0)
-    at_top = set(emitted.loc[emitted["lm_us"] == t_new, "name"])
-    names_new = (names0 | at_top) if t_new == t0 else at_top
-    state.update((t_new, sorted(names_new)))
-    yield pd.DataFrame({"poll_id": emitted["poll_id"].astype("int64"), "bucket": bucket,
-                        "name": emitted["name"], "lm_us": emitted["lm_us"].astype("int64")})
-
-
-def emitted_stream(listing: DataFrame) -> DataFrame:
-    """Emitted object versions of a streaming (or batch) listing."""
-    prepared = listing.select("poll_id", F.unix_micros("polled_at").alias("p_us"), "bucket",
-                              "name", F.unix_micros("last_modified").alias("lm_us"))
-    tracked = prepared.groupBy("bucket").applyInPandasWithState(
-        track_bucket, _OUT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    return tracked.select("poll_id", "bucket", "name",
-                          F.timestamp_micros("lm_us").alias("last_modified"))
+def _finished(spark: SparkSession, out: str) -> dict[int, str]:
+    """Folder of every finished batch by its number."""
+    return {int(name.split("-")[1]): f"{out}/{name}" for name, is_dir in fs.list_dir(spark, out)
+            if is_dir and name.startswith("batch-") and fs.exists(spark, f"{out}/{name}/{_DONE}")}
 
 
 def stream_listing(spark: SparkSession, listing_log: str, out: str, checkpoint: str,
-                   files_per_batch: int = 10) -> None:
+                   files_per_batch: int | None = None) -> None:
     """Run the listing stream until it has caught up with the listing log.
 
-    Files must arrive in poll order; a batch may hold several of them.
+    By default a batch takes all new files, in any order. With
+    ``files_per_batch`` their file times must follow the order of the polls.
     """
-    listing = read_log_stream(spark, listing_log, LISTING_SCHEMA, files_per_batch)
-    run_to_files(emitted_stream(listing), f"{out}/emitted", checkpoint, "listing_stream")
+    def track(batch: DataFrame, batch_id: int) -> None:
+        done = _finished(spark, out)
+        if batch_id in done:
+            return
+        before = max((i for i in done if i < batch_id), default=None)
+        state = None if before is None else spark.read.schema(STATE_SCHEMA).parquet(f"{done[before]}/state")
+        folder = f"{out}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
+        track_listing(batch, state)[0].where("emitted").drop("emitted").write.parquet(f"{folder}/emitted")
+        next_state(spark.read.parquet(f"{folder}/emitted"), state).write.parquet(f"{folder}/state")
+        fs.touch(spark, f"{folder}/{_DONE}")
+
+    run_batches(read_log_stream(spark, listing_log, LISTING_SCHEMA, files_per_batch), track, checkpoint,
+                "listing_stream")
 
 
 def emitted_versions(spark: SparkSession, out: str) -> DataFrame:
-    return read_sink(spark, f"{out}/emitted", EMITTED_SCHEMA)
+    folders = [f"{f}/emitted" for f in _finished(spark, out).values()]
+    return (spark.read.schema(EMITTED_SCHEMA).parquet(*folders) if folders
+            else spark.createDataFrame([], EMITTED_SCHEMA))
