@@ -5,8 +5,8 @@ one sorted array. A query looks at a window around its own projection on every
 line. A vector collides with the query on a line if it lies in the window, and
 one that collides on enough lines is verified by its true cosine. If the
 nearest found lie farther than the windows reach, the windows grow (virtual
-rehashing: the same arrays serve every radius) and only what they newly cover is
-counted. The last radius covers everything, so there are always enough.
+rehashing: the same arrays serve every radius). In the end everything is
+verified, so there are always enough.
 
 Lines are drawn for unit vectors, where a smaller distance is a larger cosine.
 Vectors are dealt to blocks of bounded size, and queries to groups of bounded
@@ -29,7 +29,7 @@ from lakeshore.sources.tables import read_table
 
 NEIGHBOURS = 5
 QUERY_EVERY = 50
-BLOCK_VECTORS = 8192
+BLOCK_VECTORS = 8192  # below 65,536, as ranks have 16 bits
 GROUP_QUERIES = 2048
 
 
@@ -60,8 +60,11 @@ class Index:
         self.directions = np.random.default_rng(how.seed).standard_normal(
             (vectors.shape[1], how.lines))
         places = (vectors / self.norms[:, None]) @ self.directions
-        self.order = np.argsort(places, axis=0, kind="stable").T.astype(np.int32)
-        self.sorted = np.take_along_axis(places.T, self.order.astype(np.int64), axis=1)
+        order = np.argsort(places, axis=0, kind="stable").T
+        self.sorted = np.take_along_axis(places.T, order, axis=1)
+        # Where each vector stands in each sorted array.
+        self.rank = np.empty(order.shape, dtype=np.uint16)
+        np.put_along_axis(self.rank, order, np.arange(len(vectors), dtype=np.uint16)[None], axis=1)
 
     def search(self, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Rows verified for each query and their cosines. They hold the ``k``
@@ -77,20 +80,15 @@ class Index:
 
     def _widen(self, query: np.ndarray, norm: float, edges: np.ndarray, k: int
                ) -> tuple[np.ndarray, np.ndarray]:
-        n = len(self.vectors)
-        hits = np.zeros(n, dtype=np.int64)
         found, cosines = np.zeros(0, dtype=np.int64), np.zeros(0)
-        seen = np.zeros(n, dtype=bool)
-        covered = np.repeat(edges[:, 0, :1], 2, axis=1).tolist()
+        seen = np.zeros(len(self.vectors), dtype=bool)
         for radius, windows in zip((*self.how.radii, None), (*edges.transpose(1, 0, 2), None)):
             if radius is None:
                 fresh = np.flatnonzero(~seen)
             else:
-                windows = windows.tolist()
-                hits += np.bincount(np.concatenate([
-                    part for order, (a, b), (low, high) in zip(self.order, covered, windows)
-                    for part in (order[low:a], order[b:high])]), minlength=n)
-                covered = windows
+                low, high = windows.astype(np.uint16).T[..., None]
+                # Unsigned, ranks before the window wrap around to large numbers.
+                hits = (self.rank - low < high - low).sum(axis=0, dtype=np.uint16)
                 fresh = np.flatnonzero((hits >= self.how.threshold) & ~seen)
             seen[fresh] = True
             found = np.concatenate([found, fresh])
