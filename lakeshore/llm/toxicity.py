@@ -63,6 +63,14 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
+def texts_with(texts: list[np.ndarray]) -> np.ndarray:
+    """Number of texts that have each bucket."""
+    counts = np.zeros(BUCKETS, dtype=np.int64)
+    for buckets in texts:  # distinct within a text
+        counts[buckets] += 1
+    return counts
+
+
 def toxic_buckets(in_toxic: np.ndarray, n_toxic: int, in_rest: np.ndarray, n_rest: int,
                   prior: float) -> np.ndarray:
     """Buckets that get a weight: at least ``MIN_TEXTS`` toxic texts have them,
@@ -82,16 +90,13 @@ def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     """Fit the model to texts given by their distinct buckets."""
     if not toxic or not unlabelled:
         return Model(np.zeros(BUCKETS), float(np.log(max(prior, 1e-6) / max(1 - prior, 1e-6))))
-    used = toxic_buckets(np.bincount(np.concatenate(toxic), minlength=BUCKETS), len(toxic),
-                         np.bincount(np.concatenate(unlabelled), minlength=BUCKETS),
-                         len(unlabelled), prior)
+    used = toxic_buckets(texts_with(toxic), len(toxic), texts_with(unlabelled), len(unlabelled), prior)
     place = np.full(BUCKETS, -1)
     place[used] = np.arange(len(used))
 
     def table(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        row = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-        col = place[np.concatenate(texts)]
-        return row[col >= 0], col[col >= 0]
+        columns = [own[own >= 0] for own in (place[t] for t in texts)]
+        return np.repeat(np.arange(len(texts)), [len(c) for c in columns]), np.concatenate(columns)
 
     (t_row, t_col), (u_row, u_col) = table(toxic), table(unlabelled)
     w = np.zeros(len(used) + 1)  # the last is the base
@@ -154,10 +159,11 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None,
                      pa.array(packed, pa.binary())], ["is_toxic", "only_toxic", "buckets"])
 
     found = rows.select("is_toxic", "only_toxic", "text").mapInArrow(
-        extract, "is_toxic boolean, only_toxic boolean, buckets binary").collect()
-    buckets = [np.frombuffer(r.buckets, dtype="<u4") for r in found]
-    return train([b for r, b in zip(found, buckets) if r.is_toxic],
-                 [b for r, b in zip(found, buckets) if not r.only_toxic], prior)
+        extract, "is_toxic boolean, only_toxic boolean, buckets binary").toArrow()
+    is_toxic, only_toxic = found["is_toxic"].to_pylist(), found["only_toxic"].to_pylist()
+    buckets = [np.frombuffer(b.as_buffer(), dtype="<u4") for b in found["buckets"]]
+    return train([b for b, yes in zip(buckets, is_toxic) if yes],
+                 [b for b, yes in zip(buckets, only_toxic) if not yes], prior)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
