@@ -6,8 +6,9 @@ is the expected number of copies of each of its documents: the whole part is
 taken for certain, the rest is an inclusion probability for one more copy.
 Those are drawn by Pareto order sampling: documents are ranked by random odds
 divided by inclusion odds, and the first of each source are taken until its
-words are reached; one more document fills what is left. The sample thus has a fixed size although probabilities are
-unequal, and depends only on ids and the seed.
+words are reached; one more document fills what is left. The sample thus has a
+fixed size although probabilities are unequal, and depends only on ids and the
+seed.
 """
 
 from __future__ import annotations

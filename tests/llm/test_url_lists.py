@@ -54,7 +54,8 @@ def test_odd_rows(spark):
 
 
 def test_plan_has_no_python(spark):
-    captures = spark.createDataFrame([(1, "http://a.org", DAY[0])], "id int, url string, fetched_at timestamp")
-    entries = spark.createDataFrame([("a.org", "block", DAY[0])], "pattern string, action string, listed_at timestamp")
+    captures = spark.createDataFrame([("http://a.org", DAY[0])], "url string, fetched_at timestamp")
+    entries = spark.createDataFrame([("a.org", "block", DAY[0])],
+                                    "pattern string, action string, listed_at timestamp")
     plan = judge_captures(captures, entries)._jdf.queryExecution().optimizedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Cartesian" not in plan
