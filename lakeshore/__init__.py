@@ -14,6 +14,7 @@ Layout:
 * ``sinks``      writers: CSV exports, warehouse tables, JDBC, object files
 * ``plans``      the named jobs and reports, each ``job(spark, tables_dir)``
 * ``streaming``  restartable Structured Streaming jobs over the landing log
+* ``llm``        text operators for language-model corpora (optional)
 """
 
 __version__ = "0.1.0"

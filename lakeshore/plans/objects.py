@@ -8,8 +8,6 @@ that need bytes attach them last, by ``seq``.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 

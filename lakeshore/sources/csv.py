@@ -32,14 +32,12 @@ def csv_scan(spark: SparkSession, path: str | list[str], schema: StructType | st
              infer: bool = False, **options: str) -> DataFrame:
     """Read CSV files with a header line.
 
-    With ``schema`` the header must name exactly those columns
-    (``enforceSchema=false``); without it, columns are named by the header
-    and typed as text unless ``infer`` is set. Empty fields are NULL.
+    Every file's header must name exactly the columns of ``schema``, in order
+    (``enforceSchema=false``); files that differ fail the read. Without a schema,
+    one file's header gives the names, and the types are text unless
+    ``infer`` is set. Empty fields are NULL.
     """
     opts = {**DEFAULT_OPTIONS, **options}
-    reader = spark.read.options(**opts)
-    if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", "false")
-    else:
-        reader = reader.option("inferSchema", str(bool(infer)).lower())
-    return reader.csv(path)
+    if schema is None:
+        schema = spark.read.options(**opts).option("inferSchema", str(bool(infer)).lower()).csv(path).schema
+    return spark.read.options(**opts).schema(schema).option("enforceSchema", "false").csv(path)

@@ -5,10 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lakeshore.operators.clean import HR_COLUMNS
 from lakeshore.operators.ingest import list_new_objects, track_listing
@@ -16,7 +16,6 @@ from lakeshore.operators.query import chart_aggregate, count_rows, preview, sql_
 from lakeshore.plans.hr_cleaning import run_hr_load
 from lakeshore.sinks.csv import read_csv_export
 from lakeshore.sinks.warehouse import read_warehouse
-from lakeshore.streaming.listing import track_bucket
 from tests import brute
 
 UTC = dt.timezone.utc
@@ -103,40 +102,16 @@ def test_tracker_matches_sequential_replay(spark, rows):
                for r in rows]
     want = {k: v[1] for k, v in brute.replay_listing(listing).items()}
     assert got == want
-    # The streaming state function, fed the polls in two batches, agrees too.
-    pdf = pd.DataFrame(rows, columns=["poll_id", "polled_at", "bucket", "name", "last_modified"])
-    pdf["p_us"] = pdf["polled_at"].map(lambda x: int(x.timestamp() * 1e6))
-    pdf["lm_us"] = pdf["last_modified"].map(lambda x: int(x.timestamp() * 1e6))
-    order = pdf.sort_values(["p_us", "poll_id"])["poll_id"].drop_duplicates().tolist()
-    cut = order[: len(order) // 2]
-    emitted = set()
-    for bucket, group in pdf.groupby("bucket"):
-        state = _State()
-        for part in (group[group.poll_id.isin(cut)], group[~group.poll_id.isin(cut)]):
-            if len(part):
-                for out in track_bucket((bucket,), iter([part]), state):
-                    emitted |= {(int(r.poll_id), bucket, r.name) for r in out.itertuples()}
+    # Tracked in two parts, with the state saved in between, it agrees too.
+    order = sorted({(r[1], r[0]) for r in rows})
+    cut = [poll for _, poll in order[: len(order) // 2]]
+    emitted, state = set(), None
+    for part in (df.where(F.col("poll_id").isin(cut)), df.where(~F.col("poll_id").isin(cut))):
+        marked, state = track_listing(part, state)
+        emitted |= {(r.poll_id, r.bucket, r.name) for r in marked.where("emitted").collect()}
     assert emitted == {k for k, ok in want.items() if ok}
 
 
-class _State:
-    """A stand-in for Spark's GroupState in a direct call."""
-
-    def __init__(self):
-        self.value = None
-
-    @property
-    def exists(self):
-        return self.value is not None
-
-    @property
-    def get(self):
-        return self.value
-
-    def update(self, value):
-        self.value = value
-
-
 def test_hr_load_job_from_csv_files(spark, tmp_dir):
     os.makedirs(f"{tmp_dir}/in")
     header = ",".join(HR_COLUMNS)

@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.operators.clean import HR_COLUMNS
 from lakeshore.operators.ingest import stage_replace, track_listing
 from lakeshore.plans.objects import land_uploads
 from lakeshore.sinks.files import read_stored
+from lakeshore.sinks.warehouse import read_warehouse, warehouse_append
 from lakeshore.streaming.hr_files import hr_rows_of, loaded_rows, skipped, stream_hr_files
 from lakeshore.streaming.listing import emitted_versions, stream_listing
 from lakeshore.streaming.staging import current_staging, staging_audit, stream_ingest
@@ -93,6 +95,9 @@ def test_hr_stream_lands_rows_once(spark, tmp_dir):
     got = loaded_rows(spark, out)
     assert bag(got.collect()) == bag(want.collect())
     assert got.count() == 42
+    assert bag(read_warehouse(spark, f"{out}/rows").select(got.columns).collect()) == bag(want.collect())
+    with pytest.raises(ValueError):
+        warehouse_append(got, f"{out}/rows")
     reasons = {r.name: r.reason for r in skipped(spark, out).collect()}
     assert reasons["memo_0.txt"] == "not a .csv file"
     assert reasons["_hidden_100.csv"] == "empty file"
