@@ -9,7 +9,7 @@ Its nodes show what differs between pages and what is always the same:
 * constant nodes are template;
 * of the slots that vary, those that menus, adverts, forms, comments and the like
   fill are told by their names and by how much of their text is links;
-* the other slots are content. If a host marks its articles, content lies there.
+* the other slots are content. If a page marks its article, its content lies there.
 
 Each page is then aligned with the wrapper of its host and gives the blocks in
 content slots, whole and in order.
@@ -226,15 +226,8 @@ def is_boilerplate(label: str, in_article: bool) -> bool:
 
 
 def content_slots(wrapper: list) -> list:
-    """``[label, children, content]``: which nodes of a wrapper hold content."""
-    def total(node: list, in_article: bool) -> int:
-        inside = in_article or node[0].split()[0] in ARTICLE
-        if is_boilerplate(node[0], inside):
-            return 0
-        return (node[2][3] if inside else 0) + sum(total(c, inside) for c in node[1])
-
-    marked = total(wrapper, False) > 0
-
+    """``[label, children, content]``: which nodes of a wrapper hold content: 2 in
+    marked articles, 1 elsewhere (for pages without a marked article), else 0."""
     def varies(node: list) -> bool:
         return node[2][1] < node[2][2] or any(map(varies, node[1]))
 
@@ -246,19 +239,19 @@ def content_slots(wrapper: list) -> list:
         constant = low == high and changing and pages >= (CONSTANT_PAGES if in_article else 3)
         menu = not in_article and links > 0.6 * chars
         return [label, [slots(c, dropped, in_article, changing) for c in children],
-                not dropped and (in_article or not marked) and not constant and not menu]
+                0 if dropped or constant or menu else 1 + in_article]
 
     return slots(wrapper, False, False, varies(wrapper))
 
 
 @lru_cache(maxsize=4096)
-def _kept_nodes(wrapper: str, tree: str) -> tuple[bool, ...]:
-    """For each node of a page's tree, whether the wrapper has content there."""
-    def walk(node: list, slot: list, pairs: list) -> Iterator[bool]:
+def _content_of_nodes(wrapper: str, tree: str) -> tuple[int, ...]:
+    """For each node of a page's tree, what content the wrapper has there."""
+    def walk(node: list, slot: list, pairs: list) -> Iterator[int]:
         yield slot[2]
         at = {j: (slot[1][i], below) for i, j, below in pairs}
         for j, child in enumerate(node[1]):
-            own = at.get(j) or (["", [], False], [])
+            own = at.get(j) or (["", [], 0], [])
             yield from walk(child, *own)
 
     slots, page = json.loads(wrapper), json.loads(tree)
@@ -266,10 +259,12 @@ def _kept_nodes(wrapper: str, tree: str) -> tuple[bool, ...]:
 
 
 def main_text(html: str, wrapper: str) -> str:
-    """Content blocks of a page, one line each."""
+    """Content blocks of a page, one line each: those of its marked articles, or
+    of all content slots if it has no text in such an article."""
     page = Page(html)
-    kept = _kept_nodes(wrapper, json.dumps(page.tree))
-    return "\n".join(text for node, text, _ in page.blocks if kept[node])
+    content = _content_of_nodes(wrapper, json.dumps(page.tree))
+    kept = max((content[node] for node, _, _ in page.blocks), default=0) or 1
+    return "\n".join(text for node, text, _ in page.blocks if content[node] == kept)
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:

@@ -47,6 +47,14 @@ def test_host_without_marked_articles(spark):
     assert found[3].text == "Head 3.0\nLoose 3\nx3\ny\nHead 3.1\nLoose 3\nx3\ny"
 
 
+def test_host_with_marked_and_unmarked_pages(spark):
+    rows = [(i, "https://m.example.org/", page(f"T{i}", article(f"Title {i}", f"Text {i}") if i % 2
+             else f"<div class=text><h2>Head {i}</h2><p>Loose {i}</div>"), None, 0) for i in range(8)]
+    found = texts(spark, rows)
+    assert found[3].text == "Title 3\nText 3"
+    assert found[4].text == "Head 4\nLoose 4"
+
+
 def test_constant_line_within_articles_is_template(spark):
     rows = [(i, "https://z.example.org/", f"<article><h1>H{i}</h1><div>Share this</div><p>B{i}</article>",
              None, 0) for i in range(ex.CONSTANT_PAGES)]
@@ -62,8 +70,8 @@ def test_odd_pages(spark):
             (5, "https://d.example.org", deep, None, 0), (None, None, None, None, None)]
     rows += [(i, "https://c.example.org", same, None, 0) for i in range(10, 40)]
     found = texts(spark, rows)
-    assert {i: found[i].text for i in (1, 2, 3, 5, 10, None)} == {
-        1: "No host", 2: "", 3: "", 5: "deep", 10: "Copy", None: ""}
+    assert {i: found[i].text for i in (1, 2, 3, 4, 5, 10, None)} == {
+        1: "No host", 2: "", 3: "", 4: "a < b &", 5: "deep", 10: "Copy", None: ""}
     assert len(found) == 36
     assert texts(spark, []) == {}
 
