@@ -6,7 +6,8 @@ The trees of a host's pages are aligned by simple tree matching, which pairs as
 many nodes with equal names as their order allows, and merged to one wrapper.
 Its nodes show what differs between pages and what is always the same:
 
-* constant nodes are template;
+* constant nodes are template; within marked articles, where a heading can be the
+  same in all, only those made of links are;
 * of the slots that vary, those that menus, adverts, forms, comments and the like
   fill are told by their names and by how much of their text is links;
 * the other slots are content. If a page marks its article, its content lies there.
@@ -21,6 +22,7 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 from zlib import crc32
 
@@ -33,8 +35,9 @@ from lakeshore.llm.url_lists import url_host
 from lakeshore.llm.words import text_slices
 from lakeshore.sources.tables import read_table
 
-# A constant node within an article is template from this many pages on.
-CONSTANT_PAGES = 20
+# A node is constant if so many different pages have the same text in it. Copies
+# of one page are no evidence.
+CONSTANT_PAGES = 3
 # Wrappers of this many characters in all are sent to every task.
 BROADCAST_CHARS = 32 << 20
 MAX_DEPTH = 60
@@ -178,13 +181,15 @@ def match(a: list, b: list) -> tuple[int, list[tuple[int, int, list]]]:
     return 1 + best[0][0], pairs
 
 
-# What a wrapper knows of each node: pages with text in it, the smallest and the
-# largest checksum of that text, its characters, and those in links.
-NOTHING = (0, 1 << 32, -1, 0, 0)
+# What a wrapper knows of each node: the smallest CONSTANT_PAGES checksums of
+# different pages with text in it, the smallest and the largest checksum of that
+# text, its characters, and those in links.
+NOTHING = ((), 1 << 32, -1, 0, 0)
 
 
 def _both(a: tuple, b: tuple) -> tuple:
-    return a[0] + b[0], min(a[1], b[1]), max(a[2], b[2]), a[3] + b[3], a[4] + b[4]
+    pages = a[0] if a[0] == b[0] else sorted({*a[0], *b[0]})[:CONSTANT_PAGES]
+    return pages, min(a[1], b[1]), max(a[2], b[2]), a[3] + b[3], a[4] + b[4]
 
 
 def _with_facts(tree: list, facts: Iterator[tuple]) -> list:
@@ -211,7 +216,9 @@ def page_facts(page: Page, n_nodes: int) -> list[tuple]:
     for node, text, linked in page.blocks:
         texts[node].append(text)
         links[node] += linked
-    return [(1, (c := crc32("\n".join(t).encode("utf-8", "replace"))), c, sum(map(len, t)), k)
+    content = "\n".join(text for _, text, _ in page.blocks).encode("utf-8", "replace")
+    own = [int.from_bytes(blake2b(content, digest_size=8).digest())]
+    return [(own, (c := crc32("\n".join(t).encode("utf-8", "replace"))), c, sum(map(len, t)), k)
             if t else NOTHING for t, k in zip(texts, links)]
 
 
@@ -236,10 +243,11 @@ def content_slots(wrapper: list) -> list:
         if label.split()[0] in ARTICLE:
             in_article, changing = True, varies(node)
         dropped = dropped or is_boilerplate(label, in_article)
-        constant = low == high and changing and pages >= (CONSTANT_PAGES if in_article else 3)
-        menu = not in_article and links > 0.6 * chars
+        constant = low == high and changing and len(pages) >= CONSTANT_PAGES
+        menu = links > 0.6 * chars
+        template = constant and menu if in_article else constant or menu
         return [label, [slots(c, dropped, in_article, changing) for c in children],
-                0 if dropped or constant or menu else 1 + in_article]
+                0 if dropped or template else 1 + in_article]
 
     return slots(wrapper, False, False, varies(wrapper))
 

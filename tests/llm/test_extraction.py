@@ -55,11 +55,21 @@ def test_host_with_marked_and_unmarked_pages(spark):
     assert found[4].text == "Head 4\nLoose 4"
 
 
-def test_constant_line_within_articles_is_template(spark):
-    rows = [(i, "https://z.example.org/", f"<article><h1>H{i}</h1><div>Share this</div><p>B{i}</article>",
-             None, 0) for i in range(ex.CONSTANT_PAGES)]
-    assert texts(spark, rows)[1].text == "H1\nB1"
-    assert texts(spark, rows[:-1])[1].text == "H1\nShare this\nB1"
+def test_constant_line_within_articles_is_template_if_it_is_links(spark):
+    for n in (4, 40):
+        rows = [(i, "https://z.example.org/", f"<article><h1>H{i}</h1><div><a href=/s>Share this</a></div>"
+                 f"<h2>Ingredients</h2><p>B{i}</article>", None, 0) for i in range(n)]
+        assert texts(spark, rows)[1].text == "H1\nIngredients\nB1"
+
+
+def test_copies_of_a_page_do_not_make_it_template(spark):
+    for tag in ("article", "div"):
+        rows = [(i, "https://r.example.org/", f"<{tag}><h1>H{max(i, 30)}</h1><p>B{max(i, 30)}</p>"
+                 + ("<table><tr><td>Only here</table>" if i <= 30 else "") + f"</{tag}>", None, 0)
+                for i in range(35)]
+        found = texts(spark, rows)
+        assert found[1].text == found[30].text == "H30\nB30\nOnly here"
+        assert found[33].text == "H33\nB33"
 
 
 def test_odd_pages(spark):
