@@ -9,7 +9,9 @@ Its nodes show what differs between pages and what is always the same:
 * constant nodes are template; within marked articles, where a heading can be the
   same in all, only those made of links are;
 * of the slots that vary, those that menus, adverts, forms, comments and the like
-  fill are told by their names and by how much of their text is links;
+  fill are told by their names and by how much of their text is links. An element
+  that holds most of a page's text is not told by its name: it can be a layout
+  "with sidebar", or a form around the whole page;
 * the other slots are content. If a page marks its article, its content lies there.
 
 Each page is then aligned with the wrapper of its host and gives the blocks in
@@ -24,6 +26,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
 from html import unescape
+from typing import NamedTuple
 from zlib import crc32
 
 import pyarrow as pa
@@ -47,7 +50,7 @@ INLINE = frozenset(
     "nobr picture q s samp small source span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("script style title textarea noscript template iframe svg object".split())
-BOILERPLATE_TAGS = frozenset("nav footer aside form head button select menu dialog".split())
+BOILERPLATE_TAGS = frozenset("nav footer aside head button select menu dialog".split())
 ARTICLE = frozenset("article main".split())
 BOILERPLATE_NAMES = frozenset(
     "ad ads adv advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
@@ -55,6 +58,8 @@ BOILERPLATE_NAMES = frozenset(
     "navbar navigation newsletter notice notices pagination pager popup promo promotion promoted "
     "related respond search share sharing sidebar signup skip social sponsor sponsored subscribe "
     "subscription toolbar topbar widget widgets".split())
+# Comments can be longer than what they are about.
+COMMENT_NAMES = frozenset("comment comments disqus respond".split())
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)"""
     r"""((?:[^<>"']|"[^"<]*"|'[^'<]*')*+|[^>]*)(?:>|\Z)""", re.S)
@@ -222,57 +227,105 @@ def page_facts(page: Page, n_nodes: int) -> list[tuple]:
             if t else NOTHING for t, k in zip(texts, links)]
 
 
-def is_boilerplate(label: str, in_article: bool) -> bool:
-    """Whether an element's tag, class, id or role names something that
-    surrounds articles. The header of an article holds its title."""
+def surrounds_by_tag(label: str, in_article: bool) -> bool:
+    """Whether an element's tag is for what surrounds articles. The header of an
+    article holds its title."""
+    tag = label.split()[0]
+    return tag in BOILERPLATE_TAGS or tag == "header" and not in_article
+
+
+def surrounds_by_name(label: str, in_article: bool) -> bool:
+    """Whether an element's class, id or role names something that surrounds
+    articles, or it is a form."""
     tag, *names = label.split()
     if tag in ARTICLE or tag in ("body", "html"):
         return False
-    return (tag in BOILERPLATE_TAGS or (tag == "header" or "header" in names) and not in_article
+    return (tag == "form" or "header" in names and not in_article
             or not BOILERPLATE_NAMES.isdisjoint(names))
 
 
-def content_slots(wrapper: list) -> list:
-    """``[label, children, content]``: which nodes of a wrapper hold content: 2 in
-    marked articles, 1 elsewhere (for pages without a marked article), else 0."""
+def text_slots(wrapper: list) -> list:
+    """``[label, children, slot]``: what text the nodes of a wrapper hold: 0 for
+    template and menus, 2 if it varies between pages, else 1."""
     def varies(node: list) -> bool:
         return node[2][1] < node[2][2] or any(map(varies, node[1]))
 
-    def slots(node: list, dropped: bool, in_article: bool, changing: bool) -> list:
+    def slots(node: list, in_article: bool, changing: bool) -> list:
         label, children, (pages, low, high, chars, links) = node
         if label.split()[0] in ARTICLE:
             in_article, changing = True, varies(node)
-        dropped = dropped or is_boilerplate(label, in_article)
         constant = low == high and changing and len(pages) >= CONSTANT_PAGES
         menu = links > 0.6 * chars
         template = constant and menu if in_article else constant or menu
-        return [label, [slots(c, dropped, in_article, changing) for c in children],
-                0 if dropped or template else 1 + in_article]
+        return [label, [slots(c, in_article, changing) for c in children],
+                0 if template else 1 + (low < high)]
+
+    return slots(wrapper, False, varies(wrapper))
+
 
-    return slots(wrapper, False, False, varies(wrapper))
+class Place(NamedTuple):
+    """Where a node of a page is: its slot in the wrapper (0 also below tags that
+    surround articles), whether it is in a marked article or in comments, and the
+    elements around it whose names are those of boilerplate."""
+
+    slot: int
+    in_article: bool
+    in_comments: bool
+    named: frozenset[int]
 
 
 @lru_cache(maxsize=4096)
-def _content_of_nodes(wrapper: str, tree: str) -> tuple[int, ...]:
-    """For each node of a page's tree, what content the wrapper has there."""
-    def walk(node: list, slot: list, pairs: list) -> Iterator[int]:
-        yield slot[2]
+def _places(wrapper: str, tree: str) -> tuple[Place, ...]:
+    """The place of each node of a page's tree."""
+    found: list[Place] = []
+
+    def walk(node: list, slot: list, pairs: list, around: Place) -> None:
+        tag, *names = node[0].split()
+        if tag == "main":  # by its definition, not a part of what is around it
+            around = Place(1, True, False, frozenset())
+        in_article = around.in_article or tag in ARTICLE
+        named = around.named | ({len(found)} if surrounds_by_name(node[0], in_article) else set())
+        shown = around.slot and not surrounds_by_tag(node[0], in_article)
+        in_comments = around.in_comments or not COMMENT_NAMES.isdisjoint(names) and len(found) in named
+        found.append(Place(slot[2] if shown else 0, in_article, in_comments, named))
+        here = Place(int(shown), in_article, in_comments, named)
         at = {j: (slot[1][i], below) for i, j, below in pairs}
         for j, child in enumerate(node[1]):
-            own = at.get(j) or (["", [], 0], [])
-            yield from walk(child, *own)
+            walk(child, *(at.get(j) or (["", [], 0], [])), here)
 
     slots, page = json.loads(wrapper), json.loads(tree)
-    return tuple(walk(page, slots, match(slots, page)[1]))
+    walk(page, slots, match(slots, page)[1], Place(1, False, False, frozenset()))
+    return tuple(found)
+
+
+def _with_most_text(blocks: list[tuple[Place, int, str]]) -> set[int]:
+    """The named elements that hold over half of the text of ``blocks``. Text that
+    varies counts, without comments; if there is none, all does."""
+    blocks = [b for b in blocks if b[0].slot == 2] or blocks
+    blocks = [b for b in blocks if not b[0].in_comments] or blocks
+    held: dict[int, int] = {}
+    for place, size, _ in blocks:
+        for element in place.named:
+            held[element] = held.get(element, 0) + size
+    total = sum(size for _, size, _ in blocks)
+    return {element for element, size in held.items() if 2 * size > total}
 
 
 def main_text(html: str, wrapper: str) -> str:
     """Content blocks of a page, one line each: those of its marked articles, or
     of all content slots if it has no text in such an article."""
     page = Page(html)
-    content = _content_of_nodes(wrapper, json.dumps(page.tree))
-    kept = max((content[node] for node, _, _ in page.blocks), default=0) or 1
-    return "\n".join(text for node, text, _ in page.blocks if content[node] == kept)
+    places = _places(wrapper, json.dumps(page.tree))
+    blocks = [(places[node], len(text) - links, text) for node, text, links in page.blocks
+              if places[node].slot]
+    around = _with_most_text(blocks)
+    # Marked articles in a named element are teasers if there is more text elsewhere.
+    marked = [b for b in blocks if b[0].in_article]
+    loose = sum(size for place, size, _ in blocks if not place.in_article and place.named <= around)
+    if not loose or sum(size for place, size, _ in marked if not place.in_comments) > loose:
+        around |= _with_most_text(marked)
+    kept = [b for b in blocks if b[0].named <= around]
+    return "\n".join(text for _, _, text in [b for b in kept if b[0].in_article] or kept)
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
@@ -304,7 +357,7 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
         if wrappers:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(wrappers)),
-                 pa.array([json.dumps(content_slots(w)) for w in wrappers.values()])],
+                 pa.array([json.dumps(text_slots(w)) for w in wrappers.values()])],
                 ["host", "wrapper"])
 
     return (pages.mapInArrow(profile, "host string, tree string, facts string")

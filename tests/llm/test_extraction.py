@@ -72,6 +72,28 @@ def test_copies_of_a_page_do_not_make_it_template(spark):
         assert found[33].text == "H33\nB33"
 
 
+def test_names_do_not_drop_what_holds_the_main_text(spark):
+    def loose(i):
+        return f"<div class=text><h2>Head {i}</h2><p>{f'Loose text {i} ' * 9}</div>"
+
+    def marked(i):
+        return article(f"Title {i}", f"Text {i}")
+
+    kinds = [
+        lambda i: page(f"T{i}", f"<div class='layout has-sidebar'>{marked(i)}</div>"),
+        lambda i: f"<form id=page>{page(f'T{i}', marked(i)).replace('form action', 'div class')}</form>",
+        lambda i: page(f"T{i}", f"<div class='layout has-sidebar'>{loose(i)}</div>"),
+        lambda i: f"<form id=page>{loose(i)}<div class=related><article>More {i}</article></div></form>",
+        lambda i: page(f"T{i}", loose(i) + "<section class=comments>"
+                       + f"<article>{f'I say {i} ' * 50}</article></section>")]
+    rows = [(10 * k + i, f"https://n{k}.example.org/", kind(i), None, 0)
+            for k, kind in enumerate(kinds) for i in range(5)]
+    found = texts(spark, rows)
+    for k in range(len(kinds)):
+        assert found[10 * k + 3].text == (
+            "Title 3\nText 3" if k < 2 else "Head 3\n" + " ".join(["Loose text 3"] * 9)), k
+
+
 def test_odd_pages(spark):
     same = "<article><p>Copy</article>"
     deep = "<div>" * 5000 + "deep" + "</div>" * 5000
