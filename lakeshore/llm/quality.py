@@ -8,9 +8,10 @@ Gumbel top-k: random noise is added to their log weights, and the k largest
 sums are taken. k is the number of documents whose weight is above a cut fitted
 on labelled ones, so noise only decides near the cut.
 
-The n-grams are those of word forms: the kinds of characters a word starts and
-ends with, its length and whether it repeats the word before. They hold for
-words never seen, in any language.
+The n-grams are those of the words themselves, which tell spam in plain spelling,
+and those of word forms: the kinds of characters a word starts and ends with, its
+length and whether it repeats the word before. Forms hold for words never seen, in
+any language.
 """
 
 from __future__ import annotations
@@ -26,7 +27,9 @@ from lakeshore.llm.tasks import map_batches, saved
 from lakeshore.llm.words import mix, split_words, text_slices
 from lakeshore.sources.tables import read_table
 
-BUCKETS = 1 << 16
+# Buckets of forms, and as many of words after them.
+FORMS = 1 << 16
+BUCKETS = 2 * FORMS
 MAX_LABELLED = 20_000
 SHARPNESS = 60.0
 SEED = 23
@@ -39,9 +42,9 @@ _KIND[ord("A"):ord("Z") + 1] = ord("A")
 _KIND[ord("0"):ord("9") + 1] = ord("0")
 
 
-def form_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of the forms of all words and pairs of words, and for each the
-    number of its text."""
+def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of all words and pairs of words and of their forms, and for each
+    the number of its text."""
     w = split_words(texts)
     if not len(w.hashes):
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
@@ -54,16 +57,29 @@ def form_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
                np.maximum(w.ends - 2, w.starts), w.ends - 1):
         form = form * np.uint64(256) + _KIND[w.raw[at]]
     form = mix(form * np.uint64(32) + length)
-    pairs = mix(form[:-1] * np.uint64(3) + form[1:])[text[1:] == text[:-1]]
-    buckets = (np.concatenate([form, pairs]) % np.uint64(BUCKETS)).astype(np.int64)
-    return buckets, np.concatenate([text, text[1:][text[1:] == text[:-1]]])
+    joined = text[1:] == text[:-1]
+    buckets = [(np.concatenate([one, mix(one[:-1] * np.uint64(3) + one[1:])[joined]])
+                % np.uint64(FORMS)).astype(np.int64) for one in (form, w.hashes)]
+    return (np.concatenate([buckets[0], buckets[1] + FORMS]),
+            np.tile(np.concatenate([text, text[1:][joined]]), 2))
 
 
 def log_weights(texts: pa.Array, ratios: np.ndarray) -> np.ndarray:
-    """Mean log ratio of each text's n-grams; 0 for a text without words."""
-    buckets, text = form_ngrams(texts)
-    n = np.bincount(text, minlength=len(texts))
-    return np.bincount(text, ratios[buckets], len(texts)) / np.maximum(n, 1)
+    """Mean log ratio of each text's n-grams of forms plus that of its n-grams of
+    words; 0 for a text without words."""
+    buckets, text = ngrams(texts)
+    return _means(text, ratios[buckets], len(texts))
+
+
+def _means(text: np.ndarray, ratios: np.ndarray, n_texts: int) -> np.ndarray:
+    n = np.bincount(text, minlength=n_texts) / 2
+    return np.bincount(text, ratios, n_texts) / np.maximum(n, 1)
+
+
+def _log_ratios(good: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """How much oftener good texts have n-grams than all texts let expect. What is
+    rare in both says little, what neither has seen nothing."""
+    return np.log((good + 1) / (expected + 1))
 
 
 def labelled(labels: DataFrame, label: str, most: int) -> DataFrame:
@@ -90,7 +106,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED
         raw, good = np.zeros(BUCKETS, dtype=np.int64), np.zeros(BUCKETS, dtype=np.int64)
         for batch in batches:
             for part in text_slices(batch, "text"):
-                buckets, text = form_ngrams(part.column("text"))
+                buckets, text = ngrams(part.column("text"))
                 raw += np.bincount(buckets, minlength=BUCKETS)
                 is_good = part.column("label").fill_null(0).to_numpy(zero_copy_only=False) == 1
                 good += np.bincount(buckets[is_good[text]], minlength=BUCKETS)
@@ -100,25 +116,35 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED
 
     counts = (rows.mapInArrow(count, "bucket long, raw long, good long")
               .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")).collect())
-    raw, good = np.ones(BUCKETS), np.ones(BUCKETS)
+    raw, good = np.zeros(BUCKETS), np.zeros(BUCKETS)
     for bucket, n_raw, n_good in counts:
         raw[bucket] += n_raw
         good[bucket] += n_good
-    if good.sum() == BUCKETS:
+    if not good.any():
         return np.zeros(BUCKETS), 0.0
-    # Buckets that neither model has seen say nothing.
-    ratios = np.where(raw > 1, np.log(good / good.sum()) - np.log(raw / raw.sum()), 0.0)
-    return ratios, _cut(rows.where("label is not null"), ratios)
+    expected = raw * (good.sum() / raw.sum())
+    return _log_ratios(good, expected), _cut(rows.where("label is not null"), good, expected)
 
 
-def _cut(rows: DataFrame, ratios: np.ndarray) -> float:
+def _cut(rows: DataFrame, good: np.ndarray, expected: np.ndarray) -> float:
     """The weight that parts labelled documents with fewest errors, halfway
-    between its neighbours; below all if none is labelled bad."""
-    shared = rows.sparkSession.sparkContext.broadcast(ratios)
+    between its neighbours; below all if none is labelled bad.
+
+    A good document is weighed without its own part in the target model, as one
+    that isn't labelled: its rare words would speak for it.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast((good, expected))
+
+    def weigh_part(part: pa.RecordBatch) -> np.ndarray:
+        good, expected = shared.value
+        buckets, text = ngrams(part.column("text"))
+        is_good = part.column("label").to_numpy(zero_copy_only=False) == 1
+        _, at, n = np.unique(text * BUCKETS + buckets, return_inverse=True, return_counts=True)
+        others = np.maximum(good[buckets] - n[at] * is_good[text], 0)
+        return _means(text, _log_ratios(others, expected[buckets]), part.num_rows)
 
     def weigh(batch: pa.RecordBatch) -> pa.RecordBatch:
-        weights = np.concatenate([log_weights(part.column("text"), shared.value)
-                                  for part in text_slices(batch, "text")])
+        weights = np.concatenate([weigh_part(part) for part in text_slices(batch, "text")])
         return pa.RecordBatch.from_arrays(
             [pa.array(weights), batch.column("label").cast(pa.int64())], ["weight", "label"])
 

@@ -40,6 +40,20 @@ def test_unlabelled_documents_are_told_apart(tables):
     assert {r.doc_id for r in scored} == ids
 
 
+def test_spam_in_plain_spelling_is_told_by_its_words(spark):
+    rng = random.Random(3)
+    # Spam made up for the tests: other words of the same lengths.
+    other = str.maketrans("abcdefghijklmnopqrstuvwxyz", "bcdefghijklmnopqrstuvwxyza")
+    rows = [(i, text if i % 3 else text.translate(other), "en", "s", None, "x", 1, "r", "h")
+            for i in range(900) for text in [prose(rng, rng.randint(30, 90)).lower()]]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    labels = spark.createDataFrame([(i, int(i % 3 > 0), 0) for i in range(450)],
+                                   "doc_id long, quality int, toxic int")
+    ids = {r.doc_id for r in quality.select_good(docs, labels).select("doc_id").collect()}
+    wanted = {i for i in range(900) if i % 3}
+    assert len(wanted - ids) <= 9 and len(ids - wanted) <= 9
+
+
 def test_odd_tables(odd_docs, no_docs, tables):
     _, labels = tables
     assert quality.select_good(odd_docs, labels.limit(0)).count() == odd_docs.count()
