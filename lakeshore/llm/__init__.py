@@ -10,6 +10,9 @@
 * ``toxicity``      toxic text learned from positive and unlabelled examples
 * ``url_lists``     allow and block lists as they stood when a page was fetched
 * ``mixing``        source mixtures with target weights
+* ``chat``          chat logs folded into messages and formatted for training
+* ``periodic_runs`` stretches of text that repeat with a period
+* ``ranked_search`` the best documents for each of a set of items
 
 ``words`` holds the shared NumPy code that hashes words and word n-grams of
 whole Arrow columns, and ``tasks`` the small Spark helpers.
