@@ -13,6 +13,7 @@ from lakeshore.operators.ingest import stage_replace, track_listing
 from lakeshore.plans.objects import land_uploads
 from lakeshore.sinks.files import read_stored
 from lakeshore.sinks.warehouse import read_warehouse, warehouse_append
+from lakeshore.streaming.common import LOG_SCHEMA
 from lakeshore.streaming.hr_files import hr_rows_of, loaded_rows, skipped, stream_hr_files
 from lakeshore.streaming.listing import emitted_versions, stream_listing
 from lakeshore.streaming.staging import current_staging, staging_audit, stream_ingest
@@ -83,6 +84,29 @@ def test_staging_stream_restart_and_replay(spark, tmp_dir):
         assert fh.read() == bytes(newest.content)
 
 
+def test_older_uploads_never_replace_staged_files(spark, tmp_dir):
+    log, staging, ckpt, files = (f"{tmp_dir}/{x}" for x in ("log", "staging", "ckpt", "files"))
+
+    def land(*seqs):
+        # Made-up uploads, logged out of order; each says its own number.
+        rows = [(n, "intake", f"f{n % 3}.csv", 1, T0, str(n).encode()) for n in seqs]
+        spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log)
+
+    def staged():
+        return {r.name: int(bytes(r.content)) for r in read_stored(spark, files).collect()}
+
+    land(9, 4, 3)
+    stream_ingest(spark, log, staging, ckpt, files_root=files)
+    assert staged() == {"f0.csv": 9, "f1.csv": 4}
+    land(6, 1, 5, 2)
+    stream_ingest(spark, log, staging, ckpt, files_root=files)
+    assert staged() == {"f0.csv": 9, "f1.csv": 4, "f2.csv": 5}
+    drop_last_commit(ckpt)
+    land(12, 7)
+    stream_ingest(spark, log, staging, ckpt, files_root=files)
+    assert staged() == {"f0.csv": 12, "f1.csv": 7, "f2.csv": 5}
+
+
 def test_hr_stream_lands_rows_once(spark, tmp_dir):
     log, out, ckpt = f"{tmp_dir}/log", f"{tmp_dir}/out", f"{tmp_dir}/ckpt"
     land_uploads(made_up_uploads(spark, 0, 30), log, files_rows=10)
