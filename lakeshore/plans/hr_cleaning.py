@@ -24,11 +24,12 @@ from lakeshore.operators.clean import HR_CLEAN_COLUMNS, HR_COLUMNS, HR_DEFAULTS,
 from lakeshore.operators.profile import category_variants, column_profile, infer_csv_types
 from lakeshore.operators.query import count_rows as count_rows_op
 from lakeshore.operators.query import schema_text
-from lakeshore.session import run_dir
+from lakeshore.session import run_dir, setting
 from lakeshore.sinks.csv import csv_compact
 from lakeshore.sinks.files import with_content
 from lakeshore.sinks.warehouse import read_warehouse, warehouse_append
 from lakeshore.sources.csv import csv_scan
+from lakeshore.sources.split_csv import csv_scan_split
 from lakeshore.sources.landed import has_all_columns, parse_hr_rows, with_header
 from lakeshore.sources.tables import read_table
 
@@ -296,6 +297,21 @@ def load_hr_files(objects: DataFrame, warehouse: str, export: str | None, quaran
                                                   for c in ("n_rows", "n_bad")]))
 
 
+def load_large_csv(spark: SparkSession, path: str, warehouse: str) -> None:
+    """Append the cleaned rows of one HR CSV file to a warehouse table.
+
+    All tasks of the cluster share the file, whatever its size and wherever its
+    quoted fields hold line breaks. The table has ``line_no`` besides the cleaned
+    columns: the line on which the row's record begins. Columns follow the header's
+    names; a file that lacks one is rejected before anything is written.
+    """
+    # Else a file of a few megabytes would be one task.
+    with setting(spark, "spark.sql.files.openCostInBytes", "65536"):
+        raw = csv_scan_split(spark, path)
+        clean.require_columns(raw, HR_COLUMNS, "HR input")
+        warehouse_append(clean_hr(raw.select("line_no", *HR_COLUMNS), keep=["line_no"]), warehouse)
+
+
 def hr_csv_etl_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the staged HR rows and append them to a new warehouse table.
 
