@@ -47,6 +47,7 @@ CASES = [
     (exports.hr_csv_export_compact, exports.ROUND_TRIP_SQL),
     (exports.warehouse_append_twice, exports.WAREHOUSE_APPEND_TWICE_SQL),
     (exports.jdbc_append, exports.ROUND_TRIP_SQL),
+    (exports.jdbc_load_once, exports.ROUND_TRIP_SQL),
     (exports.warehouse_partitioned_by_city, exports.ROUND_TRIP_SQL),
     (objects.audit_attributes, objects.AUDIT_ATTRIBUTES_SQL),
     (objects.stage_replace, objects.STAGE_REPLACE_SQL),
