@@ -14,6 +14,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         hr_cleaning,
         hr_merge,
         hr_reports,
+        hr_trends,
         listings,
         objects,
         tabular,
@@ -21,7 +22,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     )
 
     found: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
-    for module in (hr_cleaning, hr_reports, hr_merge, exports, objects, listings, uploads,
+    for module in (hr_cleaning, hr_reports, hr_trends, hr_merge, exports, objects, listings, uploads,
                    tabular):
         for name in getattr(module, "JOBS", ()):
             found[name] = getattr(module, name)

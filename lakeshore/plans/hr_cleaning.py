@@ -24,6 +24,7 @@ from lakeshore.operators.clean import HR_CLEAN_COLUMNS, HR_COLUMNS, HR_DEFAULTS,
 from lakeshore.operators.profile import category_variants, column_profile, infer_csv_types
 from lakeshore.operators.query import count_rows as count_rows_op
 from lakeshore.operators.query import schema_text
+from lakeshore.operators.spelling import misspelt_categories as misspelt
 from lakeshore.session import run_dir, setting
 from lakeshore.sinks.csv import csv_compact
 from lakeshore.sinks.files import with_content
@@ -472,6 +473,14 @@ def category_variant_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return category_variants(_hr_raw(spark, tables_dir), CATEGORY_COLUMNS)
 
 
+SPELT_COLUMNS = ("gender", "enrolled_university", "education_level", "major_discipline", "company_type")
+
+
+def misspelt_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probable misspellings among the category values, with the spelling they stand for."""
+    return misspelt(_hr_raw(spark, tables_dir), SPELT_COLUMNS)
+
+
 def csv_type_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The type a CSV reader's inference would give each raw column."""
     return infer_csv_types(_hr_raw(spark, tables_dir), HR_COLUMNS)
@@ -489,6 +498,7 @@ JOBS = (
     "csv_type_inference",
     "hr_column_profile",
     "category_variant_report",
+    "misspelt_categories",
     "raw_vs_clean_predicate_counts",
     "load_reconciliation",
     "hr_reject_quarantine",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeshore import fs
 from lakeshore.functions.time import utc_date
+from lakeshore.operators.chunks import new_bytes
 from lakeshore.operators import ingest
 from lakeshore.operators.ordered import POSITION, number_within_groups
 from lakeshore.session import run_dir
@@ -426,6 +427,11 @@ def land_files(spark: SparkSession, src: str, log: str, bucket: str,
     return land_uploads(uploads_from_files(spark, src, bucket), log, store)
 
 
+def upload_new_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of each upload that the store would not have, if it kept equal pieces once."""
+    return new_bytes(_landed(spark, tables_dir))
+
+
 def log_high_water(spark: SparkSession, log: str) -> int:
     """The largest ``seq`` in the landing log (0 when empty); reads only that column."""
     if not fs.data_files(spark, log):
@@ -453,6 +459,7 @@ JOBS = (
     "landed_hr_rows_parse",
     "tabular_csv_scan",
     "fetch_objects",
+    "upload_new_bytes",
     "tabular_shape_checks",
     "staging_backlog_by_bucket",
 )

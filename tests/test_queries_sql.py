@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from lakeshore.plans import exports, hr_cleaning, hr_merge, hr_reports, listings, objects
+from lakeshore.plans import exports, hr_cleaning, hr_merge, hr_reports, hr_trends, listings, objects
 from lakeshore.plans import tabular, uploads
 from tests.conftest import assert_same_bag
 
@@ -49,6 +49,7 @@ CASES = [
     (exports.jdbc_append, exports.ROUND_TRIP_SQL),
     (exports.jdbc_load_once, exports.ROUND_TRIP_SQL),
     (exports.warehouse_partitioned_by_city, exports.ROUND_TRIP_SQL),
+    (hr_trends.monthly_enrollee_snapshots, hr_trends.MONTHLY_ENROLLEE_SNAPSHOTS_SQL),
     (objects.audit_attributes, objects.AUDIT_ATTRIBUTES_SQL),
     (objects.stage_replace, objects.STAGE_REPLACE_SQL),
     (objects.dedup_landed_uploads, objects.DEDUP_LANDED_UPLOADS_SQL),
