@@ -50,14 +50,6 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, False).close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file, replacing one of that name."""
-    fs, p = _fs_and_path(spark, path)
-    out = fs.create(p, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-
-
 def replace_file(spark: SparkSession, new: str, target: str) -> None:
     """Move the file ``new`` to ``target`` in one step, over a file already there."""
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()

@@ -275,10 +275,11 @@ def load_hr_files(objects: DataFrame, warehouse: str, export: str | None, quaran
 
     ``objects`` has ``seq, bucket, name, content``, a row for each file.
     Files are parsed by their own headers; one that lacks a column is rejected
-    and doesn't stop the others. Rows are written once to ``work``. Bad values
-    go to the table ``quarantine``, then the cleaned rows are exported as one CSV
-    file, and appended last: if anything fails before, the warehouse is as it
-    was. Returns ``bucket, name, status, n_rows, n_bad``.
+    and doesn't stop the others. Rows are written once to ``work``. The cleaned rows
+    are exported as one CSV file, bad values written to a load of their own in
+    ``quarantine``, and the cleaned rows appended last: if anything fails before, the
+    warehouse is as it was, and the bad values don't count until the rows do (see
+    ``read_loads``). Returns ``bucket, name, status, n_rows, n_bad``.
     """
     spark = objects.sparkSession
     file = ("seq", "bucket", "name")
@@ -286,8 +287,10 @@ def load_hr_files(objects: DataFrame, warehouse: str, export: str | None, quaran
     parse_hr_rows(objects).write.mode("errorifexists").parquet(f"{work}/parsed")
     raw = spark.read.parquet(f"{work}/parsed")
     batch = run_hr_load(spark, raw, None, export, work)
-    warehouse_append(quarantine_records(raw, keep=(*file, "line_no")), quarantine)
+    load = _new_load(spark, quarantine)
+    quarantine_records(raw, keep=(*file, "line_no")).write.parquet(f"{load}/records")
     warehouse_append(batch, warehouse)
+    fs.touch(spark, f"{load}/{_DONE}")
     rows = raw.groupBy(*file).agg(F.count(F.lit(1)).alias("n_rows"))
     bad = quarantine_records(raw, keep=file).groupBy(*file).agg(F.count(F.lit(1)).alias("n_bad"))
     named = with_header(objects.select(*file, "content"))
@@ -348,6 +351,12 @@ def read_loads(spark: SparkSession, table: str, part: str = "records") -> DataFr
     return spark.read.parquet(*sorted(done)) if done else None
 
 
+def _new_load(spark: SparkSession, table: str) -> str:
+    """The folder for the next load of ``table``."""
+    numbers = [int(name[len(_LOAD):]) for name, _ in fs.list_dir(spark, table) if name.startswith(_LOAD)]
+    return f"{table}/{_LOAD}{max(numbers, default=0) + 1:06d}"
+
+
 def load_file_versions(raw: DataFrame, table: str) -> DataFrame:
     """Add the cleaned records of file versions not yet in ``table``.
 
@@ -359,9 +368,7 @@ def load_file_versions(raw: DataFrame, table: str) -> DataFrame:
     """
     spark = raw.sparkSession
     records, versions = load_new_file_versions(raw, read_loads(spark, table, "versions"))
-    numbers = [int(name[len(_LOAD):]) for name, _ in fs.list_dir(spark, table)
-               if name.startswith(_LOAD)]
-    folder = f"{table}/{_LOAD}{max(numbers, default=0) + 1:06d}"
+    folder = _new_load(spark, table)
     records.write.parquet(f"{folder}/records")
     versions.withColumn("loaded_at", F.current_timestamp()).write.parquet(f"{folder}/versions")
     fs.touch(spark, f"{folder}/{_DONE}")

@@ -331,7 +331,8 @@ def land_uploads(uploads: DataFrame, log: str, store: str | None = None,
                  order: str = "arrival", files_rows: int = 100) -> DataFrame:
     """Store uploads unchanged and append one landing-log row per upload.
 
-    ``uploads`` has ``bucket, name, modified, content``. A ``seq`` given with
+    ``uploads`` has ``bucket, name, modified`` and ``content``, or the ``path`` of a file
+    with it, which is read once, by the task that logs the upload. A ``seq`` given with
     them is kept; it must be unique and above those in the log. Without one,
     uploads get the next values after the log's largest, densely, in the order
     of the unique column ``order``. Nothing is parsed or validated; zero-byte
@@ -350,10 +351,13 @@ def land_uploads(uploads: DataFrame, log: str, store: str | None = None,
         # the global sort and its checkpoint never carry file contents.
         positions = number_within_groups(uploads.select(order), [], [order], by="range")
         landed = uploads.join(positions, order).withColumn("seq", F.lit(base) + F.col(POSITION))
-    landed = landed.select(F.col("seq").cast("bigint").alias("seq"), "bucket", "name",
-                           F.octet_length("content").cast("bigint").alias("size"),
-                           "modified", "content")
-    (landed.repartitionByRange("seq").sortWithinPartitions("seq")
+    held = "content" if "content" in landed.columns else "path"
+    dealt = (landed.select(F.col("seq").cast("bigint").alias("seq"), "bucket", "name", "modified", held)
+             .repartitionByRange("seq").sortWithinPartitions("seq"))
+    if held == "path":
+        dealt = with_content(dealt)
+    (dealt.select("seq", "bucket", "name", F.octet_length("content").cast("bigint").alias("size"),
+                  "modified", "content")
      .write.mode("append").option("maxRecordsPerFile", files_rows).parquet(log))
     new_rows = spark.read.parquet(log).where(F.col("seq") > base)
     if store is not None:
@@ -414,11 +418,9 @@ def staging_backlog_by_bucket(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def uploads_from_files(spark: SparkSession, src: str, bucket: str) -> DataFrame:
-    """All files under ``src`` as uploads into ``bucket``, in path order; the
-    tasks read their bytes."""
-    files = ingest.list_objects(spark, src, bucket)
-    return with_content(files).select("bucket", "name", "modified", "content",
-                                      F.col("path").alias("arrival"))
+    """All files under ``src`` as uploads into ``bucket``, in path order."""
+    return ingest.list_objects(spark, src, bucket).select(
+        "bucket", "name", "modified", "path", F.col("path").alias("arrival"))
 
 
 def land_files(spark: SparkSession, src: str, log: str, bucket: str,

@@ -1,10 +1,9 @@
 """CSV exports that read back unchanged.
 
-An export folder holds its files directly (``part-00000.csv`` and so on), for
-loaders that look for them there. A new export is written aside first; then
-each file moves over the one of the last export, so a failed export leaves the
-last one as it is. If there were more files before, the others keep only their
-header line. The export of one file is replaced in one step.
+Every export to a folder goes to a version folder of its own, as in a warehouse
+table, and is the current one when Spark has marked it complete. So a reader sees
+one whole export, the last or the new one, whenever a run fails. For loaders that
+take a plain file, an export of one file is moved over the last one in one step.
 
 Spark's CSV writer escapes quotes with a backslash and strips outer spaces by
 default; standard readers expect doubled quotes. The exports here write
@@ -20,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakeshore import fs
+from lakeshore.sinks.warehouse import current_version_path, next_version_path
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -48,36 +48,22 @@ READ_OPTIONS = {
 }
 
 
-def _header_line(columns: list[str], sep: str) -> str:
-    quoted = ['"' + c.replace('"', '""') + '"' if set(c) & {sep, '"', "\n"} else c for c in columns]
-    return sep.join(quoted) + "\n"
-
-
 def csv_export(df: DataFrame, path: str, **options: str) -> list[str]:
-    """Write ``df`` to the folder ``path``, in place of the last export there;
-    returns the files with its rows.
+    """Write ``df`` as the current export of the folder ``path``; returns its files.
 
     Every task writes its own part file with the header line, so the export
-    is as parallel as the data.
+    is as parallel as the data. Earlier exports stay until they are cleared away.
     """
     spark = df.sparkSession
-    with fs.OwnFolder(spark, path) as made:
-        df.write.mode("errorifexists").options(**{**WRITE_OPTIONS, **options}).csv(made)
-        new, old = fs.data_files(spark, made, ".csv"), fs.data_files(spark, path, ".csv")
-        files = [f"{path}/part-{i:05d}.csv" for i in range(len(new))]
-        for part, target in zip(new, files, strict=True):
-            fs.replace_file(spark, f"{made}/{part}", target)
-        header = _header_line(df.columns, options.get("sep", ","))
-        for name in old:
-            if f"{path}/{name}" not in files:
-                fs.write_text(spark, f"{made}/{name}", header)
-                fs.replace_file(spark, f"{made}/{name}", f"{path}/{name}")
-    return files
+    target = next_version_path(spark, path)
+    df.write.mode("errorifexists").options(**{**WRITE_OPTIONS, **options}).csv(target)
+    return [f"{target}/{name}" for name in fs.data_files(spark, target, ".csv")]
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType | str,
                     **options: str) -> DataFrame:
-    """Parse the export in the folder ``path``, or one file of it, back."""
+    """Parse the current export of the folder ``path``, or one file, back."""
+    path = current_version_path(spark, path) or path
     return spark.read.schema(schema).options(**{**READ_OPTIONS, **options}).csv(path)
 
 
@@ -85,16 +71,22 @@ def csv_compact(df: DataFrame, path: str, files: int = 1, **options: str) -> lis
     """Export to exactly ``files`` CSV files (default one) with headers.
 
     ``repartition`` (not ``coalesce``) keeps the upstream work parallel;
-    only the final write runs in ``files`` tasks. Fails when there is no data
-    file, or when the folder holds an export of more files. Returns their full
-    paths.
+    only the final write runs in ``files`` tasks. One file is always
+    ``<path>/part-00000.csv``, replaced in one step; several are an export like any
+    other. Fails when there is no data file, or when one file is asked for in a
+    folder with exports of several. Returns their full paths.
     """
     if files < 1:
         raise ValueError("files must be at least 1")
-    before = len(fs.data_files(df.sparkSession, path, ".csv"))
-    if before > files:
-        raise ValueError(f"{path} holds an export of {before} files: give this one its own folder")
-    parts = csv_export(df.repartition(files), path, **options)
-    if not parts:
-        raise RuntimeError(f"CSV export to {path} produced no data file")
-    return parts
+    if files > 1:
+        return csv_export(df.repartition(files), path, **options)
+    spark, target = df.sparkSession, f"{path}/part-00000.csv"
+    if current_version_path(spark, path):
+        raise ValueError(f"{path} holds exports of several files: give this one its own folder")
+    with fs.OwnFolder(spark, path) as made:
+        df.repartition(1).write.mode("errorifexists").options(**{**WRITE_OPTIONS, **options}).csv(made)
+        parts = fs.data_files(spark, made, ".csv")
+        if len(parts) != 1:
+            raise RuntimeError(f"CSV export to {path} produced {len(parts)} data files")
+        fs.replace_file(spark, f"{made}/{parts[0]}", target)
+    return [target]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lakeshore.operators.clean import HR_COLUMNS
 from lakeshore.operators.ingest import list_new_objects, track_listing
 from lakeshore.operators.query import chart_aggregate, count_rows, preview, sql_query
+from lakeshore.plans import hr_cleaning
 from lakeshore.plans.hr_cleaning import run_hr_load
 from lakeshore.sinks.csv import read_csv_export
 from lakeshore.sinks.warehouse import read_warehouse
@@ -215,7 +216,28 @@ def test_load_command(spark, tmp_dir, capsys):
                          ["rejected", "0 rows", "0 bad values"]]
         loaded = read_warehouse(spark, f"{tmp_dir}/wh").collect()
         assert len(loaded) == 2 * run and {(r.enrollee_id, r.experience_num) for r in loaded} == {(7, 20)}
-    assert {r.raw_value for r in read_warehouse(spark, f"{tmp_dir}/bad").collect()} == {"12.0"}
+    assert {r.raw_value for r in hr_cleaning.read_loads(spark, f"{tmp_dir}/bad").collect()} == {"12.0"}
     with pytest.raises(Exception):
         main([*args[:1], f"{tmp_dir}/absent.csv", *args[2:]])
     assert read_warehouse(spark, f"{tmp_dir}/wh").count() == 4
+
+
+def test_load_that_breaks_off_between_its_tables_can_be_repeated(spark, tmp_dir, monkeypatch):
+    header = ",".join(HR_COLUMNS)
+    content = f"{header}\nx1,c,0.5,,,,,3,,,,7\n2,c,0.5,,,,,3,,,,7\n".encode()  # one made-up bad id
+    files = spark.createDataFrame([(1, "b", "a.csv", content)], "seq long, bucket string, name string, content binary")
+    tables = [f"{tmp_dir}/{t}" for t in ("warehouse", "export", "quarantine")]
+    append = hr_cleaning.warehouse_append
+
+    def broken(*_):
+        raise OSError("no space left")
+
+    monkeypatch.setattr(hr_cleaning, "warehouse_append", broken)
+    with pytest.raises(OSError):
+        hr_cleaning.load_hr_files(files, *tables, f"{tmp_dir}/work1")
+    assert hr_cleaning.read_loads(spark, tables[2]) is None
+    monkeypatch.setattr(hr_cleaning, "warehouse_append", append)
+    report = hr_cleaning.load_hr_files(files, *tables, f"{tmp_dir}/work2").collect()
+    assert [(r.status, r.n_rows, r.n_bad) for r in report] == [("loaded", 2, 1)]
+    assert read_warehouse(spark, tables[0]).count() == 2
+    assert hr_cleaning.read_loads(spark, tables[2]).count() == 1
