@@ -1,7 +1,7 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host come from a few templates. The block elements of a page form
-a tree, in which runs of alike siblings (paragraphs, list items) are one node.
+a tree, in which alike siblings (paragraphs, headings, list items) are one node.
 The trees of a host's pages are aligned by simple tree matching, which pairs as
 many nodes with equal names as their order allows, and merged to one wrapper.
 Its nodes show what differs between pages and what is always the same:
@@ -11,7 +11,8 @@ Its nodes show what differs between pages and what is always the same:
 * of the slots that vary, those that menus, adverts, forms, comments and the like
   fill are told by their names and by how much of their text is links. An element
   that holds most of a page's text is not told by its name: it can be a layout
-  "with sidebar", or a form around the whole page;
+  "with sidebar", or a form around the whole page. Nor is a part of a marked article
+  whose name only has such a word in it, as "related-work" has, unless it is links;
 * the other slots are content. If a page marks its article, its content lies there.
 
 Each page is then aligned with the wrapper of its host and gives the blocks in
@@ -38,12 +39,16 @@ from lakeshore.llm.url_lists import url_host
 from lakeshore.llm.words import text_slices
 from lakeshore.sources.tables import read_table
 
-# A node is constant if so many different pages have the same text in it. Copies
-# of one page are no evidence.
-CONSTANT_PAGES = 3
+# Copies of one page are no evidence that a text is the same on all pages.
+CONSTANT_PAGES = 2
 # Wrappers of this many characters in all are sent to every task.
 BROADCAST_CHARS = 32 << 20
+# Elements below this depth belong to the one above them, if not told by their names.
 MAX_DEPTH = 60
+# After so many siblings, the others are known by their tags and boilerplate names only.
+MAX_SIBLINGS = 64
+# Parts that wrappers of one host are merged in first.
+PARTS = 16
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark "
@@ -58,6 +63,11 @@ BOILERPLATE_NAMES = frozenset(
     "navbar navigation newsletter notice notices pagination pager popup promo promotion promoted "
     "related respond search share sharing sidebar signup skip social sponsor sponsored subscribe "
     "subscription toolbar topbar widget widgets".split())
+# Words that say nothing of what an element is for: "ad-box" is an advert.
+PLAIN_NAMES = frozenset(
+    "area bar block body bottom box button buttons container content count has header holder id inner "
+    "is item items js left link links list main module outer page panel post right section site slot "
+    "text top unit wrap wrapper zone".split())
 # Comments can be longer than what they are about.
 COMMENT_NAMES = frozenset("comment comments disqus respond".split())
 TAG = re.compile(
@@ -68,6 +78,19 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 SIBLINGS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th",
             "th": "td th", "option": "option"}
 HOLDERS = frozenset("ul ol dl table tbody thead select".split())
+TEXTS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd tr td th blockquote pre hr".split())
+
+
+@lru_cache(maxsize=65536)
+def names_in(given: str) -> tuple[str, ...]:
+    """Words in an element's class, id and role. Those of boilerplate get a ``~`` if other
+    words with them name a subject, as in "related-work"."""
+    found: set[str] = set()
+    for name in given.split():
+        words = set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", name).lower()))
+        subject = words - BOILERPLATE_NAMES - PLAIN_NAMES
+        found |= {f"~{w}" if subject and w in BOILERPLATE_NAMES - COMMENT_NAMES else w for w in words}
+    return tuple(sorted(found))
 
 
 class Page:
@@ -75,7 +98,9 @@ class Page:
 
     ``tree`` is ``[label, children]`` from the root down, ``blocks`` has the
     number of its node (in the order of the tree), its text and how many of its
-    characters are links, for each block in page order.
+    characters are links, for each block in page order. An element of text is known by
+    its tag and boilerplate names only and shares the node of its like in the same
+    parent, so a tree stays narrow however many blocks the page has.
     """
 
     def __init__(self, html: str) -> None:
@@ -115,8 +140,9 @@ class Page:
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
-        if text:
-            self.found.append((self._open[-1][1], text, min(self._link, len(text))))
+        node = self._open[-1][1]
+        if text and node >= 0:
+            self.found.append((node, text, min(self._link, len(text))))
         self._text, self._link = [], 0
 
     def _close(self, names: str, within: frozenset[str] = frozenset()) -> None:
@@ -146,17 +172,20 @@ class Page:
         if name in EMPTY or name in UNSEEN or name == "html":
             return
         parent = self._open[-1][1]
-        if len(self._open) >= MAX_DEPTH:
-            self._open.append((name, parent))
+        given = names_in(" ".join(a or b or c for a, b, c in NAMES.findall(attributes))) if attributes else ()
+        if parent < 0 or len(self._open) >= MAX_DEPTH:
+            label = " ".join([name, *given])
+            hidden = surrounds_by_tag(label, True) or surrounds_by_name(label, True)
+            self._open.append((name, -1 if hidden else parent))
             return
-        given = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)) if attributes else ""
-        label = name + (" " + " ".join(sorted(set(re.findall(
-            "[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", given).lower())))) if given else "")
         siblings = self.children[parent]
-        if siblings and self.labels[siblings[-1]] == label:
-            node = siblings[-1]
-        else:
-            node = len(self.labels)
+        alike = siblings[-1:]
+        if name in TEXTS or len(siblings) >= MAX_SIBLINGS:
+            given = [w for w in given if w.removeprefix("~") in BOILERPLATE_NAMES]
+            alike = siblings
+        label = " ".join([name, *given])
+        node = next((n for n in alike if self.labels[n] == label), len(self.labels))
+        if node == len(self.labels):
             self.labels.append(label)
             self.children.append([])
             siblings.append(node)
@@ -250,9 +279,14 @@ def text_slots(wrapper: list) -> list:
     def varies(node: list) -> bool:
         return node[2][1] < node[2][2] or any(map(varies, node[1]))
 
+    def is_prose(node: list) -> bool:
+        """Paragraphs and headings that vary: what stands beside them belongs to them."""
+        low, high, chars, links = node[2][1:]
+        return node[0].split()[0] in TEXTS and low < high and links <= 0.6 * chars
+
     def slots(node: list, in_article: bool, changing: bool) -> list:
         label, children, (pages, low, high, chars, links) = node
-        if label.split()[0] in ARTICLE:
+        if label.split()[0] in ARTICLE or any(map(is_prose, children)):
             in_article, changing = True, varies(node)
         constant = low == high and changing and len(pages) >= CONSTANT_PAGES
         menu = links > 0.6 * chars
@@ -263,15 +297,22 @@ def text_slots(wrapper: list) -> list:
     return slots(wrapper, False, varies(wrapper))
 
 
+def may_surround(label: str, in_article: bool) -> bool:
+    """Whether boilerplate and a subject share an element's name."""
+    return " ~" in label and not surrounds_by_name(label, in_article)
+
+
 class Place(NamedTuple):
     """Where a node of a page is: its slot in the wrapper (0 also below tags that
-    surround articles), whether it is in a marked article or in comments, and the
-    elements around it whose names are those of boilerplate."""
+    surround articles), whether it is in a marked article or in comments, the
+    elements around it whose names are those of boilerplate, and those that are
+    boilerplate if they are links."""
 
     slot: int
     in_article: bool
     in_comments: bool
     named: frozenset[int]
+    unsure: frozenset[int]
 
 
 @lru_cache(maxsize=4096)
@@ -282,19 +323,23 @@ def _places(wrapper: str, tree: str) -> tuple[Place, ...]:
     def walk(node: list, slot: list, pairs: list, around: Place) -> None:
         tag, *names = node[0].split()
         if tag == "main":  # by its definition, not a part of what is around it
-            around = Place(1, True, False, frozenset())
+            around = Place(1, True, False, frozenset(), frozenset())
         in_article = around.in_article or tag in ARTICLE
-        named = around.named | ({len(found)} if surrounds_by_name(node[0], in_article) else set())
+        # Outside marked articles, one word of boilerplate is enough.
+        maybe = may_surround(node[0], in_article)
+        told = surrounds_by_name(node[0], in_article) or maybe and not in_article
+        named = around.named | ({len(found)} if told else set())
+        unsure = around.unsure | ({len(found)} if maybe and in_article else set())
         shown = around.slot and not surrounds_by_tag(node[0], in_article)
         in_comments = around.in_comments or not COMMENT_NAMES.isdisjoint(names) and len(found) in named
-        found.append(Place(slot[2] if shown else 0, in_article, in_comments, named))
-        here = Place(int(shown), in_article, in_comments, named)
+        found.append(Place(slot[2] if shown else 0, in_article, in_comments, named, unsure))
+        here = Place(int(shown), in_article, in_comments, named, unsure)
         at = {j: (slot[1][i], below) for i, j, below in pairs}
         for j, child in enumerate(node[1]):
             walk(child, *(at.get(j) or (["", [], 0], [])), here)
 
     slots, page = json.loads(wrapper), json.loads(tree)
-    walk(page, slots, match(slots, page)[1], Place(1, False, False, frozenset()))
+    walk(page, slots, match(slots, page)[1], Place(1, False, False, frozenset(), frozenset()))
     return tuple(found)
 
 
@@ -311,6 +356,15 @@ def _with_most_text(blocks: list[tuple[Place, int, str]]) -> set[int]:
     return {element for element, size in held.items() if 2 * size > total}
 
 
+def _of_links(blocks: list[tuple[Place, int, str]]) -> set[int]:
+    """The unsure elements that are links for the greater part."""
+    plain: dict[int, int] = {}
+    for place, size, text in blocks:
+        for element in place.unsure:
+            plain[element] = plain.get(element, 0) + 2 * size - len(text)
+    return {element for element, more in plain.items() if more < 0}
+
+
 def main_text(html: str, wrapper: str) -> str:
     """Content blocks of a page, one line each: those of its marked articles, or
     of all content slots if it has no text in such an article."""
@@ -318,6 +372,8 @@ def main_text(html: str, wrapper: str) -> str:
     places = _places(wrapper, json.dumps(page.tree))
     blocks = [(places[node], len(text) - links, text) for node, text, links in page.blocks
               if places[node].slot]
+    if links := _of_links(blocks):
+        blocks = [(p._replace(named=p.named | p.unsure & links), size, text) for p, size, text in blocks]
     around = _with_most_text(blocks)
     # Marked articles in a named element are teasers if there is more text elsewhere.
     marked = [b for b in blocks if b[0].in_article]
@@ -332,7 +388,8 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     """``host`` and ``wrapper`` from all pages (``host``, ``html``).
 
     Every task merges pages with equal trees before anything is sent, so a host
-    of any size sends a row for each task and tree.
+    of any size sends a row for each task and tree. Its trees are merged in ``PARTS``
+    parts, then these.
     """
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[tuple[str, str], list[tuple]] = {}
@@ -348,21 +405,32 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
                 [pa.array([h for h, _ in seen]), pa.array([t for _, t in seen]),
                  pa.array(map(json.dumps, seen.values()))], ["host", "tree", "facts"])
 
-    def induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wrappers: dict[str, list] = {}
-        for batch in batches:
-            for host, tree, facts in zip(*(c.to_pylist() for c in batch.columns)):
-                own = _with_facts(json.loads(tree), iter(json.loads(facts)))
-                wrappers[host] = merge(wrappers[host], own) if host in wrappers else own
-        if wrappers:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(wrappers)),
-                 pa.array([json.dumps(text_slots(w)) for w in wrappers.values()])],
-                ["host", "wrapper"])
-
-    return (pages.mapInArrow(profile, "host string, tree string, facts string")
-            .repartition("host").sortWithinPartitions("host", "tree")
-            .mapInArrow(induce, "host string, wrapper string"))
+    def induce(ends: bool):
+        """A function that merges the rows of each host, in their order."""
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            wrappers: dict[tuple, list] = {}
+            for batch in batches:
+                for host, part, tree, facts in zip(*(c.to_pylist() for c in batch.columns)):
+                    own = json.loads(tree)
+                    own = _with_facts(own, iter(json.loads(facts))) if facts else own
+                    key = (host, None if ends else part)
+                    wrappers[key] = merge(wrappers[key], own) if key in wrappers else own
+            if wrappers:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([h for h, _ in wrappers]), pa.array([p for _, p in wrappers], pa.int32()),
+                     pa.array([json.dumps(text_slots(w) if ends else w) for w in wrappers.values()]),
+                     pa.nulls(len(wrappers), pa.string())], ["host", "part", "tree", "facts"])
+        return run
+
+    # Trees are dealt by what they are, so the result doesn't depend on the tasks.
+    schema = "host string, part int, tree string, facts string"
+    part = F.pmod(F.xxhash64("tree"), F.lit(PARTS)).cast("int").alias("part")
+    parts = (pages.mapInArrow(profile, "host string, tree string, facts string")
+             .select("host", part, "tree", "facts")
+             .repartition("host", "part").sortWithinPartitions("host", "part", "tree", "facts")
+             .mapInArrow(induce(ends=False), schema))
+    return (parts.repartition("host").sortWithinPartitions("host", "part")
+            .mapInArrow(induce(ends=True), schema).select("host", F.col("tree").alias("wrapper")))
 
 
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -1,4 +1,5 @@
 import json
+import time
 
 from lakeshore.llm import extraction as ex
 
@@ -116,3 +117,44 @@ def test_matching_pairs_as_many_nodes_as_order_allows():
     merged = ex.merge(*(ex._with_facts(t, iter([ex.NOTHING] * 5)) for t in (a, b)))
     assert [c[0] for c in merged[1]] == ["x", "y", "x", "z"]
     assert json.dumps(merged).count("q") == 1
+
+
+def test_sections_of_an_article_are_not_told_by_a_word_in_their_names(spark):
+    def body(i):
+        return (f"<article><h1>T{i}</h1><section id='related-work'><h2>Related work</h2><p>Others found {i}</section>"
+                f"<section class='socialLife'><p>Life {i}</section><div class='related-posts'><a href=/x>More {i}</a></div>"
+                f"<div class='ad-box'>Buy {i}</div><div class=related>See {i}</div></article>")
+
+    rows = [(i, "https://s.example.org/", page(f"T{i}", body(i)), None, 0) for i in range(4)]
+    assert texts(spark, rows)[3].text == "T3\nRelated work\nOthers found 3\nLife 3"
+
+
+def test_references_are_kept_at_any_number_of_pages(spark):
+    def body(i):
+        return (f"<div><h1>T{i}</h1><p>{f'Text {i} ' * 9}<h2>References</h2><ul>"
+                + "".join(f"<li><a href=/{j}>Paper {i} {j}</a>" for j in range(9)) + "</ul></div>")
+
+    for n in (2, 5, 50):
+        rows = [(i, "https://q.example.org/", page(f"T{i}", body(i), "<div class=claim>Since 1901</div>"), None, 0)
+                for i in range(n)]
+        lines = texts(spark, rows)[1].text.split("\n")
+        assert lines == ["T1", " ".join(["Text 1"] * 9), "References", *(f"Paper 1 {j}" for j in range(9))], n
+
+
+def test_menus_far_down_are_menus(spark):
+    deep = "<div>" * 80 + "<p>Deep text</p><nav><a href=/>Home</a></nav><div class=menu>Top</div>" + "</div>" * 80
+    assert texts(spark, [(1, "https://d.example.org", deep, None, 0)])[1].text == "Deep text"
+
+
+def test_pages_of_many_blocks_take_seconds(spark):
+    kinds = ["<h2>Term {0}</h2><p>Meaning {0}</p>", "<dt>Term {0}<dd>Meaning {0}",
+             "<div class=a>Term {0}</div><div class=b>Meaning {0}</div>",
+             "<section id='term-{1}'>Term {0}</section><section id='x'>Meaning {0}</section>"]
+    rows = [(10 * k + j, f"https://g{k}.example.org", "<main>" + "".join(
+        kind.format(i + j, "".join(chr(97 + int(d)) for d in str(i))) for i in range(10_000)) + "</main>", None, 0)
+        for k, kind in enumerate(kinds) for j in range(2)]
+    start = time.monotonic()
+    found = texts(spark, rows)
+    assert time.monotonic() - start < 60
+    for r in rows:
+        assert found[r[0]].text == "\n".join(f"Term {n}\nMeaning {n}" for n in range(r[0] % 10, 10_000 + r[0] % 10))
