@@ -2,9 +2,10 @@
 their target weights.
 
 Every source gets a target number of words. The ratio of target to source size
-is the expected number of copies of each of its documents: the whole part is
-taken for certain, the rest is an inclusion probability for one more copy.
-Those are drawn by Pareto order sampling: documents are ranked by random odds
+is the expected number of copies of its words: the whole part is taken for
+certain, the rest is filled with one more copy of some documents. Short ones have a
+higher chance of it than long ones, so that the rest consists of many documents.
+They are drawn by Pareto order sampling: documents are ranked by random odds
 divided by inclusion odds, and the first of each source are taken until its
 words are reached; one more document fills what is left. The sample thus has a
 fixed size although probabilities are unequal, and depends only on ids and the
@@ -22,6 +23,8 @@ from lakeshore.sources.tables import read_table
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 CELLS = 1 << 14
+# A document of so many words counts as half long.
+HALF_LONG = 300
 
 
 def word_count(text: str | Column) -> Column:
@@ -57,6 +60,18 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS,
     return level.select("source", "source_size", F.least(share, F.col("limit")).alias("target"))
 
 
+def _length(size: Column) -> Column:
+    """How long a document is, from 0 to 1."""
+    return size / (size + F.lit(float(HALF_LONG)))
+
+
+def own_chance(chance: Column, size: Column, usual_length: Column) -> Column:
+    """Chance of one more copy for a document of ``size`` words. ``usual_length`` is the
+    length of its source's average word, so a source's chances, weighed by words, have
+    the mean ``chance``. All are above 0 and below 1."""
+    return chance + F.least(chance, 1 - chance) * (usual_length - _length(size))
+
+
 def _rank(chance: Column, id_col: str, seed: int) -> Column:
     """Random odds over inclusion odds, scaled to 0..1; half of it is the usual cut."""
     u = (F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(seed)), 11) + 0.5) / float(1 << 53)
@@ -70,21 +85,25 @@ def mix_sources(docs: DataFrame, size_col: str, id_col: str = "doc_id",
     often to take the row) to ``docs``, which must not have them.
 
     Only one row for each source is joined to the documents. A source's words
-    miss its target by less than one document. Rows of one id rank alike
-    and are taken together; a null source is a source, and documents without
-    words don't count. The same rows and seed give the same copies.
+    miss its target by less than one document. Rows of one id and size rank alike
+    and are taken together, like one document; a null source is a source, and
+    documents without words don't count. The same rows and seed give the same copies.
     """
     rows = saved(docs.select(F.col(source_col).alias("source"), F.col(id_col).alias("id"),
                              F.col(size_col).alias("size")))
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    lengths = rows.groupBy("source").agg((F.sum(F.col("size") * _length(F.col("size"))) / F.greatest(
+        F.sum("size"), F.lit(1))).alias("usual_length")).withColumnRenamed("source", "of_source")
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     plan = saved(source_targets(sizes, weights, max_repeats)
                  .withColumn("certain", F.floor(copies + 1e-12).cast("int"))
                  .withColumn("chance", F.greatest(copies - F.col("certain"), F.lit(0.0)))
-                 .withColumn("wanted", F.col("chance") * F.col("source_size")))
+                 .withColumn("wanted", F.col("chance") * F.col("source_size"))
+                 .join(lengths, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source"))
     same = rows["source"].eqNullSafe(plan["source"])
     ranked = (rows.join(sent_if_small(plan.where("chance > 0")), same).drop(rows["source"])
-              .withColumn("rank", _rank(F.col("chance"), "id", seed))
+              .withColumn("rank", _rank(own_chance(
+                  F.col("chance"), F.col("size"), F.col("usual_length")), "id", seed))
               .withColumn("cell", F.floor(F.col("rank") * CELLS)).where("size > 0"))
     # The cut lies in one cell of ranks for each source; only its rows are ordered.
     upto = Window.partitionBy("source").orderBy("cell")
@@ -111,13 +130,13 @@ def mix_sources(docs: DataFrame, size_col: str, id_col: str = "doc_id",
         "rank > cut and abs(size - missing) < missing")
     last = rest.groupBy("source").agg(F.min(F.struct(
         F.abs(F.col("size") - F.col("missing")), "rank"))["rank"].alias("last"))
-    names = {c: free_name(docs, f"_{c}") for c in ("source", "certain", "chance", "cut", "last")}
+    names = {c: free_name(docs, f"_{c}") for c in ("source", "certain", "chance", "usual_length", "cut", "last")}
     last = last.withColumnRenamed("source", "last_source")
     final = saved(plan.join(cut, plan["source"].eqNullSafe(cut["cut_source"]), "left")
                   .join(last, plan["source"].eqNullSafe(last["last_source"]), "left")
                   .select("source_size", "target", *[F.col(c).alias(n) for c, n in names.items()]))
-    source, certain, chance, edge_rank, last_rank = (F.col(n) for n in names.values())
-    rank = _rank(chance, id_col, seed)
+    source, certain, chance, usual, edge_rank, last_rank = (F.col(n) for n in names.values())
+    rank = _rank(own_chance(chance, docs[size_col], usual), id_col, seed)
     extra = (chance > 0) & ((rank <= edge_rank) | rank.eqNullSafe(last_rank))
     return (docs.join(sent_if_small(final), docs[source_col].eqNullSafe(source), "left")
             .withColumn("copies", certain + F.when(extra, 1).otherwise(0))
@@ -127,8 +146,9 @@ def mix_sources(docs: DataFrame, size_col: str, id_col: str = "doc_id",
 def repeat_to_targets(docs: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS,
                       max_repeats: int = MAX_REPEATS, seed: int = 7) -> DataFrame:
     """The mixture itself: every row of ``docs`` (with ``doc_id``, ``text`` and
-    ``source``) as often as it is taken, which may be never."""
-    packed = docs.select(F.struct("*").alias("row"), "doc_id", "source",
+    ``source``) as often as it is taken, which may be never. Rows with one id, or
+    none, are drawn each for itself unless they are equal."""
+    packed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("doc_id"), "source",
                          word_count("text").alias("size"))
     return (mix_sources(packed, "size", weights=weights, max_repeats=max_repeats, seed=seed)
             .select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*"))

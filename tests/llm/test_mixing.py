@@ -1,5 +1,6 @@
 import re
 
+import numpy as np
 import pytest
 
 from lakeshore.llm import mixing
@@ -54,3 +55,31 @@ def test_odd_rows(odd_docs, odd_rows, no_docs):
     most = mixture.groupBy(*mixture.columns).count().agg({"count": "max"}).first()[0]
     assert 1 <= most <= 9  # a row may be there three times
     assert mixing.repeat_to_targets(no_docs).count() == 0
+
+
+def test_documents_are_taken_as_often_as_their_chances_say(spark):
+    # Many sources with documents of the same sizes are as many draws.
+    size = 20 + np.arange(25) * 7919 % 2000
+    rows = [(25 * s + i, f"s{s:04}", int(size[i])) for s in range(400) for i in range(25)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    found = mixing.mix_sources(table, "size", weights=(3, 2)).toPandas().sort_values("doc_id")
+    words = (found.copies * found["size"]).groupby(found.source).sum()
+    assert (words - found.groupby("source").target.first()).abs().max() < 1100
+    for odd in (0, 1):
+        own = found[found.source.str[1:].astype(int) % 2 == odd]
+        ratio = own.target.iloc[0] / size.sum()
+        chance, length = ratio % 1, size / (size + mixing.HALF_LONG)
+        usual = (size * length).sum() / size.sum()
+        expected = ratio // 1 + chance + min(chance, 1 - chance) * (usual - length)
+        assert abs((expected * size).sum() - own.target.iloc[0]) < 1e-6 and np.ptp(expected) > 0.1
+        seen = own.copies.to_numpy().reshape(200, 25).mean(axis=0)
+        assert np.abs(seen - expected).max() < 0.15
+        assert np.corrcoef(seen, expected)[0, 1] > 0.8
+
+
+def test_rows_without_ids_do_not_overshoot(spark):
+    rows = [(None if i % 2 else 5, f"{'word ' * 20}{i}", "ab"[i % 2 > 0]) for i in range(800)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mixing.repeat_to_targets(table).groupBy("source").count().collect()
+    assert {r.source: r["count"] for r in found} == {"a": pytest.approx(800 * 5 / 7, abs=1), "b": pytest.approx(
+        800 * 2 / 7, abs=1)}
