@@ -7,7 +7,8 @@ from falling below zero, where the classifier would only fit noise.
 
 The classifier is a linear model on the words of a text and on their first
 letters, which inflected and new words share. Words are hashed and count once
-for each text, in lower case and without punctuation.
+for each text, in lower case and without punctuation. Which of them can have a weight
+follows from counts over all texts; the weights are then fitted on a sample.
 """
 
 from __future__ import annotations
@@ -63,12 +64,25 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def texts_with(texts: list[np.ndarray]) -> np.ndarray:
-    """Number of texts that have each bucket."""
-    counts = np.zeros(BUCKETS, dtype=np.int64)
-    for buckets in texts:  # distinct within a text
-        counts[buckets] += 1
-    return counts
+def texts_with(docs: DataFrame) -> tuple[int, np.ndarray]:
+    """The number of ``docs`` (with ``text``), and of those that have each bucket.
+
+    Every task counts its own texts and sends a number for each bucket they have."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(BUCKETS + 1, dtype=np.int64)
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                counts[:-1] += np.bincount(features(part.column("text"))[1], minlength=BUCKETS)
+                counts[-1] += part.num_rows
+        some = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], ["bucket", "n"])
+
+    # At most one row for each bucket.
+    found = docs.select("text").mapInArrow(run, "bucket long, n long").groupBy("bucket").agg(
+        F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(BUCKETS + 1, dtype=np.int64)
+    counts[found["bucket"].to_numpy()] = found["n"].to_numpy()
+    return int(counts[-1]), counts[:-1]
 
 
 def toxic_buckets(in_toxic: np.ndarray, n_toxic: int, in_rest: np.ndarray, n_rest: int,
@@ -85,12 +99,11 @@ def toxic_buckets(in_toxic: np.ndarray, n_toxic: int, in_rest: np.ndarray, n_res
                           & (toxic_part >= MIN_TOXIC))
 
 
-def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
+def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, used: np.ndarray,
           steps: int = 400, rate: float = 0.05, decay: float = 1e-3) -> Model:
-    """Fit the model to texts given by their distinct buckets."""
+    """Fit the weights of the buckets ``used`` to texts given by their distinct buckets."""
     if not toxic or not unlabelled:
         return Model(np.zeros(BUCKETS), float(np.log(max(prior, 1e-6) / max(1 - prior, 1e-6))))
-    used = toxic_buckets(texts_with(toxic), len(toxic), texts_with(unlabelled), len(unlabelled), prior)
     place = np.full(BUCKETS, -1)
     place[used] = np.arange(len(used))
 
@@ -129,11 +142,14 @@ def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
 
 def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None,
         max_toxic: int = MAX_TOXIC, max_unlabelled: int = MAX_UNLABELLED) -> Model:
-    """Train on up to ``max_toxic`` documents with label ``toxic`` 1 and
-    ``max_unlabelled`` documents of all, both spread by the hash of their id.
+    """Count words in all documents, and fit their weights on up to ``max_toxic``
+    documents with label ``toxic`` 1 and ``max_unlabelled`` of all, both spread by the
+    hash of their id.
 
     The share of toxic ones among all labels is the class prior. ``usable``, a
-    condition on ``doc_id``, keeps other documents and labels out of training.
+    condition on ``doc_id``, keeps other documents and labels out of training. Rows of
+    one id count as often as they are there; without documents or toxic labels, every
+    text scores the prior.
     """
     usable = F.lit(True) if usable is None else usable
     known = labels.where(usable & F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
@@ -160,10 +176,15 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None,
 
     found = rows.select("is_toxic", "only_toxic", "text").mapInArrow(
         extract, "is_toxic boolean, only_toxic boolean, buckets binary").toArrow()
+    known_toxic = known.where("toxic = 1").select("doc_id").distinct()
+    all_rows = id_and_text(docs, "doc_id", "text").where(usable)
+    n_toxic, in_toxic = texts_with(all_rows.join(known_toxic, "doc_id", "left_semi"))
+    n_all, in_all = texts_with(all_rows)
+    used = toxic_buckets(in_toxic, max(n_toxic, 1), in_all, max(n_all, 1), prior)
     is_toxic, only_toxic = found["is_toxic"].to_pylist(), found["only_toxic"].to_pylist()
     buckets = [np.frombuffer(b.as_buffer(), dtype="<u4") for b in found["buckets"]]
     return train([b for b, yes in zip(buckets, is_toxic) if yes],
-                 [b for b, yes in zip(buckets, only_toxic) if not yes], prior)
+                 [b for b, yes in zip(buckets, only_toxic) if not yes], prior, used)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
