@@ -186,23 +186,29 @@ def _links(cell: pa.Table, same: np.ndarray, similar: float, needed: dict[int, i
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node that edges ``a``-``b`` tie it to.
 
-    Every round takes the smallest root among neighbours, then the root of that
-    root, so rounds grow with the logarithm of the longest chain.
+    Every round ties the larger neighbours of each node to its smallest one, then the
+    smaller ones. Edges so move towards the roots from everywhere at once, and rounds
+    grow with the logarithm of the longest chain, in whatever order its nodes are.
     """
-    both = saved(edges.select("a", "b").union(edges.select("b", "a")).distinct())
-    roots = saved(both.groupBy(F.col("a").alias("node")).agg(
-        F.least(F.min("a"), F.min("b")).alias("root")))
+    def to_smallest(links: DataFrame, larger: bool) -> DataFrame:
+        """Neighbours of each node, tied to the smallest of them all."""
+        if larger:
+            links = links.union(links.select("b", "a"))
+        low = links.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+        other = F.col("b") > F.col("a") if larger else F.lit(True)
+        tied = links.join(low, "a").where(other).select(F.col("b").alias("a"), F.col("low").alias("b"))
+        return tied if larger else tied.union(low).where("a != b")
+
+    pairs = saved(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    links, before = pairs.where("a != b"), None
     while True:
-        near = both.join(roots, both["b"] == roots["node"]).groupBy("a").agg(
-            F.min("root").alias("near"))
-        lower = roots.join(near, roots["node"] == near["a"]).select(
-            "node", F.col("root").alias("old"), F.least("root", "near").alias("via"))
-        above = roots.select(F.col("node").alias("via"), F.col("root").alias("above"))
-        moved = saved(lower.join(above, "via").select(
-            "node", F.least("via", "above").alias("root"), "old"))
-        roots = moved.select("node", "root")
-        if moved.where("root != old").isEmpty():
-            return roots
+        links = saved(to_smallest(to_smallest(links, larger=True), larger=False).distinct())
+        state = links.agg(F.count("a"), F.expr("bit_xor(xxhash64(a, b))")).first()
+        if state == before:
+            break
+        before = state
+    roots = pairs.select(F.col("b").alias("a")).union(pairs.select("a")).distinct().join(links, "a", "left")
+    return roots.select(F.col("a").alias("node"), F.coalesce("b", "a").alias("root"))
 
 
 def grouped_texts(rows: DataFrame, similar: float = SIMILAR) -> DataFrame:

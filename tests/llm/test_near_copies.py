@@ -85,6 +85,15 @@ def test_chains_are_one_group(spark):
     assert roots == {i: 0 for i in range(41)} | {90: 90, 95: 90, 100: 90}
 
 
+def test_a_long_chain_in_any_order_takes_few_rounds(spark, monkeypatch):
+    rounds, saved = [], nc.saved
+    monkeypatch.setattr(nc, "saved", lambda df: rounds.append(1) or saved(df))
+    ids = random.Random(1).sample(range(10**9), 3000)
+    table = spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long")
+    assert {(r.node, r.root) for r in nc.components(table).collect()} == {(i, min(ids)) for i in ids}
+    assert len(rounds) < 20
+
+
 def test_odd_rows(odd_docs, odd_rows, no_docs):
     found = nc.near_copies(odd_docs).collect()
     assert len(found) == len(odd_rows)
