@@ -8,7 +8,8 @@ from falling below zero, where the classifier would only fit noise.
 The classifier is a linear model on the words of a text and on their first
 letters, which inflected and new words share. Words are hashed and count once
 for each text, in lower case and without punctuation. Which of them can have a weight
-follows from counts over all texts; the weights are then fitted on a sample.
+follows from toxic examples and counts over all texts; the weights are then fitted
+on a sample.
 """
 
 from __future__ import annotations
@@ -142,9 +143,9 @@ def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, u
 
 def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None,
         max_toxic: int = MAX_TOXIC, max_unlabelled: int = MAX_UNLABELLED) -> Model:
-    """Count words in all documents, and fit their weights on up to ``max_toxic``
-    documents with label ``toxic`` 1 and ``max_unlabelled`` of all, both spread by the
-    hash of their id.
+    """Compare the words of up to ``max_toxic`` documents with label ``toxic`` 1 with those
+    of all documents, then fit the weights of telling ones on the same examples and
+    ``max_unlabelled`` documents of all, both spread by the hash of their id.
 
     The share of toxic ones among all labels is the class prior. ``usable``, a
     condition on ``doc_id``, keeps other documents and labels out of training. Rows of
@@ -176,15 +177,15 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None,
 
     found = rows.select("is_toxic", "only_toxic", "text").mapInArrow(
         extract, "is_toxic boolean, only_toxic boolean, buckets binary").toArrow()
-    known_toxic = known.where("toxic = 1").select("doc_id").distinct()
-    all_rows = id_and_text(docs, "doc_id", "text").where(usable)
-    n_toxic, in_toxic = texts_with(all_rows.join(known_toxic, "doc_id", "left_semi"))
-    n_all, in_all = texts_with(all_rows)
-    used = toxic_buckets(in_toxic, max(n_toxic, 1), in_all, max(n_all, 1), prior)
     is_toxic, only_toxic = found["is_toxic"].to_pylist(), found["only_toxic"].to_pylist()
     buckets = [np.frombuffer(b.as_buffer(), dtype="<u4") for b in found["buckets"]]
-    return train([b for b, yes in zip(buckets, is_toxic) if yes],
-                 [b for b, yes in zip(buckets, only_toxic) if not yes], prior, used)
+    examples = [b for b, yes in zip(buckets, is_toxic) if yes]
+    in_toxic = np.zeros(BUCKETS, dtype=np.int64)
+    for own in examples:  # distinct within a text
+        in_toxic[own] += 1
+    n_all, in_all = texts_with(id_and_text(docs, "doc_id", "text").where(usable))
+    used = toxic_buckets(in_toxic, max(len(examples), 1), in_all, max(n_all, 1), prior)
+    return train(examples, [b for b, yes in zip(buckets, only_toxic) if not yes], prior, used)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
