@@ -21,6 +21,7 @@ from lakeshore import fs
 from lakeshore.functions.text import parse_float, parse_int, trim_blanks, trim_spaces
 from lakeshore.operators import clean
 from lakeshore.operators.clean import HR_CLEAN_COLUMNS, HR_COLUMNS, HR_DEFAULTS, clean_hr
+from lakeshore.operators.dependencies import column_dependencies
 from lakeshore.operators.profile import category_variants, column_profile, infer_csv_types
 from lakeshore.operators.query import count_rows as count_rows_op
 from lakeshore.operators.query import schema_text
@@ -488,6 +489,12 @@ def misspelt_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return misspelt(_hr_raw(spark, tables_dir), SPELT_COLUMNS)
 
 
+def hr_column_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The columns that determine others in the cleaned HR rows, apart from 5 % of exceptions."""
+    rows = _hr_raw(spark, tables_dir).dropDuplicates(META)
+    return column_dependencies(clean_hr(rows), HR_COLUMNS)
+
+
 def csv_type_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The type a CSV reader's inference would give each raw column."""
     return infer_csv_types(_hr_raw(spark, tables_dir), HR_COLUMNS)
@@ -504,6 +511,7 @@ JOBS = (
     "cast_float_columns",
     "csv_type_inference",
     "hr_column_profile",
+    "hr_column_dependencies",
     "category_variant_report",
     "misspelt_categories",
     "raw_vs_clean_predicate_counts",
