@@ -221,7 +221,7 @@ def change_history(raw: DataFrame) -> DataFrame:
     versions = (clean_hr(raw, keep=META).where(F.col("enrollee_id").isNotNull())
                 .distinct())
     numbered = number_within_groups(versions, ["enrollee_id"], list(VERSION_ORDER),
-                                    previous=list(VALUE_COLUMNS))
+                                    previous=list(VALUE_COLUMNS), by="range")
     changed = F.filter(F.array(*[
         F.when(~F.col(c).eqNullSafe(F.col(f"prev_{c}")), F.lit(c)) for c in VALUE_COLUMNS]),
         lambda x: x.isNotNull())

@@ -153,10 +153,10 @@ def listing_poll_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per poll: distinct keys, repeated rows, bytes and late objects."""
     listing = _listings(spark, tables_dir)
     # One row per poll; the preceding poll comes from numbering the polls in
-    # (polled_at, poll_id) order (a window while the table is small).
+    # (polled_at, poll_id) order.
     polls = number_within_groups(
         listing.groupBy("poll_id", "polled_at").agg(F.count(F.lit(1)).alias("_rows")),
-        [], ["polled_at", "poll_id"], previous=["polled_at"]).withColumnRenamed(
+        [], ["polled_at", "poll_id"], previous=["polled_at"], by="range").withColumnRenamed(
             "prev_polled_at", "_prev")
     distinct_rows = listing.distinct()
     stats = (distinct_rows.join(polls.select("poll_id", "_prev"), "poll_id")
