@@ -16,10 +16,15 @@ that parses back to the same 32-bit value.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeshore import fs
+from lakeshore.sinks.files import join_files
 from lakeshore.sinks.warehouse import current_version_path, next_version_path
+from lakeshore.sources.split_csv import split_records
+
+ONE_FILE = "part-00000.csv"
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -62,31 +67,43 @@ def csv_export(df: DataFrame, path: str, **options: str) -> list[str]:
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType | str,
                     **options: str) -> DataFrame:
-    """Parse the current export of the folder ``path``, or one file, back."""
-    path = current_version_path(spark, path) or path
-    return spark.read.schema(schema).options(**{**READ_OPTIONS, **options}).csv(path)
+    """Parse the current export of the folder ``path``, or one file, back.
+
+    An export of one file is read by several tasks, wherever its records have line breaks.
+    """
+    options, current = {**READ_OPTIONS, **options}, current_version_path(spark, path)
+    if current:
+        return spark.read.schema(schema).options(**options).csv(current)
+    single = path if path.endswith(".csv") else f"{path}/{ONE_FILE}"
+    _, records = split_records(spark, single)
+    fields = F.from_csv("record", spark.createDataFrame([], schema).schema.simpleString(), {**options, "lineSep": "\n"})
+    return records.select(fields.alias("fields")).select("fields.*")
 
 
 def csv_compact(df: DataFrame, path: str, files: int = 1, **options: str) -> list[str]:
     """Export to exactly ``files`` CSV files (default one) with headers.
 
-    ``repartition`` (not ``coalesce``) keeps the upstream work parallel;
-    only the final write runs in ``files`` tasks. One file is always
-    ``<path>/part-00000.csv``, replaced in one step; several are an export like any
-    other. Fails when there is no data file, or when one file is asked for in a
-    folder with exports of several. Returns their full paths.
+    One file is always ``<path>/part-00000.csv``, replaced in one step: tasks write
+    its parts side by side, in the order of the rows, and ``join_files`` joins them.
+    Several files are an export like any other. Fails when there is no data file, or
+    when one file is asked for in a folder with exports of several. Returns their
+    full paths.
     """
     if files < 1:
         raise ValueError("files must be at least 1")
     if files > 1:
         return csv_export(df.repartition(files), path, **options)
-    spark, target = df.sparkSession, f"{path}/part-00000.csv"
+    spark, target = df.sparkSession, f"{path}/{ONE_FILE}"
     if current_version_path(spark, path):
         raise ValueError(f"{path} holds exports of several files: give this one its own folder")
     with fs.OwnFolder(spark, path) as made:
-        df.repartition(1).write.mode("errorifexists").options(**{**WRITE_OPTIONS, **options}).csv(made)
-        parts = fs.data_files(spark, made, ".csv")
-        if len(parts) != 1:
-            raise RuntimeError(f"CSV export to {path} produced {len(parts)} data files")
-        fs.replace_file(spark, f"{made}/{parts[0]}", target)
+        options = {**WRITE_OPTIONS, **options}
+        # The header line is a file without rows.
+        spark.createDataFrame([], df.schema).repartition(1).write.options(**options).csv(made)
+        header = fs.data_files(spark, made, ".csv")
+        if len(header) != 1:
+            raise RuntimeError(f"CSV export to {path} produced {len(header)} header files")
+        df.write.mode("append").options(**{**options, "header": "false"}).csv(made)
+        rows = [name for name in fs.data_files(spark, made, ".csv") if name not in header]
+        join_files(spark, [f"{made}/{name}" for name in [*header, *rows]], target)
     return [target]

@@ -145,15 +145,9 @@ def _records(starts: dict[tuple[int, int], Start], pieces: bool):
     return run
 
 
-def csv_scan_split(spark: SparkSession, path: str) -> DataFrame:
-    """The records of one CSV file: ``line_no``, on which the record begins (the header
-    is line 1), and a text column for each name in the header.
-
-    Where Spark cuts the file (``spark.sql.files.maxPartitionBytes``) never changes a
-    row. Quotes in quoted fields are doubled, lines end with LF or CRLF, the header is
-    one line, blank lines are skipped, and empty fields are NULL, quoted or not. The
-    last record may lack its line end. Missing fields at the end of a record are NULL.
-    """
+def split_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The names in the header of one CSV file, and its records as text: ``line_no``, on
+    which the record begins (the header is line 1), and ``record``. Blank lines are skipped."""
     lines = _lines(spark, path)
     first = spark.read.option("lineSep", "\n").text(path).first()
     if first is None:
@@ -169,8 +163,21 @@ def csv_scan_split(spark: SparkSession, path: str) -> DataFrame:
     parts = (lines.where(F.col("start").isin(cut)).mapInArrow(_records(starts, pieces=True), schema)
              .groupBy("line_no").agg(F.array_sort(F.collect_list(F.struct("start", "record"))).alias("parts"))
              .select("line_no", F.array_join("parts.record", "\n").alias("record")))
+    blank = F.trim(F.regexp_replace("record", r"\r\z", "")) == ""
+    return names, records.unionByName(parts).where((F.col("line_no") > 1) & ~blank)
+
+
+def csv_scan_split(spark: SparkSession, path: str) -> DataFrame:
+    """The records of one CSV file: ``line_no``, on which the record begins (the header
+    is line 1), and a text column for each name in the header.
+
+    Where Spark cuts the file (``spark.sql.files.maxPartitionBytes``) never changes a
+    row. Quotes in quoted fields are doubled, lines end with LF or CRLF, the header is
+    one line, blank lines are skipped, and empty fields are NULL, quoted or not. The
+    last record may lack its line end. Missing fields at the end of a record are NULL.
+    """
+    names, records = split_records(spark, path)
     fields = ", ".join(f"`{n.replace('`', '``')}` string" for n in names)
     text = F.regexp_replace("record", r"\r\z", "")
-    return (records.unionByName(parts).where((F.col("line_no") > 1) & (F.trim(text) != ""))
-            .select("line_no", F.from_csv(text, fields, _PARSING).alias("fields"))
+    return (records.select("line_no", F.from_csv(text, fields, _PARSING).alias("fields"))
             .select("line_no", *[F.nullif(F.col("fields")[n], F.lit("")).alias(n) for n in names]))
