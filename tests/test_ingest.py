@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.operators.ingest import track_listing
+from lakeshore.operators.clean import HR_COLUMNS
 from lakeshore.plans import listings, objects
-from lakeshore.sources.landed import parse_hr_rows
+from lakeshore.sources.landed import _parse_hr_batch, parse_hr_rows
 from tests import brute
 from tests.conftest import bag
 from lakeshore.sinks.files import read_stored
@@ -245,3 +247,10 @@ def test_tabular_shape_checks_match_python(spark, small_dir):
         ok = [r for r in rows if all(r[c] is not None for c in ops)]
         want[rule] = (len(ok), sum(1 for r in ok if not holds(r)), len(rows) - len(ok))
     assert got == want
+
+
+def test_parsed_rows_come_in_small_batches():
+    text = ",".join(HR_COLUMNS) + "\n" + "1,x\n" * 25_000
+    objects = pa.RecordBatch.from_pylist([{"seq": 1, "bucket": "b", "name": "n.csv", "content": text.encode()}])
+    sizes = [b.num_rows for b in _parse_hr_batch(iter([objects]), HR_COLUMNS)]
+    assert sum(sizes) == 25_000 and max(sizes) <= 10_000
