@@ -9,10 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from lakeshore.functions.text import parse_int, trim_spaces
 from lakeshore.operators.ingest import latest_seq_per_key
@@ -22,14 +21,20 @@ from lakeshore.sources.landed import csv_spans, header_names, is_csv_name
 
 ID = "enrollee_id"
 _BOM = b"\xef\xbb\xbf"
-_FLUSH_ROWS = 50_000
+_FLUSH_ROWS = 10_000
+_FLUSH_BYTES = 1 << 24
 
 
-def _places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["seq", "first", "last", ID]
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names, types = ["seq", "first", "last", ID], [pa.int64(), pa.int64(), pa.int64(), pa.string()]
+
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(zip(*rows), types)], names)
+
     out: list[tuple[int, int, int, str]] = []
     for batch in batches:
-        for seq, at, content in zip(batch["seq"], batch["at"], batch["content"]):
+        for i in range(batch.num_rows):
+            seq, at, content = (column[i].as_py() for column in batch.columns)
             skipped = len(_BOM) if content.startswith(_BOM) else 0
             # A character for each byte, so that places in the text are those in the file.
             text = content[skipped:].decode("latin-1")
@@ -42,10 +47,10 @@ def _places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     value = fields[at].encode("latin-1").decode("utf-8", errors="replace")
                     out.append((seq, starts[first - 1], starts[min(last, len(starts) - 1)], value))
                 if len(out) >= _FLUSH_ROWS:
-                    yield pd.DataFrame(out, columns=columns)
+                    yield table(out)
                     out = []
     if out:
-        yield pd.DataFrame(out, columns=columns)
+        yield table(out)
 
 
 def enrollee_records(uploads: DataFrame) -> DataFrame:
@@ -57,22 +62,28 @@ def enrollee_records(uploads: DataFrame) -> DataFrame:
     at = F.array_position(header_names(), ID).cast("int") - 1
     files = (uploads.where(is_csv_name()).select("seq", at.alias("at"), "content")
              .where(F.col("at") >= 0).repartition("seq"))
-    found = files.mapInPandas(_places, f"seq long, first long, last long, {ID} string")
+    found = files.mapInArrow(_places, f"seq long, first long, last long, {ID} string")
     return (found.withColumn(ID, parse_int(trim_spaces(F.col(ID))))
             .where(F.col(ID).isNotNull()))
 
 
-@F.pandas_udf(BinaryType())
-def _without(content: pd.Series, cuts: pd.Series) -> pd.Series:
-    """Bytes without those from ``first`` to before ``last`` of each cut, in order."""
-    def cut(old: bytes, places: list[dict]) -> bytes:
-        kept, end = [], 0
-        for place in places:
-            kept.append(old[end:place["first"]])
-            end = place["last"]
-        return b"".join([*kept, old[end:]])
-
-    return pd.Series([cut(old, places) for old, places in zip(content, cuts)])
+def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Content without the bytes from ``first`` to before ``last`` of each cut, in order."""
+    for batch in batches:
+        new: list[bytes] = []
+        held = done = 0
+        for content, cuts in zip(batch["content"], batch["cuts"]):
+            old, kept, end = content.as_py(), [], 0
+            for place in cuts.as_py():
+                kept.append(old[end:place["first"]])
+                end = place["last"]
+            new.append(b"".join([*kept, old[end:]]))
+            held += len(new[-1])
+            if held >= _FLUSH_BYTES or done + len(new) == batch.num_rows:
+                same = batch.slice(done, len(new)).select(["seq", "bucket", "name", "n_erased"])
+                yield pa.RecordBatch.from_arrays([*same.columns, pa.array(new, pa.binary())],
+                                                 [*same.schema.names, "content"])
+                done, held, new = done + len(new), 0, []
 
 
 def erased_uploads(uploads: DataFrame, people: DataFrame) -> DataFrame:
@@ -84,8 +95,8 @@ def erased_uploads(uploads: DataFrame, people: DataFrame) -> DataFrame:
     cuts = (enrollee_records(uploads).join(people.select(F.col(ID).cast("int")), ID, "left_semi")
             .groupBy("seq").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("cuts")))
     return (uploads.select("seq", "bucket", "name", "content").join(cuts, "seq")
-            .select("seq", "bucket", "name", F.size("cuts").cast("long").alias("n_erased"),
-                    _without("content", "cuts").alias("content")))
+            .select("seq", "bucket", "name", F.size("cuts").cast("long").alias("n_erased"), "content", "cuts")
+            .mapInArrow(_without, "seq long, bucket string, name string, n_erased long, content binary"))
 
 
 def erase_enrollees(people: DataFrame, log: str, new_log: str, warehouse: str,

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from lakeshore.plans.erasure import erase_enrollees, erased_uploads
+import pyarrow as pa
+
+from lakeshore.plans.erasure import _without, erase_enrollees, erased_uploads
 from lakeshore.sinks.files import put_files, read_stored
 from lakeshore.sinks.warehouse import read_warehouse, warehouse_append
 
@@ -64,3 +66,11 @@ def test_log_store_and_warehouse(spark, tmp_dir):
 
     again = erase_enrollees(people, f"{tmp_dir}/log2", f"{tmp_dir}/log3", f"{tmp_dir}/table", f"{tmp_dir}/work2")
     assert again.count() == 0
+
+
+def test_cut_files_come_in_small_batches():
+    uploads = [{"seq": i, "bucket": "b", "name": "n", "n_erased": 1, "content": b"ab" * 5_000_000,
+                "cuts": [{"first": 0, "last": 1}]} for i in range(5)]
+    found = list(_without(iter([pa.RecordBatch.from_pylist(uploads)])))
+    assert [len(b) for b in found] == [2, 2, 1]
+    assert {len(c.as_py()) for b in found for c in b["content"]} == {9_999_999}
