@@ -33,6 +33,7 @@ from lakeshore.sources.tables import read_table
 
 META = ("source_file", "source_line", "file_modified")
 VERSION_ORDER = ("file_modified", "source_line", "source_file")
+TASK_ROWS = 100_000  # rows whose versions a task orders
 VALUE_COLUMNS = tuple(c for c in HR_CLEAN_COLUMNS if c != "enrollee_id")
 
 HR_LATEST_PER_ENROLLEE_SQL = f"""
@@ -218,10 +219,12 @@ def batch_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def change_history(raw: DataFrame) -> DataFrame:
     """Every version of each enrollee in order, naming the columns that changed."""
+    # More rows get more tasks, so that none holds more than now.
+    tasks = max(raw.sparkSession.sparkContext.defaultParallelism, 1 + raw.count() // TASK_ROWS)
     versions = (clean_hr(raw, keep=META).where(F.col("enrollee_id").isNotNull())
-                .distinct())
+                .repartition(tasks, *META).distinct())
     numbered = number_within_groups(versions, ["enrollee_id"], list(VERSION_ORDER),
-                                    previous=list(VALUE_COLUMNS), by="range")
+                                    previous=list(VALUE_COLUMNS), by="range", tasks=tasks)
     changed = F.filter(F.array(*[
         F.when(~F.col(c).eqNullSafe(F.col(f"prev_{c}")), F.lit(c)) for c in VALUE_COLUMNS]),
         lambda x: x.isNotNull())
