@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
+from lakeshore import fs
 from lakeshore.operators.clean import HR_COLUMNS
 from lakeshore.operators.ingest import stage_replace, track_listing
 from lakeshore.plans.objects import land_uploads
 from lakeshore.sinks.files import read_stored
 from lakeshore.sinks.warehouse import read_warehouse, warehouse_append
-from lakeshore.streaming.common import LOG_SCHEMA
+from lakeshore.streaming.common import LOG_SCHEMA, read_log_stream, read_sink, run_to_files
 from lakeshore.streaming.hr_files import hr_rows_of, loaded_rows, skipped, stream_hr_files
 from lakeshore.streaming.listing import emitted_versions, stream_listing
 from lakeshore.streaming.staging import current_staging, staging_audit, stream_ingest
@@ -238,3 +240,34 @@ def test_given_numbers_of_uploads_are_kept(spark, small_dir, tmp_dir):
     assert bag(current_staging(spark, f"{tmp_dir}/staging", log).collect()) == bag(want.collect())
     stream_hr_files(spark, log, f"{tmp_dir}/out", f"{tmp_dir}/hr")
     assert bag(loaded_rows(spark, f"{tmp_dir}/out").collect()) == bag(hr_rows_of(landed).collect())
+
+
+def test_files_of_any_name_are_staged_once(spark, tmp_dir):
+    log = f"{tmp_dir}/log"
+    os.makedirs(log)
+    names = ["x", "é", "part-1", "a" * 50, "a" * 51, "a" * 60, *["b" * 51 + str(d) for d in range(10)]]
+    for i, name in enumerate(names):
+        land_uploads(made_up_uploads(spark, i, 1), f"{tmp_dir}/{i}")
+        file, = fs.data_files(spark, f"{tmp_dir}/{i}")
+        shutil.copy(f"{tmp_dir}/{i}/{file}", f"{log}/{name}.parquet")
+    n = spark.read.parquet(log).count()
+    assert sum(stream_ingest(spark, log, f"{tmp_dir}/staging", f"{tmp_dir}/ckpt")) == n
+    assert staging_audit(spark, f"{tmp_dir}/staging").count() == 4 * n
+
+
+def test_volume_batch_adds_only_its_own_hours(spark, tmp_dir):
+    log, out, ckpt = (f"{tmp_dir}/{d}" for d in ("log", "out", "ckpt"))
+    for first, n in ((0, 30), (50, 1)):
+        before = spark.read.parquet(out).count() if first else 0
+        land_uploads(made_up_uploads(spark, first, n), log)
+        stream_hourly_volume(spark, log, out, ckpt)
+        assert 1 <= spark.read.parquet(out).count() - before <= n + 2
+
+
+def test_failed_stream_lets_the_others_finish(spark, tmp_dir):
+    spark.range(5).write.parquet(f"{tmp_dir}/in")
+    ids = read_log_stream(spark, f"{tmp_dir}/in", "id long")
+    broken = ids.select(F.raise_error(F.lit("broken")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="broken"):
+        run_to_files((broken, f"{tmp_dir}/a", f"{tmp_dir}/ckpt_a", "a"), (ids, f"{tmp_dir}/b", f"{tmp_dir}/ckpt_b", "b"))
+    assert read_sink(spark, f"{tmp_dir}/b", "id long").count() == 5
