@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.time import utc_hour
-from lakeshore.streaming.common import LOG_SCHEMA, read_log_stream, read_sink, run_to_files
+from lakeshore.streaming.common import BATCH_BYTES, LOG_SCHEMA, read_log_stream, read_sink, run_to_files
 
 COUNTS_SCHEMA = "bucket string, hour timestamp, n_uploads bigint, bytes bigint"
 
@@ -42,12 +42,13 @@ def hourly_counts(uploads: DataFrame) -> DataFrame:
 
 
 def stream_hourly_volume(spark: SparkSession, log: str, out: str, checkpoint: str,
-                         files_per_batch: int = 20) -> None:
+                         files_per_batch: int | None = None) -> None:
     """Run the volume stream until caught up; ``out`` holds its counts.
 
-    A batch takes at most ``files_per_batch`` log files.
+    A batch takes log files of ``BATCH_BYTES`` in all, or at most ``files_per_batch``
+    if given.
     """
-    uploads = read_log_stream(spark, log, LOG_SCHEMA, files_per_batch)
+    uploads = read_log_stream(spark, log, LOG_SCHEMA, files_per_batch, batch_bytes=BATCH_BYTES)
     run_to_files((hourly_counts(uploads), out, checkpoint, "upload_volume"))
 
 

@@ -129,6 +129,23 @@ def test_hr_stream_lands_rows_once(spark, tmp_dir):
     assert reasons["_hidden_100.csv"] == "empty file"
 
 
+def batches(checkpoint: str) -> int:
+    return sum(name.isdigit() for name in os.listdir(f"{checkpoint}/commits"))
+
+
+def test_small_log_files_share_a_batch(spark, tmp_dir):
+    log = f"{tmp_dir}/log"
+    land_uploads(made_up_uploads(spark, 0, 30), log, files_rows=1)
+    stream_hr_files(spark, log, f"{tmp_dir}/rows", f"{tmp_dir}/hr")
+    stream_hourly_volume(spark, log, f"{tmp_dir}/counts", f"{tmp_dir}/volume")
+    assert [batches(f"{tmp_dir}/{c}") for c in ("hr/rows", "hr/skipped", "volume")] == [1, 1, 1]
+    assert loaded_rows(spark, f"{tmp_dir}/rows").count() == 30
+    # Files above the limit come one by one.
+    one_by_one = read_log_stream(spark, log, LOG_SCHEMA, None, batch_bytes=1)
+    run_to_files((one_by_one, f"{tmp_dir}/copy", f"{tmp_dir}/copied", "copy"))
+    assert batches(f"{tmp_dir}/copied") == 32 == read_sink(spark, f"{tmp_dir}/copy", LOG_SCHEMA).count()
+
+
 def test_volume_stream_counts_late_uploads(spark, tmp_dir):
     log, out, ckpt = f"{tmp_dir}/log", f"{tmp_dir}/out", f"{tmp_dir}/ckpt"
     land_uploads(made_up_uploads(spark, 0, 20), log, files_rows=6)
